@@ -1,0 +1,120 @@
+"""Fitting support-vector models by iteratively reweighted least squares.
+
+Both support-vector losses are sums of absolute values, and ``|r| <= r²/(2a) + a/2`` for any
+``a > 0``, with equality at ``a = |r|``. Each pass over the data sums that bound at the current
+residuals into small normal equations, whose solution lowers the loss (Groenen, Nalbantov and Bioch
+2008). There is no step size, features need no common scale, and a dozen passes usually suffice.
+Any number of models over the same rows share those passes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+
+from tablecast.models.shards import Shards
+
+MAX_PASSES = 200
+TOLERANCE = 2e-4
+ROWS_PER_PRODUCT = 4096
+
+# ``a`` is kept above a floor that shrinks with every pass. Otherwise a row that lands on a kink of
+# the loss early on would get an enormous weight and pin the fit there.
+_FLOOR_DECAY = 0.7
+_SETTLED_FLOOR = 0.03
+_SMALLEST_FLOOR = 1e-4
+
+
+class Bound(NamedTuple):
+    """Per row: the loss, and its bound ``curvature * f² / 2 - pull * f`` in the prediction f."""
+
+    loss: np.ndarray
+    curvature: np.ndarray
+    pull: np.ndarray
+
+
+class Design(NamedTuple):
+    """Some rows as a linear problem; ``used[m]`` marks those that train model m."""
+
+    inputs: np.ndarray
+    target: np.ndarray
+    used: np.ndarray
+
+
+Loss = Callable[[np.ndarray, np.ndarray, float], Bound]
+
+
+def hinge(predicted: np.ndarray, sign: np.ndarray, floor: float) -> Bound:
+    """``max(0, 1 - sign * predicted)``, for a class ``sign`` of 1 or -1."""
+    shortfall = 1 - sign * predicted
+    curvature = 0.5 / np.maximum(np.abs(shortfall), floor)
+    return Bound(np.maximum(shortfall, 0), curvature, sign * (curvature + 0.5))
+
+
+def insensitive(predicted: np.ndarray, target: np.ndarray, floor: float, epsilon: float) -> Bound:
+    """``max(0, |target - predicted| - epsilon)``."""
+    edges = np.stack([target - epsilon, target + epsilon])
+    curvatures = 0.5 / np.maximum(np.abs(edges - predicted), floor)
+    loss = np.maximum(np.abs(target - predicted) - epsilon, 0)
+    return Bound(loss, curvatures.sum(axis=0), (curvatures * edges).sum(axis=0))
+
+
+def _normal_equations(
+    matrix: np.ndarray,
+    _shard: int,
+    design: Callable[[np.ndarray], Design],
+    loss: Loss,
+    weights: np.ndarray,
+    floor: float,
+) -> np.ndarray:
+    """For each model the summed loss, then the right-hand side, then the matrix."""
+    models, size = weights.shape
+    sums = np.zeros((models, 1 + size + size * size))
+    for start in range(0, len(matrix), ROWS_PER_PRODUCT):
+        inputs, target, used = design(matrix[start : start + ROWS_PER_PRODUCT])
+        inputs = np.column_stack([inputs, np.ones(len(inputs))])
+        for model in range(models):
+            bound = loss(inputs @ weights[model], target, floor)
+            weighted = inputs * np.sqrt(bound.curvature * used[model])[:, None]
+            sums[model, 0] += bound.loss @ used[model]
+            sums[model, 1 : 1 + size] += (bound.pull * used[model]) @ inputs
+            sums[model, 1 + size :] += (weighted.T @ weighted).ravel()
+    return sums
+
+
+def _solve(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve with a unit diagonal, since inputs may differ in scale by many orders of magnitude."""
+    scale = np.sqrt(np.diag(matrix))
+    scale[scale == 0] = 1
+    return np.linalg.lstsq(matrix / np.outer(scale, scale), right / scale)[0] / scale
+
+
+def minimize(
+    shards: Shards, design: Callable[[np.ndarray], Design], loss: Loss, penalties: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each matrix P in ``penalties``, minimise ``w'Pw / 2`` plus the summed loss.
+
+    Returns every model's weights, followed by its unpenalised intercept, and the objective there.
+    """
+    penalties = np.pad(penalties, [(0, 0), (0, 1), (0, 1)])
+    models, size, _ = penalties.shape
+    weights = np.zeros((models, size))
+    best_weights, best = weights.copy(), np.full(models, np.inf)
+    previous = best
+    for passes in range(MAX_PASSES):
+        floor = max(_FLOOR_DECAY**passes, _SMALLEST_FLOOR)
+        measure = partial(_normal_equations, design=design, loss=loss, weights=weights, floor=floor)
+        losses, rights, grams = np.split(shards.sum(measure).reshape(models, -1), [1, 1 + size], 1)
+
+        objective = losses[:, 0] + np.einsum("mi,mij,mj->m", weights, penalties, weights) / 2
+        best_weights[objective < best] = weights[objective < best]
+        best = np.minimum(objective, best)
+        if floor < _SETTLED_FLOOR and np.all(abs(previous - objective) <= TOLERANCE * objective):
+            break
+        previous = objective
+        systems = zip(grams.reshape(penalties.shape) + penalties, rights)
+        weights = np.array([_solve(matrix, right) for matrix, right in systems])
+    return best_weights, best
