@@ -73,7 +73,7 @@ class BoostingData:
         if not all(fold_sizes):
             raise InputError(f"Too few labelled rows to fill {folds} fold(s)")
         self.row_count = sum(fold_sizes)
-        spread = spread_rows(pooled, shard_count(self.spark, pooled_count), features)
+        spread = spread_rows(pooled, shard_count(self.spark, pooled_count, folds), features)
         self._pooled = checkpoint(self._assembler.transform(spread).drop(*features))
 
     def other_folds(self, held_out: int | None) -> list[int]:

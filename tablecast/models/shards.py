@@ -1,7 +1,7 @@
 """Spreading training rows over tasks, and running NumPy on each task's share.
 
 An iterative fit sends its current weights to every shard and gets back one fixed-size sum. Rows
-stay on the executors, and a shard that is lost is rebuilt with exactly the same rows.
+stay on the executors, and a shard that is lost with one is read back from its checkpoint.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablecast.operators.sampling import number_copies
 from tablecast.preprocessing.assembly import feature_values
 from tablecast.sources.schemas import InputError
+from tablecast.sources.scratch import checkpoint
 
 MIN_ROWS_PER_SHARD = 8_192
 MAX_ROWS_PER_SHARD = 500_000
@@ -25,13 +26,13 @@ MAX_ROWS_PER_SHARD = 500_000
 FAN_IN = 64
 
 
-def shard_count(spark: SparkSession, row_count: int) -> int:
+def shard_count(spark: SparkSession, row_count: int, concurrent_fits: int = 1) -> int:
     """Enough tasks to use the cluster and to bound their memory, but none too small to pay off."""
     if row_count == 0:
         raise InputError("There are no rows to train on")
     worthwhile = math.ceil(row_count / MIN_ROWS_PER_SHARD)
     needed = math.ceil(row_count / MAX_ROWS_PER_SHARD)
-    return max(needed, min(worthwhile, spark.sparkContext.defaultParallelism))
+    return max(needed, min(worthwhile, spark.sparkContext.defaultParallelism // concurrent_fits))
 
 
 def spread_rows(df: DataFrame, shards: int, key: Sequence[str] | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ class Shards:
         self._width = len(columns)
         self._count = shard_count(df.sparkSession, self.row_count)
         rows = spread_rows(df.select(*feature_values(columns)), self._count)
-        self._blocks = rows.mapInArrow(_pack, "numbers binary")
+        self._blocks = checkpoint(rows.mapInArrow(_pack, "numbers binary"))
 
     def __enter__(self) -> Shards:
         self._blocks.persist()

@@ -69,7 +69,8 @@ def _sweep(workspace: Workspace, data: ForestData, settings: ForestSettings) ->
         )
         return SweepPoint(features_per_split, data.row_count, *errors)
 
-    return map_concurrently(data.spark, attempt, range(1, len(FEATURES) + 1))
+    # Each attempt grows several trees at a time; a second one fills the gaps that it leaves.
+    return map_concurrently(data.spark, attempt, range(1, len(FEATURES) + 1), at_once=2)
 
 
 def _best_count(sweep: list[SweepPoint]) -> int:

@@ -43,14 +43,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
     """Call ``action`` on every item from a few threads, so that their Spark jobs overlap.
 
     Results come in the order of ``items``. The threads inherit the caller's job group and
     scheduler pool, and after a failure the calls that have not started yet are cancelled.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [call.result() for call in calls]

@@ -15,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._storage = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _locate(self, name: str = ""):
@@ -42,7 +43,7 @@ class Folder:
         """The content of a small text file."""
         stream = self._storage.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

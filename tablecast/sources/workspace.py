@@ -30,13 +30,16 @@ class Workspace:
     def __init__(self, spark: SparkSession, path: str | None = None, depends_on: Any = None):
         self.spark = spark
         self.path = str(path) if path else scratch_path(spark, "output")
+        self._outputs: dict[str, Output] = {}
         self.run_key = None
         if depends_on is not None:
             self.run_key = hashlib.sha256(repr(depends_on).encode()).hexdigest()
 
     def output(self, name: str) -> Output:
         """The output called ``name``, whatever it holds."""
-        return Output(self.spark, f"{self.path}/{name}")
+        if name not in self._outputs:
+            self._outputs[name] = Output(self.spark, f"{self.path}/{name}")
+        return self._outputs[name]
 
     def has(self, name: str) -> bool:
         """Whether anything complete is stored under ``name``."""
