@@ -20,7 +20,9 @@ SPELLINGS = {
 }
 
 # Possessive repeats never backtrack, so long fields cost linear time and no stack.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
+_CSV_LINE = rf'\A(?:(?:"{_QUOTED}"|{_BARE}),)++\z'
+_CSV_FIELD = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?,'
 
 
 def is_spelled_as(text: Column, type_name: str) -> Column:
@@ -36,19 +38,13 @@ def parse_as(text: Column, type_name: str) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The comma-separated fields of one line, as written; null if its quoting is broken."""
-    well_quoted = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+    """The comma-separated fields of a line, less enclosing quotes; null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        well_quoted, F.regexp_extract_all(terminated, F.lit(rf"\G({_CSV_FIELD}),"), 1)
+        terminated.rlike(_CSV_LINE), F.regexp_extract_all(terminated, F.lit(_CSV_FIELD), 1)
     )
 
 
 def csv_value(field: Column) -> Column:
-    """The text that one of :func:`csv_fields` stands for: unquoted, and null if empty."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    """The text that one of :func:`csv_fields` stands for: quotes undoubled, and null if empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

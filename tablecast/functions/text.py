@@ -23,11 +23,9 @@ def token_count(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
 
 
-def text_between(text: Column, opening: str, closing: str) -> Column:
-    """What lies between the first ``opening`` and the next ``closing``; null without either."""
-    start = F.nullif(F.instr(text, opening), F.lit(0)) + len(opening)
-    end = F.nullif(F.position(F.lit(closing), text, start), F.lit(0))
-    return F.substr(text, start, end - start)
+def first_capture(text: Column, pattern: str) -> Column:
+    """The first group of the first match. It may be empty, and is null only without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def recode(value: Column, replacements: Mapping[str, str]) -> Column:

@@ -42,12 +42,9 @@ def regression_measures(measured: Column, predicted: Column) -> list[Column]:
     ]
 
 
-def accuracy_measures(label: Column, predicted: Column, rows: Column | None = None) -> list[Column]:
-    """``row_count``, ``correct_rows`` and ``accuracy``; ``rows`` weighs rows that were counted."""
-    weight = F.lit(1) if rows is None else rows
-    is_correct = label == predicted
-    row_count = F.zeroifnull(F.sum(F.when(is_correct.isNotNull(), weight)))
-    correct_rows = F.zeroifnull(F.sum(F.when(is_correct, weight)))
+def accuracy_measures(label: Column, predicted: Column) -> list[Column]:
+    """``row_count``, ``correct_rows`` and ``accuracy``."""
+    row_count, correct_rows = F.count(label == predicted), F.count_if(label == predicted)
     return [
         row_count.alias("row_count"),
         correct_rows.alias("correct_rows"),

@@ -35,11 +35,9 @@ from tablecast.sources.workspace import Workspace
 
 MODEL = "boosted_model"
 TRIAL_ROUNDS = 10
-SEARCH_GRID = {"max_depth": (3, 5, 7, 9), "min_child_weight": (1, 3, 5)}
+SEARCH_GRID = search.grid(max_depth=(3, 5, 7, 9), min_child_weight=(1, 3, 5))
 RANDOM_DEPTHS = range(3, 10)
 
-_SCORES = "rounds int, mean_score double, std_score double, score_rank int"
-
 
 def predict_visitors(model: PipelineModel, rows: DataFrame, name: str = "visitors") -> DataFrame:
     """Add the column ``name``: the model's forecast, turned back from the log scale."""
@@ -60,25 +58,26 @@ def split_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
 class BoostedTraining:
     """The steps that the boosted jobs share.
 
-    Each step records its result in the workspace, so a job that is started again on the same
-    folders and settings carries on after its last finished step. ``job`` tells jobs apart that
-    would otherwise take over each other's model.
+    Without ``rounds`` the number of trees is cross-validated, and with ``candidates`` the best of
+    those changes to the settings is used. Each step records its result in the workspace, so a job
+    that is started again with the same folders and settings resumes after its last finished step.
     """
 
     def __init__(
         self,
         inputs: Inputs,
         output_dir: str | None,
-        job: object,
-        rounds: int | None,
+        rounds: int | None = None,
+        candidates: Sequence[search.Candidate] = (),
         settings: BoostingSettings = BoostingSettings(),
     ):
         self.inputs = inputs
-        depends_on = (inputs.signature(FEATURE_INPUTS), job, rounds, settings)
+        depends_on = (inputs.signature(FEATURE_INPUTS), rounds, candidates, settings)
         self.workspace = Workspace(inputs.spark, output_dir, depends_on)
         self.tables = FeatureTables.from_inputs(self.workspace, inputs)
         self._visits = counted(inputs["air_visit_data"])
         self._rounds = rounds
+        self._candidates = candidates
         self._settings = settings
 
     @cached_property
@@ -110,8 +109,9 @@ class BoostedTraining:
         """The settings with the number of trees decided, by cross-validation if none was given."""
         return replace(self._settings, rounds=self._rounds or boosting.best_round(self.error_curve))
 
-    def compare(self, candidates: Sequence[search.Candidate]) -> list[search.Trial]:
-        """Rank changes to the settings by negated MSE over the same consecutive spans of time."""
+    @cached_property
+    def trials(self) -> list[search.Trial]:
+        """The candidates, ranked by negated MSE over the same consecutive spans of time."""
         settings = self.settings
         data = self._in_folds(contiguous_folds(self._visits, FOLDS, chronological()))
 
@@ -119,14 +119,17 @@ class BoostedTraining:
             model = data.fit(replace(settings, **candidate), held_out=fold)
             return -data.mse_by_round(model, [fold])[-1]
 
-        return search.cross_validate(self.workspace, candidates, FOLDS, score)
+        return search.cross_validate(self.workspace, self._candidates, FOLDS, score)
 
-    def fit(self, **changes: int) -> PipelineModel:
-        """Fit on all labelled rows and save the model."""
-        settings = replace(self.settings, **changes)
-        return self.workspace.fit_once(
-            MODEL, lambda: BoostingData(self.history, FEATURES, "label").fit(settings)
-        )
+    def fit(self) -> PipelineModel:
+        """Fit the chosen settings on all labelled rows and save the model."""
+
+        def refit() -> PipelineModel:
+            changes = search.winner(self.trials) if self._candidates else {}
+            settings = replace(self.settings, **changes)
+            return BoostingData(self.history, FEATURES, "label").fit(settings)
+
+        return self.workspace.fit_once(MODEL, refit)
 
     def report_training_score(self, model: PipelineModel) -> DataFrame:
         """Store and return the model's MSE, RMSE and R-squared on its own training rows."""
@@ -135,18 +138,17 @@ class BoostedTraining:
             "training_score", lambda: model.transform(self.history).agg(*measures)
         )
 
-    def search_grid(self) -> tuple[DataFrame, search.Candidate]:
-        """Compare all of :data:`SEARCH_GRID`; returns the stored report and the winner."""
-        trials = self.compare(search.grid(**SEARCH_GRID))
-        report = literal_table(
-            self.inputs.spark,
-            [
-                (*t.candidate.values(), self.settings.rounds, t.mean_score, t.std_score, t.rank)
-                for t in trials
-            ],
-            f"max_depth int, min_child_weight int, {_SCORES}",
-        )
-        return self.workspace.write("search_report", report), search.winner(trials)
+    def report_search(self) -> DataFrame:
+        """Store and return every candidate's number, settings, scores and rank."""
+        rounds = self.settings.rounds
+        rows = [
+            (number, *trial.candidate.values(), rounds, trial.mean_score, trial.std_score, trial.rank)
+            for number, trial in enumerate(self.trials)
+        ]
+        settings = ", ".join(f"{name} int" for name in self._candidates[0])
+        scores = "rounds int, mean_score double, std_score double, score_rank int"
+        report = literal_table(self.inputs.spark, rows, f"candidate_no int, {settings}, {scores}")
+        return self.workspace.write("search_report", report)
 
 
 def boosted_trees_fit(
@@ -160,7 +162,7 @@ def boosted_trees_fit(
 
     ``predicted`` is on the log scale. Saves ``boosted_model`` and the table ``training_score``.
     """
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, "fit", rounds)
+    training = BoostedTraining(Inputs(spark, input_dir), output_dir, rounds)
     model = training.fit()
     r_squared = training.report_training_score(model).first()["r_squared"]
     return model.transform(training.history).select(
@@ -184,7 +186,7 @@ def boosting_split_importance(
 
     Given the output folder of :func:`boosted_trees_fit`, it describes that job's saved model.
     """
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, "fit", rounds)
+    training = BoostedTraining(Inputs(spark, input_dir), output_dir, rounds)
     return split_importance(spark, training.fit())
 
 
@@ -200,7 +202,7 @@ def boosting_rounds_cv(
     The curve ends ten trees after its lowest held-out error, which ``is_best`` marks, or at
     ``settings.rounds``. Refits with the best count and saves ``boosted_model``.
     """
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, "fit", None, settings)
+    training = BoostedTraining(Inputs(spark, input_dir), output_dir, settings=settings)
     training.fit()
     return literal_table(
         spark,
@@ -221,10 +223,9 @@ def boosting_grid_search(
     Stores ``search_report``, and the refitted winner as ``boosted_model`` with its
     ``training_score``.
     """
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, SEARCH_GRID, rounds)
-    report, best = training.search_grid()
-    training.report_training_score(training.fit(**best))
-    return report
+    training = BoostedTraining(Inputs(spark, input_dir), output_dir, rounds, SEARCH_GRID)
+    training.report_training_score(training.fit())
+    return training.report_search().drop("candidate_no")
 
 
 def boosting_random_search(
@@ -238,20 +239,12 @@ def boosting_random_search(
 ) -> DataFrame:
     """Rank randomly drawn tree depths by cross-validation; a repeated depth is fitted once.
 
-    Saves the refitted winner as ``boosted_model``.
+    Stores ``search_report``, and the refitted winner as ``boosted_model``.
     """
     candidates = search.random_draws(draws, seed, max_depth=RANDOM_DEPTHS)
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, candidates, rounds)
-    trials = training.compare(candidates)
-    training.fit(**search.winner(trials))
-    return literal_table(
-        spark,
-        [
-            (draw, *t.candidate.values(), training.settings.rounds, t.mean_score, t.std_score, t.rank)
-            for draw, t in enumerate(trials)
-        ],
-        f"draw_no int, max_depth int, {_SCORES}",
-    )
+    training = BoostedTraining(Inputs(spark, input_dir), output_dir, rounds, candidates)
+    training.fit()
+    return training.report_search().withColumnRenamed("candidate_no", "draw_no")
 
 
 def boosted_forecast_backtest(

@@ -46,7 +46,7 @@ FEATURE_INPUTS = (
     "store_id_relation",
     "sample_submission",
 )
-_TOTALS = "reservation_totals"
+TOTALS = "reservation_totals"
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class FeatureTables:
         tables = run_concurrently(
             workspace.spark,
             lambda: workspace.write_once(PROFILE, profile),
-            lambda: workspace.write_once(_TOTALS, reservations.daily_totals, ["source"]),
+            lambda: workspace.write_once(TOTALS, reservations.daily_totals, ["source"]),
         )
         return cls(*tables)
 
@@ -87,7 +87,7 @@ class FeatureTables:
     @classmethod
     def load(cls, workspace: Workspace) -> FeatureTables:
         """The tables that an earlier job stored."""
-        return cls(workspace.read(PROFILE), workspace.read(_TOTALS))
+        return cls(workspace.read(PROFILE), workspace.read(TOTALS))
 
     def with_features(self, days: DataFrame) -> DataFrame:
         """Append :data:`FEATURES` to rows that have a store and a date; unknown ones are -1."""

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecast.functions.text import recode, text_between, token_count
+from tablecast.functions.text import first_capture, recode, token_count
 from tablecast.operators.columns import nans_to_null, union_labelled
 from tablecast.preprocessing.encoding import (
     CODE_COLUMNS,
@@ -28,6 +28,8 @@ FILLED_COLUMNS = ["age", "cabin", "embarked"]
 SCALED_COLUMNS = ["age", "fare"]
 TEXT_COLUMNS = ["sex", "ticket", "cabin", "embarked"]
 
+# A title stands between the comma after the surname and the next period.
+TITLE_PATTERN = r", ([^.]*+)\."
 # Rare titles, each with the common title that it counts as.
 COMMON_TITLES = {
     "Jonkheer": "Master",
@@ -44,7 +46,7 @@ COMMON_TITLES = {
 
 
 def _written_title() -> Column:
-    return text_between(F.col("full_name"), ", ", ".")
+    return first_capture(F.col("full_name"), TITLE_PATTERN)
 
 
 @dataclass(eq=False)
