@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.functions.numbers import sigmoid
-from tablecast.models.reweighting import Design, hinge, minimize
+from tablecast.models.newton import HINGE, Design, minimize
 from tablecast.models.search import Trial, rank_trials, winner
 from tablecast.models.shards import Shards
 from tablecast.operators.columns import require_columns
@@ -56,7 +56,7 @@ def _fit_together(
         return Design(rows[:, :-2], 2 * rows[:, -2] - 1, rows[:, -1] != held_out[:, None])
 
     penalties = np.eye(len(features)) / costs[:, None, None]
-    solutions, objectives = minimize(shards, design, hinge, penalties)
+    solutions, objectives = minimize(shards, design, HINGE, penalties)
     return [
         LinearSvmModel(features, solution[:-1], solution[-1], cost, cost * objective)
         for solution, cost, objective in zip(solutions.tolist(), costs.tolist(), objectives.tolist())
