@@ -168,7 +168,7 @@ def cross_validate_rounds(
     while the curve is still improving. The first guess grows with the data, as the best count
     does; it affects only the running time.
     """
-    budget = max(2 * patience, math.isqrt(data.row_count) // 5)
+    budget = 2 * patience + math.isqrt(data.row_count) // 15
     while True:
         budget = min(budget, settings.rounds)
         curve = _error_curve(data, replace(settings, rounds=budget))

@@ -30,9 +30,9 @@ def shard_count(spark: SparkSession, row_count: int, concurrent_fits: int = 1) -
     """Enough tasks to use the cluster and to bound their memory, but none too small to pay off."""
     if row_count == 0:
         raise InputError("There are no rows to train on")
-    worthwhile = math.ceil(row_count / MIN_ROWS_PER_SHARD)
     needed = math.ceil(row_count / MAX_ROWS_PER_SHARD)
-    return max(needed, min(worthwhile, spark.sparkContext.defaultParallelism // concurrent_fits))
+    worthwhile = min(row_count / MIN_ROWS_PER_SHARD, spark.sparkContext.defaultParallelism)
+    return max(needed, math.ceil(worthwhile / concurrent_fits))
 
 
 def spread_rows(df: DataFrame, shards: int, key: Sequence[str] | None = None) -> DataFrame:

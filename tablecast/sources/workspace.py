@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import pkgutil
 from collections.abc import Callable, Sequence
-from typing import Any, TypeVar
+from typing import Any
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.util import MLWritable
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecast.session import map_concurrently
 from tablecast.sources.csv_files import write_csv
 from tablecast.sources.scratch import scratch_path
 from tablecast.sources.tables import Output, Table
 
-Saved = TypeVar("Saved")
-
 
 class Workspace:
     """Named outputs in one folder. Writing a name again replaces what it held.
@@ -65,13 +64,29 @@ class Workspace:
         output.commit(lambda path: write_csv(df, path, **options), token=self.run_key)
         return output.folders()[0]
 
-    def save_model(self, name: str, model: MLWritable) -> None:
-        """Store a fitted stage or a chain of them."""
-        self.output(name).commit(model.write().session(self.spark).save, token=self.run_key)
+    def save_model(self, name: str, model: Transformer) -> None:
+        """Store a fitted stage or a chain of them. Each stage gets a folder in Spark ML's format."""
+        stages = model.stages if isinstance(model, PipelineModel) else [model]
+
+        def write(folder: str) -> None:
+            def save(index: int) -> None:
+                stages[index].write().session(self.spark).save(f"{folder}/stage_{index}")
+
+            map_concurrently(self.spark, save, range(len(stages)))
+
+        classes = [f"{type(stage).__module__}:{type(stage).__name__}" for stage in stages]
+        self.output(name).commit(write, token=self.run_key, content=classes)
+
+    def load_model(self, name: str) -> PipelineModel:
+        """The stages stored earlier, as one model."""
+        output = self.output(name)
+        (folder,), classes = output.folders(), output.latest().content
+
+        def load(index: int) -> Transformer:
+            reader = pkgutil.resolve_name(classes[index]).read()
+            return reader.session(self.spark).load(f"{folder}/stage_{index}")
 
-    def load_model(self, name: str, kind: type[Saved] = PipelineModel) -> Saved:
-        """A model of class ``kind`` stored earlier."""
-        return kind.read().session(self.spark).load(self.output(name).folders()[0])
+        return PipelineModel(map_concurrently(self.spark, load, range(len(classes))))
 
     def save_value(self, name: str, value: Any) -> None:
         """Store a small JSON value, such as a score or the state of an iterative fit."""

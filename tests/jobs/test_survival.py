@@ -9,7 +9,6 @@ import pytest
 
 from tablecast import jobs
 from tablecast.models.forest import ForestData, ForestSettings
-from tablecast.models.svm import SigmoidCalibration
 from tablecast.plans.passengers.features import FEATURES
 from tablecast.sources.inputs import Inputs
 from tablecast.sources.workspace import Workspace
@@ -165,5 +164,5 @@ def test_probability_calibration(spark, data_dir, tmp_path):
     # At the lowest log loss, the errors have no mean and no trend in the margin.
     errors = table.probability - table.survived
     assert [errors.mean(), (errors * table.margin).mean()] == pytest.approx([0, 0], abs=1e-4)
-    saved = Workspace(spark, tmp_path).load_model("calibration", SigmoidCalibration)
+    (saved,) = Workspace(spark, tmp_path).load_model("calibration").stages
     assert saved.slope == table.slope[0] > 0
