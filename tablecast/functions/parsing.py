@@ -38,7 +38,7 @@ def parse_as(text: Column, type_name: str) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The comma-separated fields of a line, less enclosing quotes; null if its quoting is broken."""
+    """The comma-separated fields of a line, less enclosing quotes; null if quoting is broken."""
     terminated = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         terminated.rlike(_CSV_LINE), F.regexp_extract_all(terminated, F.lit(_CSV_FIELD), 1)

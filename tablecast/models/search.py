@@ -6,8 +6,7 @@ import itertools
 import random
 import statistics
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from tablecast.session import map_concurrently
 from tablecast.sources.schemas import InputError
@@ -19,8 +18,7 @@ Candidate = dict[str, Any]
 _SIGNIFICANT_DIGITS = 12
 
 
-@dataclass(frozen=True)
-class Trial:
+class Trial(NamedTuple):
     """A candidate with the unweighted mean and population deviation of its folds' scores."""
 
     candidate: Candidate
@@ -86,4 +84,5 @@ def cross_validate(
         return workspace.compute_once(record, lambda: score(distinct[name], fold))
 
     scores = dict(zip(fits, map_concurrently(workspace.spark, score_once, fits)))
-    return rank_trials(candidates, [[scores[name, fold] for fold in range(folds)] for name in names])
+    fold_scores = [[scores[name, fold] for fold in range(folds)] for name in names]
+    return rank_trials(candidates, fold_scores)

@@ -57,9 +57,10 @@ def _fit_together(
 
     penalties = np.eye(len(features)) / costs[:, None, None]
     solutions, objectives = minimize(shards, design, HINGE, penalties)
+    fits = zip(solutions.tolist(), costs.tolist(), (costs * objectives).tolist())
     return [
-        LinearSvmModel(features, solution[:-1], solution[-1], cost, cost * objective)
-        for solution, cost, objective in zip(solutions.tolist(), costs.tolist(), objectives.tolist())
+        LinearSvmModel(features, weights, intercept, cost, objective)
+        for (*weights, intercept), cost, objective in fits
     ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     A larger one is joined through a shuffle in which frequent keys are spread over many tasks.
     """
     joined, names = rows, rows.columns
+    hot_keys = cache(partial(_hot_keys, rows))
     for lookup in lookups:
         keys = list(lookup.keys)
         added = {name: name + lookup.suffix for name in lookup.table.columns if name not in keys}
@@ -78,12 +80,12 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), keys, lookup.how)
         else:
-            joined = _salted_join(joined, table, keys, lookup.how, _hot_keys(rows, keys))
+            joined = _salted_join(joined, table, keys, lookup.how, hot_keys(*keys))
         names = [*names, *added.values()]
     return joined.select(*names)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple]:
+def _hot_keys(rows: DataFrame, *keys: str) -> list[tuple]:
     """Keys that would fill over half a shuffle task, each with the number of tasks it needs.
 
     There are fewer than two per task. The sample only steers where rows go, never the result.
@@ -105,7 +107,7 @@ def _salted_join(
     hot = F.broadcast(literal_table(rows.sparkSession, hot_keys, schema))
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     spread = F.coalesce(F.col(_SPREAD), F.lit(1))
-    # The input partition is a salt that separates identical rows too, and a retried task repeats it.
+    # As a salt, the input partition separates even identical rows, and a retried task repeats it.
     salted = rows.join(hot, same_key, "left").withColumn(_SALT, F.spark_partition_id() % spread)
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
     copies = table.join(hot, same_key, "left").withColumn(_SALT, every_salt)

@@ -1,21 +1,53 @@
-"""Rules by which an upserted table reduces the rows of a key to one."""
+"""Upserting changes into a keyed table, by a rule that reduces the rows of a key to one."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecast.operators.joins import fits_broadcast
 
-def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum every other column per key."""
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*sums).select(*rows.columns)
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows with the same non-null ``keys`` become one.
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep the row of each key that comes last by ``order_by``, where null comes first."""
-    others = [name for name in rows.columns if name not in (*keys, *order_by)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    ``combine`` gets the names of the other columns and returns an aggregate for each. It must give
+    the same result however the rows are batched.
+    """
+
+    keys: Sequence[str]
+    combine: Callable[[list[str]], dict[str, Column]]
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        combined = self.combine([name for name in rows.columns if name not in self.keys])
+        aggregates = [column.alias(name) for name, column in combined.items()]
+        return rows.groupBy(*self.keys).agg(*aggregates).select(*rows.columns)
+
+    def upsert(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        """Apply ``changes`` to a ``table`` that has one row per key.
+
+        If the changed keys can be broadcast, rows that they do not touch pass without a shuffle.
+        """
+        keys = list(self.keys)
+        changed = changes.select(*keys)
+        if not fits_broadcast(changed):
+            return self.reduce(table.unionByName(changes))
+        untouched = table.join(F.broadcast(changed), keys, "left_anti")
+        touched = table.join(F.broadcast(changed), keys, "left_semi")
+        return self.reduce(changes.unionByName(touched)).unionByName(untouched)
+
+
+def add_up(names: list[str]) -> dict[str, Column]:
+    """Combine rows by summing every column."""
+    return {name: F.sum(name) for name in names}
+
+
+def keep_latest(names: list[str], order_by: Sequence[str]) -> dict[str, Column]:
+    """Combine rows by keeping the one that comes last by ``order_by``, where null comes first."""
+    latest = F.max(F.struct(*order_by, *[name for name in names if name not in order_by]))
+    return {name: latest[name] for name in names}

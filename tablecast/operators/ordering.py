@@ -113,4 +113,5 @@ def first_rows(
 ) -> DataFrame:
     """The first ``count`` rows, numbered from 0. Each task keeps only its own first ``count``."""
     # A sorted limit ends in one ordered partition, where this id is the position.
-    return df.orderBy(*order_by).limit(count).select(F.monotonically_increasing_id().alias(name), "*")
+    position = F.monotonically_increasing_id()
+    return df.orderBy(*order_by).limit(count).select(position.alias(name), "*")

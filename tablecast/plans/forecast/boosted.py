@@ -140,10 +140,9 @@ class BoostedTraining:
 
     def report_search(self) -> DataFrame:
         """Store and return every candidate's number, settings, scores and rank."""
-        rounds = self.settings.rounds
         rows = [
-            (number, *trial.candidate.values(), rounds, trial.mean_score, trial.std_score, trial.rank)
-            for number, trial in enumerate(self.trials)
+            (number, *candidate.values(), self.settings.rounds, *scores_and_rank)
+            for number, (candidate, *scores_and_rank) in enumerate(self.trials)
         ]
         settings = ", ".join(f"{name} int" for name in self._candidates[0])
         scores = "rounds int, mean_score double, std_score double, score_rank int"

@@ -20,7 +20,8 @@ from tablecast.sources.scratch import materialize
 from tablecast.sources.workspace import Workspace
 
 PROFILE = "store_weekday_profile"
-PROFILE_FEATURES = [*summary_columns("visitors"), "genre_code", "area_code", "latitude", "longitude"]
+ATTRIBUTES = ["genre_code", "area_code", "latitude", "longitude"]
+PROFILE_FEATURES = [*summary_columns("visitors"), *ATTRIBUTES]
 
 
 class StoreProfile(NamedTuple):
@@ -39,16 +40,19 @@ def profile_stores(requests: DataFrame, visits: DataFrame, store_info: DataFrame
     attributes = nans_to_null(store_info).withColumnsRenamed(
         {"air_genre_name": "genre", "air_area_name": "area"}
     )
-    requested = requests.select("air_store_id").distinct()
-    stores = materialize(requested.join(attributes, "air_store_id", "left"))
-    encoder, summary = run_concurrently(
+    stores = requests.select("air_store_id").distinct().join(attributes, "air_store_id", "left")
+
+    def weekday_rows() -> DataFrame:
+        summary = exact_summary(with_weekday(visits), STORE_WEEKDAY, "visitors")
+        return materialize(dense_grid(stores, "dow", WEEKDAYS).join(summary, STORE_WEEKDAY, "left"))
+
+    rows, encoder = run_concurrently(
         visits.sparkSession,
+        weekday_rows,
         lambda: CategoryEncoder(["genre", "area"], unknown=None).fit(stores),
-        lambda: exact_summary(with_weekday(visits), STORE_WEEKDAY, "visitors"),
     )
-    grid = dense_grid(encoder.transform(stores), "dow", WEEKDAYS)
-    rows = grid.join(summary, STORE_WEEKDAY, "left").select(*STORE_WEEKDAY, *PROFILE_FEATURES)
-    return StoreProfile(rows, encoder.codes)
+    coded = encoder.transform(rows).select(*STORE_WEEKDAY, *PROFILE_FEATURES)
+    return StoreProfile(coded, encoder.codes)
 
 
 def store_weekday_profile(

@@ -27,7 +27,7 @@ def with_folds(passengers: DataFrame, folds: int = FOLDS) -> DataFrame:
 def passenger_holdout_split(
     spark: SparkSession, input_dir: str, *, fraction: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Split the passengers at random, but repeatably, into training and test rows of exact sizes."""
+    """Split the passengers at random into training and test rows of exact sizes, repeatably."""
     passengers = Inputs(spark, input_dir)["passengers"]
     return with_split(passengers.select(*KEY, "survived"), fraction, seed)
 

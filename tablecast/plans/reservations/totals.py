@@ -94,10 +94,10 @@ class Reservations:
         air_ids = self.relation.select(
             F.lit("hpg").alias("source"), F.col("hpg_store_id").alias("store_id"), "air_store_id"
         )
-        air_id = F.when(F.col("source") == "air", F.col("store_id")).otherwise(F.col("air_store_id"))
+        own_id = F.when(F.col("source") == "air", F.col("store_id"))
         return (
             totals.join(air_ids, ["source", "store_id"], "left")
-            .withColumn("air_store_id", air_id)
+            .withColumn("air_store_id", F.coalesce(own_id, "air_store_id"))
             .where(F.isnotnull("air_store_id"))
             .select(*TOTALS_KEY, *totals.drop("store_id", *TOTALS_KEY).columns)
         )

@@ -133,7 +133,8 @@ def baseline_statistic_search(
     )
     training = dense_grid(held_out.withColumnRenamed("fold", "origin"), "fold", range(folds))
     training = training.where(F.col("origin") != F.col("fold"))
-    summary = summarize_histogram(training, cell, "visitors", has_narrow_range(held_out, "visitors"))
+    narrow = has_narrow_range(held_out, "visitors")
+    summary = summarize_histogram(training, cell, "visitors", narrow)
     overall = training.groupBy("fold").agg(_weighted_mean(F.col("visitors")).alias("overall_mean"))
 
     scored = attach(held_out, Lookup(store_if_large(summary), cell))

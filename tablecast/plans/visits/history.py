@@ -40,7 +40,7 @@ def backtest_cutoff(visits: DataFrame, horizon_days: int) -> date | None:
 
 
 def calendar_lookup(date_info: DataFrame) -> Lookup:
-    """``holiday_flg`` and ``day_of_week_code`` by date. Weekday names are numbered in text order."""
+    """``holiday_flg`` and ``day_of_week_code`` by date; weekday names count in text order."""
     coded = CategoryEncoder(["day_of_week"]).fit(date_info).transform(date_info)
     days = coded.select(
         F.col("calendar_date").alias("visit_date"),

@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablecast.operators.merging import MergeRule
 from tablecast.sources.files import Folder
 
 MAX_UNMERGED_WRITES = 16
@@ -105,15 +106,12 @@ class Output:
 class Table(Output):
     """A Parquet table that can be replaced, appended to and, given a ``merge`` rule, upserted.
 
-    ``merge`` reduces rows that share a key to one row, and must give the same result however the
-    rows are batched. An upsert is then an append of one row per changed key: it costs as much as
-    the changes, not as much as the table. Readers apply the rule, and now and then a write folds
-    all earlier ones together to keep reading cheap.
+    An upsert is an append of one row per changed key, so it costs as much as the changes and not as
+    much as the table. Readers apply the rule, and now and then a write folds all earlier ones
+    together to keep reading cheap.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: MergeRule | None = None):
         super().__init__(spark, path)
         self._merge = merge
 
@@ -145,17 +143,21 @@ class Table(Output):
         if token is not None and token == current.token:
             return
         if self._merge and len(current.parts) >= MAX_UNMERGED_WRITES:
-            self.replace(self._merge(df.unionByName(self.read_writes())), token=token)
+            self.replace(self._merge.reduce(df.unionByName(self.read_writes())), token=token)
         else:
             self.commit(df.write.parquet, extend=True, token=token, content=df.schema.jsonValue())
 
-    def read_writes(self, skip: int = 0) -> DataFrame:
-        """The rows as they were written, without those of the first ``skip`` writes."""
-        folders = self.folders()[skip:]
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._known.content)
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
+    def read_writes(self, skip: int = 0) -> DataFrame:
+        """The rows as they were written, without those of the first ``skip`` writes."""
+        return self._scan(self.folders()[skip:])
+
     def read(self) -> DataFrame:
         """The current content."""
-        rows = self.read_writes()
-        return self._merge(rows) if self._merge and len(self._known.parts) > 1 else rows
+        first, *later = self.folders()
+        if self._merge and later:
+            return self._merge.upsert(self._scan([first]), self._scan(later))
+        return self._scan([first, *later])

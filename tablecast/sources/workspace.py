@@ -65,7 +65,7 @@ class Workspace:
         return output.folders()[0]
 
     def save_model(self, name: str, model: Transformer) -> None:
-        """Store a fitted stage or a chain of them. Each stage gets a folder in Spark ML's format."""
+        """Store a fitted stage or a chain of them. Each stage is saved to its own folder."""
         stages = model.stages if isinstance(model, PipelineModel) else [model]
 
         def write(folder: str) -> None:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.operators.merging import MergeRule, add_up
 from tablecast.sources import deliveries
 from tablecast.sources.inputs import Inputs
 from tablecast.sources.workspace import Workspace
@@ -22,12 +23,9 @@ def _account_for(checked: DataFrame) -> DataFrame:
     )
 
 
-def _combine_accounts(accounts: DataFrame) -> DataFrame:
+def _combine_accounts(names: list[str]) -> dict[str, Column]:
     """Join up the accounts of a file that arrived in several batches."""
-    counts = accounts.drop(*_FILE, "landed_at").columns
-    return accounts.groupBy(*_FILE).agg(
-        F.max("landed_at").alias("landed_at"), *[F.sum(name).alias(name) for name in counts]
-    )
+    return {**add_up(names), "landed_at": F.max("landed_at")}
 
 
 def csv_landing_stream(
@@ -40,7 +38,7 @@ def csv_landing_stream(
     rejected.
     """
     workspace = Workspace(spark, output_dir)
-    files = workspace.table("landed_files", _combine_accounts)
+    files = workspace.table("landed_files", MergeRule(_FILE, _combine_accounts))
     quarantine = workspace.table("landed_quarantine")
     feeds = {feed: workspace.table(f"landed_{feed}") for feed in deliveries.FEEDS}
 

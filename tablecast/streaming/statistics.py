@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.operators.merging import MergeRule, add_up
 from tablecast.plans.reservations.totals import TOTALS_KEY, Reservations, lead_and_guests
 from tablecast.plans.visits.baselines import forecast_errors, weekday_means, with_forecast
 from tablecast.plans.visits.history import (
@@ -64,16 +65,14 @@ def weekday_stats_stream(
     return upsert_aggregate(statistics, STORE_WEEKDAY, workspace, "weekday_statistics", pace)
 
 
-def _pool_errors(errors: DataFrame) -> DataFrame:
+def _pool_errors(names: list[str]) -> dict[str, Column]:
     """Combine the errors that several batches measured for one day."""
     scored = F.col("scored_rows")
-    pooled = [
-        F.sqrt(F.try_divide(F.sum(scored * F.col(name) ** 2), F.sum(scored))).alias(name)
+    pooled = {
+        name: F.sqrt(F.try_divide(F.sum(scored * F.col(name) ** 2), F.sum(scored)))
         for name in ("rmse", "rmsle")
-    ]
-    return errors.groupBy("visit_date").agg(
-        F.sum(scored).alias("scored_rows"), F.sum("unscored_rows").alias("unscored_rows"), *pooled
-    )
+    }
+    return {**add_up(names), **pooled}
 
 
 def forecast_error_stream(
@@ -96,7 +95,8 @@ def forecast_error_stream(
         workspace.write(_FORECAST, weekday_means(history.where(F.col("visit_date") <= cutoff)))
         workspace.save_value(_CUTOFF, cutoff and cutoff.isoformat())
     is_later = F.col("visit_date") > F.to_date(F.lit(workspace.load_value(_CUTOFF)))
-    forecast, table = workspace.read(_FORECAST), workspace.table("daily_errors", _pool_errors)
+    forecast = workspace.read(_FORECAST)
+    table = workspace.table("daily_errors", MergeRule(["visit_date"], _pool_errors))
 
     def outputs(batch: DataFrame) -> dict:
         scored = with_forecast(batch, forecast)

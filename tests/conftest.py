@@ -42,7 +42,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: nothing is broadcast or merged into one task."""
+    """Give small tables the plans of large ones: nothing is broadcast or merged into one task."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

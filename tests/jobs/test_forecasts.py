@@ -97,7 +97,7 @@ def test_a_fitted_model_is_described_and_reused(spark, data_dir, tmp_path, reque
 def test_saving_does_not_change_a_forecast(spark, awkward_dir):
     scored = frame(jobs.saved_forecaster_scoring(spark, awkward_dir, rounds=2))
     assert len(scored) == 14
-    assert scored.visitors.tolist() == pytest.approx(scored.visitors_before_save.tolist(), rel=1e-12)
+    assert np.allclose(scored.visitors, scored.visitors_before_save, rtol=1e-12, atol=0)
 
 
 def test_the_grid_winner_reaches_the_forecast(
@@ -143,7 +143,7 @@ def test_the_backtest_is_about_as_accurate_as_weekday_means(spark, data_dir, siz
     features = defined_result("forecast_backtest_features", folder).to_pandas().drop_duplicates()
     backtest = frame(jobs.boosted_forecast_backtest(spark, folder, rounds=2))
     known = backtest.merge(features.query("count_observations >= 10"))
-    measured, boosted, mean = np.log1p(known[["visitors", "predicted", "mean_visitors"]]).to_numpy().T
+    measured, boosted, mean = np.log1p([known.visitors, known.predicted, known.mean_visitors])
     assert 0.7 < rms(boosted - measured) / rms(mean - measured) < 1.4
     assert rms(boosted - measured) < 0.85 * measured.std()
 
@@ -176,7 +176,9 @@ def assert_beats_the_mean(scored, labelled):
     return train, error
 
 
-def test_the_network_and_its_loss_history(spark, data_dir, tmp_path, requests, labelled, monkeypatch):
+def test_the_network_and_its_loss_history(
+    spark, data_dir, tmp_path, requests, labelled, monkeypatch
+):
     epochs = record_calls(monkeypatch, Shards, "sum")
     scored = frame(jobs.visitor_forecast_network(spark, data_dir, tmp_path, epochs=15))
     history = frame(jobs.network_loss_history(spark, data_dir, tmp_path, epochs=15))

@@ -78,7 +78,8 @@ def test_reservation_holdout_approx(spark, folder):
 
 
 def test_booking_median_approx(spark, folder):
-    bookings = read_input(folder, "hpg_reserve").drop_columns("reserve_visitors").to_pandas().dropna()
+    bookings = read_input(folder, "hpg_reserve").to_pandas()
+    bookings = bookings.dropna(subset=["visit_datetime", "reserve_datetime"])
     visit, booked = bookings.visit_datetime.dt, bookings.reserve_datetime.dt
     leads = (visit.normalize() - booked.normalize()).dt.days
     groups = leads.groupby([bookings.hpg_store_id, visit.weekday])
@@ -108,7 +109,8 @@ def test_fare_roc_points_approx(spark, folder):
     assert len(result) == 100
     for number, threshold, true_rate, false_rate in result:
         reached = passengers.fare >= threshold
-        assert (passengers.fare > threshold).mean() - 0.005 <= number / 100 <= reached.mean() + 0.005
+        assert (passengers.fare > threshold).mean() <= number / 100 + 0.005
+        assert reached.mean() >= number / 100 - 0.005
         rates = reached.groupby(passengers.survived).mean()
         assert (true_rate, false_rate) == pytest.approx((rates[1], rates[0]))
 
@@ -117,8 +119,9 @@ def test_forecast_inputs_profile(spark, awkward_dir):
     expected = []
     for name in FORECAST_INPUTS:
         table = read_input(awkward_dir, name).to_pandas()
+        rows, columns = table.shape
         expected += [
-            (name, column, position, table.shape[1], len(table), values.isna().sum(), values.nunique())
+            (name, column, position, columns, rows, values.isna().sum(), values.nunique())
             for position, (column, values) in enumerate(table.items())
         ]
     assert_rows(jobs.forecast_inputs_profile(spark, awkward_dir), expected)

@@ -63,7 +63,8 @@ def test_the_forest_resumes_and_reports(spark, data_dir, tmp_path, split, monkey
         assert sum(rows_of(output.read(curve))[-1][2:4]) == (table.split == "test").sum()
     assert output.read("importance").count() == 9
     reloaded = output.load_model("forest_model").transform(Inputs(spark, data_dir)["passengers"])
-    assert_rows(reloaded["passenger_id", "probability_1"], zip(table.passenger_id, table.probability))
+    probabilities = zip(table.passenger_id, table.probability)
+    assert_rows(reloaded["passenger_id", "probability_1"], probabilities)
 
 
 def test_the_sweep_copes_with_awkward_rows(spark, awkward_dir):
@@ -77,7 +78,8 @@ def test_the_sweep_copes_with_awkward_rows(spark, awkward_dir):
 
 def test_out_of_bag_predictions(spark, data_dir):
     result = jobs.forest_oob_predictions(spark, data_dir, settings=SMALL)
-    assert_rows(result["passenger_id", "survived"], read_input(data_dir, "passengers").select([0, 1]))
+    unchanged = ["passenger_id", "survived"]
+    assert_rows(result[unchanged], read_input(data_dir, "passengers").select(unchanged))
     table = frame(result)
     scored = table.dropna()
     assert 3.3 < table.oob_trees.mean() < 4.1

@@ -57,7 +57,8 @@ def test_the_curve_stops_when_patience_runs_out(errors, stop, best):
 
 def test_the_budget_grows_while_the_curve_improves(data, monkeypatch):
     fits = record_calls(monkeypatch, BoostingData, "fit")
-    curve = boosting.cross_validate_rounds(data, BoostingSettings(rounds=11, max_depth=1), patience=2)
+    stumps = BoostingSettings(rounds=11, max_depth=1)
+    curve = boosting.cross_validate_rounds(data, stumps, patience=2)
     assert [point.round_no for point in curve] == list(range(1, 12))
     assert len(fits) > data.folds
     assert all(after.train_rmse <= before.train_rmse for before, after in zip(curve, curve[1:]))

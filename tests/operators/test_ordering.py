@@ -49,7 +49,8 @@ def test_running_totals_and_next_values_skip_emptied_ranges(values):
         ordering.with_next_values(ordered, {"next": "x"}), {"total": F.col("x")}
     )
     kept = sorted(value for value in VALUES if abs(value) > 200)
-    assert rows_of(both["x", "next", "total"]) == list(zip(kept, [*kept[1:], None], accumulate(kept)))
+    expected = zip(kept, [*kept[1:], None], accumulate(kept))
+    assert rows_of(both["x", "next", "total"]) == list(expected)
     assert "SinglePartition" not in physical_plan(both)
 
 

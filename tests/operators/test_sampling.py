@@ -28,7 +28,8 @@ def sizes(df, column):
     ],
 )
 def test_holdout_sizes_are_exact(spark, rows, fraction, expected):
-    assert sizes(sampling.holdout_split(spark.range(rows), fraction, 0, ["id"]), "split") == expected
+    split = sampling.holdout_split(spark.range(rows), fraction, 0, ["id"])
+    assert sizes(split, "split") == expected
 
 
 def test_a_keyed_split_depends_on_the_seed_and_keys_alone(spark):
@@ -73,7 +74,8 @@ def test_the_first_folds_take_the_spare_rows(spark, rows, expected):
     shuffled = sampling.shuffled_folds(spark.range(rows), 5, 0, ["id"])
     assert sizes(shuffled, "fold") == dict(enumerate(expected))
     contiguous = sampling.contiguous_folds(spark.range(rows), 5, ["id"])
-    assert [row[-1] for row in rows_of(contiguous)] == list(np.repeat(range(len(expected)), expected))
+    in_order = np.repeat(range(len(expected)), expected).tolist()
+    assert [fold for *_, fold in rows_of(contiguous)] == in_order
 
 
 @settings(database=None, deadline=None)

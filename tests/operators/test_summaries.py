@@ -19,8 +19,8 @@ def test_both_strategies_agree_with_plain_python(spark, as_if_large, narrow):
     gaps = [(key, gap) for key in (0, 4) for gap in (None, float("nan"))]
     table = literal_table(spark, rows + gaps, "k int, x double")
     expected = [
-        (key, min(values), statistics.mean(values), statistics.median(values), max(values), len(values))
-        for key, values in groups.items()
+        (key, min(xs), statistics.mean(xs), statistics.median(xs), max(xs), len(xs))
+        for key, xs in groups.items()
     ]
     assert_rows(exact_summary(table, ["k"], "x", narrow), [*expected, (0, *[None] * 4, 0)])
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tablecast.operators.merging import add_up, keep_latest
+from tablecast.operators.merging import MergeRule, add_up, keep_latest
 from tablecast.sources import tables
 from tablecast.sources.inputs import Inputs
 from tablecast.sources.literals import literal_table
@@ -47,13 +47,13 @@ def test_an_append_with_the_last_token_is_ignored(spark, tmp_path, amounts):
 @pytest.mark.parametrize(
     ("merge", "expected"),
     [
-        (partial(add_up, keys=["key"]), [("a", 12), ("b", 3)]),
-        (partial(keep_latest, keys=["key"], order_by=["amount"]), [("a", 5), ("b", 2)]),
+        (add_up, [("a", 12), ("b", 3)]),
+        (partial(keep_latest, order_by=["amount"]), [("a", 5), ("b", 2)]),
     ],
 )
 def test_upserts_survive_being_folded(spark, tmp_path, amounts, monkeypatch, merge, expected):
     monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 3)
-    table = Table(spark, str(tmp_path), merge)
+    table = Table(spark, str(tmp_path), MergeRule(["key"], merge))
     for row in [("a", 5), ("b", 1), ("a", 3), ("b", 2), ("a", 4)]:
         table.append(amounts(row))
     assert_rows(table.read(), expected)

@@ -136,7 +136,7 @@ def roc_area(labels: pd.Series, scores: pd.Series) -> float:
 
 
 def record_calls(monkeypatch, owner, name: str, stop_when=lambda *args, **kwargs: False) -> list:
-    """Watch a method. Returns a list of its finished calls; it crashes where ``stop_when`` holds."""
+    """Returns a list of the method's finished calls; makes it crash where ``stop_when`` holds."""
     original, calls = getattr(owner, name), []
 
     def watched(self, *args, **kwargs):
