@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.functions.numbers import nan_to_null
@@ -42,6 +42,11 @@ def to_single_precision(df: DataFrame, names: Iterable[str] | None = None) -> Da
     return df.withColumns({name: F.col(name).cast("float") for name in doubles})
 
 
+def aggregate_to_rows(df: DataFrame, rows: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates in ``rows``, all from a single pass over ``df``."""
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name; a column that a table lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecast.operators.columns import nans_to_null, union_all
+from tablecast.operators.columns import aggregate_to_rows, nans_to_null, union_all
 from tablecast.sources.literals import literal_table
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -29,7 +29,7 @@ def missing_counts(df: DataFrame) -> DataFrame:
         )
         for position, name in enumerate(names)
     ]
-    return nans_to_null(df).agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return aggregate_to_rows(nans_to_null(df), reports)
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecast.operators.columns import union_all
 from tablecast.operators.curves import ScoreCurves, approximate_roc
+from tablecast.operators.joins import dense_grid
 from tablecast.operators.sampling import TRAIN
 from tablecast.plans.passengers.features import is_survivor
 from tablecast.plans.passengers.splits import FOLDS, KEY, TEST, with_folds
 from tablecast.sources.inputs import Inputs
+from tablecast.sources.literals import literal_table
 
 RULE_COLUMNS = ["sex", "pclass"]
 
@@ -23,31 +28,33 @@ def rule_classifier_accuracy(
     predicts death. Rows are counted per group and fold once; the rest is arithmetic.
     """
     passengers = Inputs(spark, input_dir)["passengers"].select(*KEY, "survived", *RULE_COLUMNS)
-    sides = []
-    for fold in range(folds):
-        held_out = F.col("fold") == fold
-        survivors = F.count_if(~held_out & is_survivor())
-        predicts_survival = 2 * survivors > F.count_if(~held_out)
-        for split, belongs in {TRAIN: ~held_out, TEST: held_out}.items():
-            rows, positives = F.count_if(belongs), F.count_if(belongs & is_survivor())
-            correct = F.when(predicts_survival, positives).otherwise(rows - positives)
-            sides.append((fold, split, F.struct(rows.alias("rows"), correct.alias("correct"))))
-    groups = (
+    counts = (
         with_folds(passengers, folds)
-        .groupBy(*RULE_COLUMNS)
-        .agg(*[counts.alias(f"{split}_{fold}") for fold, split, counts in sides])
+        .groupBy(*RULE_COLUMNS, F.col("fold").alias("own_fold"))
+        .agg(F.count("*").alias("rows"), F.count_if(is_survivor()).alias("survivors"))
+    )
+    rows, survivors = F.col("rows"), F.col("survivors")
+    is_training = F.col("own_fold") != F.col("fold")
+    majority = F.sum(F.when(is_training, 2 * survivors - rows))
+    predicts_survival = majority.over(Window.partitionBy(*RULE_COLUMNS, "fold")) > 0
+    judged = dense_grid(counts, "fold", range(folds)).withColumns(
+        {
+            "split": F.when(is_training, TRAIN).otherwise(TEST),
+            "correct": F.when(predicts_survival, survivors).otherwise(rows - survivors),
+        }
     )
-    reports = [
-        F.struct(
-            F.lit(fold).alias("fold"),
-            F.lit(split).alias("split"),
-            F.zeroifnull(F.sum(f"{split}_{fold}.rows")).alias("row_count"),
-            F.zeroifnull(F.sum(f"{split}_{fold}.correct")).alias("correct_rows"),
+    # These keep a fold without rows in the report.
+    blanks = literal_table(spark, product(range(folds), (TRAIN, TEST)), "fold int, split string")
+    row_count, correct_rows = F.zeroifnull(F.sum(rows)), F.zeroifnull(F.sum("correct"))
+    return (
+        union_all([judged, blanks])
+        .groupBy("fold", "split")
+        .agg(
+            row_count.alias("row_count"),
+            correct_rows.alias("correct_rows"),
+            F.try_divide(correct_rows, row_count).alias("accuracy"),
         )
-        for fold, split, _ in sides
-    ]
-    report = groups.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
-    return report.withColumn("accuracy", F.try_divide("correct_rows", "row_count"))
+    )
 
 
 def fare_precision_recall_points(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablecast.models.search import rank_trials
 from tablecast.operators import metrics
+from tablecast.operators.columns import aggregate_to_rows
 from tablecast.operators.joins import Lookup, attach, dense_grid, store_if_large
 from tablecast.operators.ordering import with_row_number
 from tablecast.operators.sampling import contiguous_folds
@@ -71,7 +72,7 @@ def baseline_forecast_errors(spark: SparkSession, input_dir: str) -> DataFrame:
         )
         for name, scale in {"raw": F.col, "log": F.log1p}.items()
     ]
-    return scored.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return aggregate_to_rows(scored, reports)
 
 
 def backtest_store_errors(

@@ -9,7 +9,7 @@ import pytest
 
 from tablecast.session import build_session
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import configured, write_inputs
+from tests.support import AS_IF_LARGE, configured, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -42,10 +42,6 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Give small tables the plans of large ones: nothing is broadcast or merged into one task."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, settings):
+    """Run a test with the plans that large tables get."""
+    with configured(spark, AS_IF_LARGE):
         yield

@@ -5,24 +5,62 @@ from __future__ import annotations
 import pytest
 
 from tablecast import jobs
+from tablecast.sources.schemas import SCHEMAS, InputError
 from tablecast.statements import statement_files
-from tests.support import assert_rows, defined_result, physical_plan
+from tests.support import (
+    AS_IF_LARGE,
+    assert_rows,
+    configured,
+    defined_result,
+    physical_plan,
+    run_side_by_side,
+    write_inputs,
+)
 
 DEFINED_JOBS = [name for name in jobs.__all__ if name in statement_files()]
+NEED_ROWS = ["baseline_statistic_search"]
 
 
-def check(spark, name, folder):
-    result = getattr(jobs, name)(spark, folder)
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
-    assert_rows(result, defined_result(name, folder))
+def compare_all(spark, folder):
+    def compare(name):
+        result = getattr(jobs, name)(spark, folder)
+        for unwanted in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+            assert unwanted not in physical_plan(result)
+        assert_rows(result, defined_result(name, folder))
+
+    return run_side_by_side(compare, DEFINED_JOBS)
+
+
+@pytest.fixture(scope="module")
+def generated(spark, data_dir):
+    return compare_all(spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, awkward_dir):
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}):
+        return compare_all(spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory):
+    no_rows = dict.fromkeys(SCHEMAS, ())
+    return compare_all(spark, write_inputs(tmp_path_factory.mktemp("empty"), no_rows))
+
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_on_generated_tables(generated, name):
+    generated[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_generated_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+def test_on_awkward_rows_with_the_plans_of_large_tables(awkward, name):
+    awkward[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_awkward_rows_with_the_plans_of_large_tables(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+def test_on_empty_tables(empty, name):
+    if name in NEED_ROWS:
+        assert isinstance(empty[name].exception(), InputError)
+    else:
+        empty[name].result()

@@ -168,3 +168,11 @@ def test_probability_calibration(spark, data_dir, tmp_path):
     assert [errors.mean(), (errors * table.margin).mean()] == pytest.approx([0, 0], abs=1e-4)
     (saved,) = Workspace(spark, tmp_path).load_model("calibration").stages
     assert saved.slope == table.slope[0] > 0
+
+
+def test_both_classifiers_beat_the_majority(spark, data_dir):
+    table = frame(jobs.classifier_comparison(spark, data_dir)).set_index(["split", "model_name"])
+    accuracy = table.accuracy["test"]
+    assert min(accuracy["forest"], accuracy["linear_svm"]) > max(accuracy["majority"], 0.65)
+    classes = np.bincount(read_input(data_dir, "passengers")["survived"])
+    assert table.correct_rows[:, "majority"].sum() == classes.max()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import numpy as np
@@ -19,6 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tablecast.sources.schemas import SCHEMAS
 from tablecast.statements import statement
 
+# Gives small tables the plans of large ones: nothing is broadcast or merged into one task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stopped(Exception):
     """Stands for a crash in the middle of a job."""
@@ -37,6 +45,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+def run_side_by_side(action: Callable[[str], Any], names: Iterable[str]) -> dict[str, Future]:
+    """Finish many small jobs at once. Each outcome, or failure, is kept for a test of its own."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
 def add_file(folder: Path, name: str, rows: Iterable[Sequence] | pa.Table) -> None:
     """Add one more file of rows to the input table ``name``."""
     if not isinstance(rows, pa.Table):
@@ -64,7 +78,9 @@ def run_sql(text: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+            # Parquet statistics leave NaN out, so DuckDB has to be told not to rely on them.
+            scan = f"read_parquet('{files}', can_have_nan = true)"
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM {scan}")
         return connection.sql(text).to_arrow_table()
 
 
