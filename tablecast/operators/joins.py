@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tablecast.session import shuffle_partitions
 from tablecast.sources.literals import literal_table
@@ -70,50 +67,56 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
     A lookup that passes :func:`fits_broadcast` is sent to every task, so ``rows`` is not shuffled.
     A larger one is joined through a shuffle in which frequent keys are spread over many tasks.
+    Consecutive lookups on the same keys share that shuffle.
     """
-    joined, names = rows, rows.columns
-    hot_keys = cache(partial(_hot_keys, rows))
+    joined, names, salting = rows, rows.columns, None
     for lookup in lookups:
         keys = list(lookup.keys)
         added = {name: name + lookup.suffix for name in lookup.table.columns if name not in keys}
         table = lookup.table.withColumnsRenamed(added)
+        names = [*names, *added.values()]
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), keys, lookup.how)
-        else:
-            joined = _salted_join(joined, table, keys, lookup.how, hot_keys(*keys))
-        names = [*names, *added.values()]
+            continue
+        if salting is None or salting.keys != keys:
+            salting = _Salting(rows, keys)
+            joined = salting.with_one_salt(joined)
+        joined = joined.join(salting.with_every_salt(table), [*keys, _SALT], lookup.how)
     return joined.select(*names)
 
 
-def _hot_keys(rows: DataFrame, *keys: str) -> list[tuple]:
-    """Keys that would fill over half a shuffle task, each with the number of tasks it needs.
+class _Salting:
+    """Finds the keys that would fill over half a shuffle task, and how many tasks each needs.
 
-    There are fewer than two per task. The sample only steers where rows go, never the result.
+    There are fewer than two such keys per task. They come from a sample, which steers only where
+    rows go and never the result.
     """
-    slots = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = counts.select(*keys, (share * slots).alias(_SPREAD)).where(F.col(_SPREAD) > 1)
-    return [(*key, math.ceil(spread)) for *key, spread in hot.collect()]
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: list[tuple]
-) -> DataFrame:
-    if not hot_keys:
-        return rows.join(table, keys, how)
-    key_fields = [StructField(f"_hot_{key}", rows.schema[key].dataType) for key in keys]
-    schema = StructType([*key_fields, StructField(_SPREAD, IntegerType())])
-    hot = F.broadcast(literal_table(rows.sparkSession, hot_keys, schema))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    spread = F.coalesce(F.col(_SPREAD), F.lit(1))
-    # As a salt, the input partition separates even identical rows, and a retried task repeats it.
-    salted = rows.join(hot, same_key, "left").withColumn(_SALT, F.spark_partition_id() % spread)
-    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
-    copies = table.join(hot, same_key, "left").withColumn(_SALT, every_salt)
-    return (
-        salted.drop(*schema.names).join(copies.drop(*schema.names), [*keys, _SALT], how).drop(_SALT)
-    )
+
+    def __init__(self, rows: DataFrame, keys: list[str]):
+        self.keys = keys
+        slots = 2 * shuffle_partitions(rows.sparkSession)
+        counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        hot = counts.select(
+            *[F.col(key).alias(f"_hot_{key}") for key in keys],
+            F.ceil(share * slots).cast("int").alias(_SPREAD),
+        ).where(F.col(_SPREAD) > 1)
+        # Both sides of the join must see the same keys, so they are fixed here.
+        self._hot = literal_table(rows.sparkSession, hot.collect(), hot.schema)
+
+    def _with_salt(self, df: DataFrame, salt_for: Callable[[Column], Column]) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        marked = df.join(F.broadcast(self._hot), same_key, "left")
+        spread = F.coalesce(F.col(_SPREAD), F.lit(1))
+        return marked.withColumn(_SALT, salt_for(spread)).drop(*self._hot.columns)
+
+    def with_one_salt(self, rows: DataFrame) -> DataFrame:
+        """Salt by input partition, which separates even identical rows and survives a retry."""
+        return self._with_salt(rows, lambda spread: F.spark_partition_id() % spread)
+
+    def with_every_salt(self, table: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key once per salt."""
+        return self._with_salt(table, lambda spread: F.explode(F.sequence(F.lit(0), spread - 1)))
 
 
 def dense_grid(rows: DataFrame, name: str, values: Iterable) -> DataFrame:

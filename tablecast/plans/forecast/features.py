@@ -130,16 +130,22 @@ def forecast_request_features(
 ) -> DataFrame:
     """Build the scoring table: every valid request with the features of the training table.
 
-    Stores the tables ``request_features`` and ``malformed_requests``.
+    Only the reservations for the requested span of days are read. Stores the tables
+    ``request_features`` and ``malformed_requests``.
     """
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
-    requests = inputs["sample_submission"]
-    tables, _ = run_concurrently(
-        spark,
-        lambda: FeatureTables.from_inputs(workspace, inputs),
-        lambda: workspace.write(QUARANTINE, malformed_requests(requests)),
-    )
-    return workspace.write("request_features", tables.requests(requests))
+    requests = valid_requests(inputs["sample_submission"])
+
+    def build() -> DataFrame:
+        span = requests.agg(F.min("visit_date"), F.max("visit_date")).first()
+        booked = Reservations.read(inputs).where(F.to_date("visit_datetime").between(*span))
+        visits, store_info = inputs["air_visit_data"], inputs["air_store_info"]
+        tables = FeatureTables.build(Workspace(spark), requests, visits, store_info, booked)
+        return workspace.write("request_features", tables.with_features(requests))
+
+    malformed = malformed_requests(inputs["sample_submission"])
+    features, _ = run_concurrently(spark, build, lambda: workspace.write(QUARANTINE, malformed))
+    return features
 
 
 def forecast_extra_features(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -37,6 +37,15 @@ def test_a_hot_key_is_spread_without_changing_the_result(spark, as_if_large, hot
     assert largest_partition_share(joined) < 0.25
 
 
+def test_large_lookups_on_the_same_keys_shuffle_the_rows_once(spark, as_if_large):
+    rows = spark.range(5000).select((F.col("id") % 3).alias("id"))
+    table = spark.range(3).withColumn("v", -F.col("id"))
+    other = table.where("id > 0")
+    joined = attach(rows, Lookup(table, ["id"], suffix="_x"), Lookup(other, ["id"], suffix="_y"))
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 3
+    assert_rows(joined.distinct(), [(0, 0, None), (1, -1, -1), (2, -2, -2)])
+
+
 def test_a_grid_needs_no_join(spark):
     grid = dense_grid(spark.range(2), "dow", range(3))
     assert rows_of(grid) == [(store, dow) for store in range(2) for dow in range(3)]
