@@ -19,7 +19,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecast.models.shards import shard_count, spread_rows
+from tablecast.models.shards import MAX_ROWS_PER_TREE_SHARD, shard_count, spread_rows
 from tablecast.preprocessing.assembly import FeatureAssembler
 from tablecast.session import map_concurrently
 from tablecast.sources.schemas import InputError
@@ -73,7 +73,8 @@ class BoostingData:
         if not all(fold_sizes):
             raise InputError(f"Too few labelled rows to fill {folds} fold(s)")
         self.row_count = sum(fold_sizes)
-        spread = spread_rows(pooled, shard_count(self.spark, pooled_count, folds), features)
+        shards = shard_count(self.spark, pooled_count, MAX_ROWS_PER_TREE_SHARD, folds)
+        spread = spread_rows(pooled, shards, features)
         self._pooled = checkpoint(self._assembler.transform(spread).drop(*features))
 
     def other_folds(self, held_out: int | None) -> list[int]:

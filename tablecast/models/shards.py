@@ -21,16 +21,20 @@ from tablecast.sources.schemas import InputError
 from tablecast.sources.scratch import checkpoint
 
 MIN_ROWS_PER_SHARD = 8_192
+# NumPy holds a whole shard in memory, whereas Spark's tree learners stream through theirs.
 MAX_ROWS_PER_SHARD = 500_000
+MAX_ROWS_PER_TREE_SHARD = 10_000_000
 # The most partial sums that any one process adds up.
 FAN_IN = 64
 
 
-def shard_count(spark: SparkSession, row_count: int, concurrent_fits: int = 1) -> int:
+def shard_count(
+    spark: SparkSession, row_count: int, max_rows: int, concurrent_fits: int = 1
+) -> int:
     """Enough tasks to use the cluster and to bound their memory, but none too small to pay off."""
     if row_count == 0:
         raise InputError("There are no rows to train on")
-    needed = math.ceil(row_count / MAX_ROWS_PER_SHARD)
+    needed = math.ceil(row_count / max_rows)
     worthwhile = min(row_count / MIN_ROWS_PER_SHARD, spark.sparkContext.defaultParallelism)
     return max(needed, math.ceil(worthwhile / concurrent_fits))
 
@@ -75,7 +79,7 @@ class Shards:
     def __init__(self, df: DataFrame, columns: Sequence[str]):
         self.row_count = df.count()
         self._width = len(columns)
-        self._count = shard_count(df.sparkSession, self.row_count)
+        self._count = shard_count(df.sparkSession, self.row_count, MAX_ROWS_PER_SHARD)
         rows = spread_rows(df.select(*feature_values(columns)), self._count)
         self._blocks = checkpoint(rows.mapInArrow(_pack, "numbers binary"))
 

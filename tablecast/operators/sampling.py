@@ -24,7 +24,7 @@ TRAIN = "train"
 COPIES_PER_TASK = 100_000
 
 _COPY = "_copy"
-_BUCKETS_PER_TASK = 32
+_BUCKETS_PER_TASK = 4
 
 
 def _draw(seed: Column, key: Sequence[str]) -> Column:

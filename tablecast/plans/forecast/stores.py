@@ -13,8 +13,13 @@ from tablecast.operators.summaries import exact_summary, summary_columns
 from tablecast.plans.forecast.requests import valid_requests
 from tablecast.plans.reservations.totals import SYSTEM_SUFFIXES
 from tablecast.plans.visits.history import STORE_WEEKDAY, with_weekday
-from tablecast.preprocessing.encoding import CategoryEncoder, assign_codes, categories
-from tablecast.session import run_concurrently
+from tablecast.preprocessing.encoding import (
+    CategoryCodes,
+    CategoryEncoder,
+    assign_codes,
+    categories,
+)
+from tablecast.session import map_concurrently, run_concurrently
 from tablecast.sources.inputs import Inputs
 from tablecast.sources.scratch import materialize
 from tablecast.sources.workspace import Workspace
@@ -28,7 +33,7 @@ class StoreProfile(NamedTuple):
     """Seven weekday rows per store, and the code tables of genre and area that they use."""
 
     rows: DataFrame
-    codes: DataFrame
+    codes: CategoryCodes
 
 
 def profile_stores(requests: DataFrame, visits: DataFrame, store_info: DataFrame) -> StoreProfile:
@@ -52,7 +57,7 @@ def profile_stores(requests: DataFrame, visits: DataFrame, store_info: DataFrame
         lambda: CategoryEncoder(["genre", "area"], unknown=None).fit(stores),
     )
     coded = encoder.transform(rows).select(*STORE_WEEKDAY, *PROFILE_FEATURES)
-    return StoreProfile(coded, encoder.codes)
+    return StoreProfile(coded, encoder)
 
 
 def store_weekday_profile(
@@ -60,18 +65,14 @@ def store_weekday_profile(
 ) -> DataFrame:
     """Give every requested store seven weekday rows with visitor statistics and attributes.
 
-    Stores the tables ``store_weekday_profile`` and ``store_codes``, the latter with one folder for
-    genres and one for areas.
+    Stores the tables ``store_weekday_profile``, ``genre_codes`` and ``area_codes``.
     """
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
     requests = valid_requests(inputs["sample_submission"])
     profile = profile_stores(requests, inputs["air_visit_data"], inputs["air_store_info"])
-    stored, _ = run_concurrently(
-        spark,
-        lambda: workspace.write(PROFILE, profile.rows),
-        lambda: workspace.write("store_codes", profile.codes, ["column_name"]),
-    )
-    return stored
+    tables = {PROFILE: profile.rows}
+    tables |= {f"{name}_codes": profile.codes.table_for(name) for name in profile.codes.columns}
+    return map_concurrently(spark, lambda name: workspace.write(name, tables[name]), tables)[0]
 
 
 def store_category_codes(

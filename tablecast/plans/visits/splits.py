@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecast.operators.sampling import holdout_split, minibatches, shuffled_folds
+from tablecast.operators.columns import union_all
+from tablecast.operators.sampling import TRAIN, holdout_split, minibatches, shuffled_folds
+from tablecast.session import map_concurrently
 from tablecast.sources.inputs import Inputs
 from tablecast.sources.workspace import Workspace
 
@@ -24,11 +26,15 @@ def visit_holdout_split(
 ) -> DataFrame:
     """Split the visit rows at random into training and validation rows of exact sizes.
 
-    Stores the table ``visit_split`` with one folder for each side.
+    Stores the two sides as the tables ``train_visits`` and ``validation_visits``.
     """
-    visits = Inputs(spark, input_dir)["air_visit_data"]
+    visits, workspace = Inputs(spark, input_dir)["air_visit_data"], Workspace(spark, output_dir)
     split = holdout_split(visits, fraction, seed, held_out=VALIDATION)
-    return Workspace(spark, output_dir).write("visit_split", split, ["split"])
+
+    def store(side: str) -> DataFrame:
+        return workspace.write(f"{side}_visits", split.where(split["split"] == side))
+
+    return union_all(map_concurrently(spark, store, [TRAIN, VALIDATION]))
 
 
 def visit_shuffled_folds(

@@ -71,13 +71,14 @@ class CategoryCodes(Stage):
     codes: DataFrame
     unknown: int | None = MISSING
 
-    def _lookup(self, name: str) -> Lookup:
+    def table_for(self, name: str) -> DataFrame:
+        """The code table of one column."""
         own = self.codes.where(F.col("column_name") == name)
-        return Lookup(own.select("category", "code").toDF(name, f"{name}_code"), [name])
+        return own.select("category", "code").toDF(name, f"{name}_code")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns)
-        coded = attach(dataset, *[self._lookup(name) for name in self.columns])
+        coded = attach(dataset, *[Lookup(self.table_for(name), [name]) for name in self.columns])
         replacements = {
             name: F.coalesce(f"{name}_code", F.lit(self.unknown)).alias(f"{name}_code")
             for name in self.columns

@@ -129,7 +129,9 @@ class Table(Output):
         """
 
         def write(path: str) -> None:
-            df.write.partitionBy(*partition_by).parquet(path)
+            # A few rows that are already in memory, such as a report, go into one file.
+            rows = df.coalesce(1) if df.isLocal() else df
+            rows.write.partitionBy(*partition_by).parquet(path)
             if expected_rows is not None:
                 written = self.spark.read.schema(df.schema).parquet(path).count()
                 if written != expected_rows:

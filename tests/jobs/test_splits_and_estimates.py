@@ -10,6 +10,7 @@ import pytest
 
 from tablecast import jobs
 from tablecast.sources.schemas import FORECAST_INPUTS
+from tablecast.sources.workspace import Workspace
 from tests.support import assert_rows, frame, read_input
 
 
@@ -35,8 +36,9 @@ def test_visit_holdout_split(spark, folder, tmp_path):
     assert held_out.sum() == math.ceil(len(table) / 5)
     assert_even(held_out, table.air_store_id, 0.2)
     assert_even(held_out, months(table), 0.2)
-    sides = {path.name for path in tmp_path.glob("visit_split/*/split=*")}
-    assert sides == {"split=train", "split=validation"}
+    for side in ("train", "validation"):
+        stored = Workspace(spark, tmp_path).read(f"{side}_visits")
+        assert_rows(stored, result.where(result.split == side).toArrow())
 
 
 def test_visit_shuffled_folds(spark, folder):
