@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import fields, is_dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -44,24 +44,22 @@ def _summary(job: Callable) -> str:
 
 
 def job_arguments(job: Callable, assignments: Sequence[str], output: str | None) -> dict[str, Any]:
-    """The keyword arguments for ``job``. A field of its ``settings`` may be named directly."""
+    """The keyword arguments for ``job``. Fields of ``settings`` or ``pace`` go by their names."""
     parameters = inspect.signature(job).parameters
-    options = {name for name, found in parameters.items() if found.kind is found.KEYWORD_ONLY}
-    arguments: dict[str, Any] = {"output_dir": output} if "output_dir" in parameters else {}
-    model_settings = set()
-    if "settings" in options:
-        options.remove("settings")
-        arguments["settings"] = parameters["settings"].default
-        model_settings = {field.name for field in fields(arguments["settings"])}
+    arguments = {name: p.default for name, p in parameters.items() if p.kind is p.KEYWORD_ONLY}
+    owners = {}
+    for name, default in arguments.items():
+        parts = [field.name for field in fields(default)] if is_dataclass(default) else [name]
+        owners |= dict.fromkeys(parts, name)
 
     for assignment in assignments:
         name, _, text = assignment.partition("=")
-        if name in options:
-            arguments[name] = json.loads(text)
-        elif name in model_settings:
-            arguments["settings"] = replace(arguments["settings"], **{name: json.loads(text)})
-        else:
-            raise ValueError(f"{job.__name__} takes {sorted(options | model_settings)}, not {name}")
+        if name not in owners:
+            raise ValueError(f"{job.__name__} takes {sorted(owners)}, not {name}")
+        owner, value = owners[name], json.loads(text)
+        arguments[owner] = value if owner == name else replace(arguments[owner], **{name: value})
+    if "output_dir" in parameters:
+        arguments["output_dir"] = output
     return arguments
 
 

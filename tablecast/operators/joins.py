@@ -13,6 +13,8 @@ from tablecast.sources.literals import literal_table
 from tablecast.sources.scratch import materialize
 
 HOT_KEY_SAMPLE = 0.01
+# About how much larger rows are in memory than in Parquet.
+UNPACKING_FACTOR = 10
 
 _SALT = "_salt"
 _SPREAD = "_spread"
@@ -33,33 +35,34 @@ class Lookup:
     suffix: str = ""
 
 
-def _broadcast_limit(df: DataFrame) -> int:
+def _threshold(df: DataFrame) -> int:
     return df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _looks_small(df: DataFrame) -> bool:
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df)
+def _is_tiny(df: DataFrame) -> bool:
+    stored_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored_bytes * UNPACKING_FACTOR <= _threshold(df)
 
 
 def store_if_large(df: DataFrame) -> DataFrame:
     """Prepare a computed table for lookups: store it, unless it is plainly small."""
-    return df if _looks_small(df) else materialize(df)
+    return df if _is_tiny(df) else materialize(df)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``df`` is small enough to broadcast, by ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's own estimate comes from file sizes and ignores filters, so a table that looks too large
-    is measured before the answer is no.
+    Spark applies that threshold to file sizes, which ignore compression and filters. Here they are
+    trusted only far below it. Any other table is measured, and its rows may take up to
+    :data:`UNPACKING_FACTOR` times the threshold in memory.
     """
-    limit = _broadcast_limit(df)
-    if limit < 0:
+    if _threshold(df) < 0:
         return False
-    if _looks_small(df):
+    if _is_tiny(df):
         return True
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in df.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(8 * (len(df.columns) + 1)))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= UNPACKING_FACTOR * _threshold(df)
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:

@@ -250,7 +250,7 @@ def boosted_forecast_backtest(
     spark: SparkSession,
     input_dir: str,
     *,
-    rounds: int = TRIAL_ROUNDS,
+    settings: BoostingSettings = BoostingSettings(TRIAL_ROUNDS),
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Remake the boosted forecast as of some days ago, and set it against the counts that followed.
@@ -265,6 +265,6 @@ def boosted_forecast_backtest(
     known, later = visits.where(is_known), visits.where(~is_known)
     booked = Reservations.read(inputs).booked_by(cutoff)
     tables = FeatureTables.build(Workspace(spark), later, known, inputs["air_store_info"], booked)
-    model = BoostingData(tables.history(known), FEATURES, "label").fit(BoostingSettings(rounds))
+    model = BoostingData(tables.history(known), FEATURES, "label").fit(settings)
     forecast = predict_visitors(model, tables.with_features(counted(later)), "predicted")
     return forecast.select(*STORE_DAY, "visitors", "predicted")

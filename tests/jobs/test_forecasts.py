@@ -126,11 +126,13 @@ def test_equal_random_draws_get_equal_scores(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "size",
+    ("size", "smallest_leaf"),
     [
-        "sf0.01",
+        ("sf0.01", 1),
+        ("sf0.001", 5),
         pytest.param(
             "sf0.001",
+            1,
             marks=pytest.mark.xfail(
                 reason="with a dozen stores, one-row leaves of the unshrunken first tree overfit",
                 raises=AssertionError,
@@ -138,10 +140,11 @@ def test_equal_random_draws_get_equal_scores(spark, data_dir):
         ),
     ],
 )
-def test_the_backtest_is_about_as_accurate_as_weekday_means(spark, data_dir, size):
+def test_the_backtest_is_about_as_accurate_as_weekday_means(spark, data_dir, size, smallest_leaf):
     folder = Path(data_dir).with_name(size)
     features = defined_result("forecast_backtest_features", folder).to_pandas().drop_duplicates()
-    backtest = frame(jobs.boosted_forecast_backtest(spark, folder, rounds=2))
+    settings = BoostingSettings(rounds=2, min_child_weight=smallest_leaf)
+    backtest = frame(jobs.boosted_forecast_backtest(spark, folder, settings=settings))
     known = backtest.merge(features.query("count_observations >= 10"))
     measured, boosted, mean = np.log1p([known.visitors, known.predicted, known.mean_visitors])
     assert 0.7 < rms(boosted - measured) / rms(mean - measured) < 1.4
@@ -161,8 +164,10 @@ def test_the_backtest_cannot_see_later_counts_or_bookings(spark, data_dir, tmp_p
         inflated = pc.if_else(is_later, pc.multiply(table[amount], 9), table[amount])
         tables[name] = table.drop_columns(amount).append_column(amount, inflated)
 
-    backtest = jobs.boosted_forecast_backtest(spark, data_dir, rounds=2)
-    altered = jobs.boosted_forecast_backtest(spark, write_inputs(tmp_path, tables), rounds=2)
+    backtest, altered = (
+        jobs.boosted_forecast_backtest(spark, folder, settings=BoostingSettings(rounds=2))
+        for folder in (data_dir, write_inputs(tmp_path, tables))
+    )
     assert_rows(altered.drop("visitors"), rows_of(backtest.drop("visitors")))
 
 

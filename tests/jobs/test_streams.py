@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 
 import numpy as np
@@ -121,6 +122,24 @@ def test_streamed_passengers_get_the_batch_scores(spark, replay, data_dir, outpu
     assert margins[1] > margins[3]
 
 
+def test_a_stream_with_an_interval_keeps_taking_files(spark, data_dir, tmp_path):
+    first, *later = shuffled_pieces(read_input(data_dir, "air_visit_data"))
+    add_file(tmp_path, "air_visit_data", first)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.weekday_stats_stream, spark, tmp_path, pace=Pace(5, "1 second"))
+        while not (running.done() or spark.streams.active):
+            wait([running], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            for piece in later:
+                add_file(tmp_path, "air_visit_data", piece)
+                query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(running.result(), defined_result("weekday_stats_stream", data_dir))
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "air_visit_data.parquet").mkdir()
     assert_rows(jobs.weekday_stats_stream(spark, tmp_path), [])

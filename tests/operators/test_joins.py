@@ -26,6 +26,12 @@ def test_only_tables_within_the_threshold_are_broadcast(spark):
         assert "Broadcast" not in physical_plan(attach(table["id",], Lookup(table, ["id"])))
 
 
+def test_a_small_file_that_unpacks_to_a_large_table_is_not_broadcast(spark):
+    repetitive = spark.range(0, 20_000, numPartitions=1).withColumn("text", F.lit("x" * 1000))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "200000"}):
+        assert not fits_broadcast(materialize(repetitive))
+
+
 @pytest.mark.parametrize(("hot_key", "how"), [(7, "left"), (7, "inner"), (None, "left")])
 def test_a_hot_key_is_spread_without_changing_the_result(spark, as_if_large, hot_key, how):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 5000)

@@ -58,7 +58,10 @@ def add_file(folder: Path, name: str, rows: Iterable[Sequence] | pa.Table) -> No
         rows = pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name]))
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    draft, number = table_folder / ".draft", len(list(table_folder.iterdir()))
+    pq.write_table(rows, draft)
+    draft.rename(table_folder / f"part-{number}.parquet")
 
 
 def write_inputs(folder: Path, tables: Mapping[str, Iterable[Sequence] | pa.Table]) -> str:

@@ -18,6 +18,8 @@ def test_model_settings_are_set_by_their_own_names():
     arguments = cli.job_arguments(jobs.boosting_rounds_cv, ["max_depth=3"], "out")
     assert arguments == {"output_dir": "out", "settings": BoostingSettings(max_depth=3)}
     assert cli.job_arguments(jobs.boosted_trees_fit, ["rounds=null"], None)["rounds"] is None
+    streaming = cli.job_arguments(jobs.weekday_stats_stream, ['interval="1 minute"'], None)
+    assert streaming["pace"].interval == "1 minute"
 
 
 def test_an_unknown_parameter_is_refused_before_spark_starts(capsys):
