@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fits and micro-batches repeat the same few hundred plans; the default remembers only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams keep every key, because no row may be dropped as late; that state must fit on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
