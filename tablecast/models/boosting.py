@@ -169,7 +169,7 @@ def cross_validate_rounds(
     while the curve is still improving. The first guess grows with the data, as the best count
     does; it affects only the running time.
     """
-    budget = 3 * patience + data.row_count // 6000
+    budget = 3 * patience + data.row_count // 4000
     while True:
         budget = min(budget, settings.rounds)
         curve = _error_curve(data, replace(settings, rounds=budget))
