@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tablecast.session import shuffle_partitions
 from tablecast.sources.literals import literal_table
@@ -44,6 +45,22 @@ def _is_tiny(df: DataFrame) -> bool:
     return stored_bytes * UNPACKING_FACTOR <= _threshold(df)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a row, with all that is nested in it."""
+    content = F.lit(0)
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[f.name], f.dataType) for f in kind), content)
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        content = F.aggregate(sizes, content.cast("long"), lambda total, size: total + size)
+    elif isinstance(kind, MapType):
+        content = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content += _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    return 8 + F.zeroifnull(content).cast("long")
+
+
 def store_if_large(df: DataFrame) -> DataFrame:
     """Prepare a computed table for lookups: store it, unless it is plainly small."""
     return df if _is_tiny(df) else materialize(df)
@@ -60,8 +77,7 @@ def fits_broadcast(df: DataFrame) -> bool:
         return False
     if _is_tiny(df):
         return True
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in df.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(df.columns) + 1)))
+    row_bytes = _bytes_of(F.struct("*"), df.schema)
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= UNPACKING_FACTOR * _threshold(df)
 
 

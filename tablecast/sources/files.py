@@ -5,6 +5,7 @@ This is the only module that talks to Hadoop's file system classes.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,10 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme and host that Spark would assume for the path."""
+        return self._storage.makeQualified(self._locate()).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name lies inside."""
         return self._storage.exists(self._locate(name))
@@ -34,10 +39,12 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def signature(self, name: str) -> str:
-        """A short text that changes when the file or folder ``name`` is rewritten or extended."""
-        content = self._storage.getContentSummary(self._locate(name))
-        changed_at = self._storage.getFileStatus(self._locate(name)).getModificationTime()
-        return f"{self.path}/{name}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
+        """A digest of the path, length and time of the file ``name``, or of every file under it."""
+        listing, files = self._storage.listFiles(self._locate(name), True), []
+        while listing.hasNext():
+            file = listing.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
