@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from tablecast.sources.scratch import materialize
 
 # A word that repeats the one before it is hashed as this, whichever word it is.
 _DITTO = 1
+_ONLY_PUNCTUATION = bytes(byte if chr(byte) in punctuation else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,21 @@ class FtrlSettings:
         return 2**self.feature_bits + 1
 
     def features(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, column and value of a sparse matrix: n-gram counts, scaled to unit length."""
+        """Row, column and value of a sparse matrix: n-gram counts, scaled to unit length.
+
+        A run of punctuation also counts as a word of its own, so that it is recognised on words
+        that training never saw.
+        """
         owners, words = hash_words(texts)
         words[1:][(words[1:] == words[:-1]) & (owners[1:] == owners[:-1])] = _DITTO
-        cells, column_mask = [], 2**self.feature_bits - 1
+        found = [hash_words([text.translate(_ONLY_PUNCTUATION) for text in texts])]
         for length in range(1, self.longest_gram + 1):
             starts, grams = hash_word_grams(owners, words, length)
-            cells.append(owners[starts] << self.feature_bits | grams.view(np.int64) & column_mask)
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+            found.append((owners[starts], grams))
+        owners, hashes = map(np.concatenate, zip(*found))
+        column_mask = 2**self.feature_bits - 1
+        cells = owners << self.feature_bits | hashes.view(np.int64) & column_mask
+        cells, counts = np.unique(cells, return_counts=True)
         rows = cells >> self.feature_bits
         return rows, cells & column_mask, counts / np.sqrt(np.bincount(rows, counts**2.0))[rows]
 
