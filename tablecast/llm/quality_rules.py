@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecast.llm.arrays import hash_longs
 from tablecast.llm.kneser_ney import KneserNeyModel
-from tablecast.llm.texts import hash_word_grams, hash_words, with_measures
+from tablecast.llm.texts import hash_word_grams, hash_words, utf8, with_measures
 from tablecast.operators.joins import Lookup, attach
 from tablecast.sources.scratch import materialize
 
@@ -80,6 +80,17 @@ def perplexity_bands(scored: DataFrame, below: float = 3.0, above: float = 3.0)
     )
 
 
+def _cross_scored(docs: DataFrame) -> DataFrame:
+    """Score each half of a language's texts with the model of the other half.
+
+    A model knows its own texts by heart, and noise best of all. Copies fall into the same half.
+    """
+    half = F.xxhash64(utf8("text")) > 0
+    model = KneserNeyModel.fit(docs.withColumn("part", F.struct("lang", half)), lang="part")
+    swapped = with_text_counts(docs).withColumn("part", F.struct("lang", ~half))
+    return model.score(swapped, lang="part").drop("part")
+
+
 def judge_quality(
     docs: DataFrame,
     model: KneserNeyModel | None = None,
@@ -92,20 +103,24 @@ def judge_quality(
 
     The result holds ``doc_id``, :data:`COUNTS`, ``base_failed`` (too short or too repetitive),
     ``kept`` (not that, and inside the band), ``lang``, ``perplexity`` and the band's two ends. By
-    default the model is counted from all of ``docs`` and the bands from all that pass the base
-    rules; pass a model of a trusted corpus, or a table like :func:`perplexity_bands`, instead.
+    default all of ``docs`` are counted, into models that never score a text they have seen, and the
+    bands come from all distinct texts that pass the base rules. Pass a model of a trusted corpus,
+    or a table like :func:`perplexity_bands`, to use those instead.
 
     Null and empty texts fail the base rules. A null language is a language of its own, and one
     without a band is judged by the base rules alone. The ends belong to a band. Repeated rows get
     a verdict each, other columns are ignored, and an empty table gives an empty one.
     """
     docs = docs.select("doc_id", "text", "lang")
-    scored = (model or KneserNeyModel.fit(docs)).score(with_text_counts(docs))
+    scored = model.score(with_text_counts(docs)) if model else _cross_scored(docs)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
-    measured = materialize(scored.drop("text").withColumn("base_failed", failed))
+    marked = scored.withColumns({"base_failed": failed, "digest": F.xxhash64("text")})
+    measured = materialize(marked.drop("text"))
     if bands is None:
-        bands = materialize(perplexity_bands(measured.where("NOT base_failed")))
+        # Copies count once, or a large group of them would pull a band tight around itself.
+        texts = measured.where("NOT base_failed").groupBy("lang", "digest")
+        bands = materialize(perplexity_bands(texts.agg(F.min("perplexity").alias("perplexity"))))
 
     ends, label = ["min_perplexity", "max_perplexity"], F.xxhash64("lang").alias("label")
     banded = attach(measured.select("*", label), Lookup(bands.select(label, *ends), ["label"]))
