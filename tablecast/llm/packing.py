@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tablecast.llm.patterns import Layout, plan_layouts
 from tablecast.llm.texts import blocks, spare_name, utf8
-from tablecast.llm.tokens import ID_TYPE, Vocabulary
+from tablecast.llm.tokens import ID_TYPE, Vocabulary, worker_encoder
 from tablecast.operators.ordering import with_row_number
 from tablecast.sources.literals import literal_table
 from tablecast.sources.schemas import InputError
@@ -36,6 +36,7 @@ def cut_into_pieces(
     piece. A null or empty text is one piece with the end id alone. Every row is a document of its
     own, even if its key is null or repeated, and other columns are ignored.
     """
+    encode = worker_encoder(docs.sparkSession, vocabulary)
     schema, width = to_arrow_schema(StructType.fromDDL(PIECES)), ID_TYPE.itemsize
 
     def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
@@ -45,7 +46,6 @@ def cut_into_pieces(
             yield doc_id, piece, start, stop - start, ids[start * width : stop * width]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.encoder()
         for batch in batches:
             keys = iter(batch["key"].to_pylist())
             for texts in blocks(batch["text"]):

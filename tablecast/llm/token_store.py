@@ -30,7 +30,7 @@ from tablecast.llm import perfect_hash
 from tablecast.llm.arrays import hash_longs, runs
 from tablecast.llm.storage import attempt_name, create_file, open_file
 from tablecast.llm.texts import blocks, utf8
-from tablecast.llm.tokens import ID_TYPE, Vocabulary
+from tablecast.llm.tokens import ID_TYPE, Vocabulary, worker_encoder
 from tablecast.sources.files import Folder
 from tablecast.sources.scratch import materialize
 
@@ -99,10 +99,12 @@ class StoreFiles:
 
 
 def _write_shards(texts: DataFrame, folder: str, vocabulary: Vocabulary, id_type: str) -> DataFrame:
+    encode = worker_encoder(texts.sparkSession, vocabulary)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encode, name, written = vocabulary.encoder(), attempt_name("shards/ids", ".bin"), 0
+        name, written = attempt_name("shards/ids", ".bin"), 0
         with create_file(folder, name) as file:
             for batch in chain([first], batches):
                 lengths = np.empty(len(batch), np.int64)

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Columns of token ids are binary, with each id in this form.
 ID_TYPE = np.dtype("<u4")
-# A task remembers this many words, which take about 100 MB, and none that is longer than this.
+# An encoder remembers this many words, which take about 100 MB, and none that is longer than this.
 REMEMBERED_WORDS = 650_000
 LONGEST_REMEMBERED = 64
 
@@ -33,38 +34,63 @@ _WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# Letters that no step treats specially, then nothing or something that starts in ASCII.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)((?![A-Za-z])[\x00-\x7f].*)?", re.DOTALL)
+# A byte-level vocabulary spells the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
 
 
-def _is_wordwise(definition: dict) -> bool:
-    """Whether a text that is cut before a space that follows a word is sure to keep its ids."""
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _word_speller(definition: dict) -> Callable[[str], str] | None:
+    """How plain letters after a space reach the tokenizer's model.
+
+    None unless the definition shows that a text keeps its ids when it is encoded word by word.
+    """
 
     def steps(kind: str) -> list[dict]:
         step = definition.get(kind)
-        return step.get(f"{kind}s", [step]) if step else []
+        return step.get(f"{kind.replace('_', '')}s", [step]) if step else []
+
+    normalizers, (*splits, last) = steps("normalizer"), steps("pre_tokenizer") or [{"type": None}]
+    if last["type"] != "ByteLevel" or last["add_prefix_space"] or definition["model"].get("dropout"):
+        return None
+    if splits != ([] if last.get("use_regex", True) else [_WORDWISE_SPLIT]):
+        return None
+    if any(step not in _WORDWISE_NORMALIZERS for step in normalizers):
+        return None
+    for token in definition["added_tokens"]:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        if looks_around or " " in token["content"] or token["content"][0].isalpha():
+            return None
+
+    lead, lowers = "" if splits else " ".translate(_BYTE_SPELLING), {"type": "Lowercase"} in normalizers
+
+    def spell(letters: str) -> str:
+        letters = letters.lower() if lowers else letters
+        if letters.isascii():
+            return lead + letters
+        return lead + letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
 
-    splits_words = any(
-        step == _WORDWISE_SPLIT or (step["type"] == "ByteLevel" and step.get("use_regex", True))
-        for step in steps("pre_tokenizer")[:1]
-    )
-    spans_spaces = any(
-        token["lstrip"] or token["rstrip"] or " " in token["content"]
-        for token in definition["added_tokens"]
-    )
-    plain = all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer"))
-    return splits_words and plain and not spans_spaces and not definition["model"].get("dropout")
+    return spell
 
 
-class _WordMemory(dict):
-    """The ids of words that follow a space, each encoded when it is first asked for."""
+class _Memory(dict):
+    """The ids of short strings, each encoded when it is first asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], capacity: int):
         super().__init__()
-        self._encode = encode
+        self._encode, self._capacity = encode, capacity
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(f" {word}")
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+        ids = self._encode(word)
+        if len(self) >= self._capacity:
+            # Frequent words turn up early, so the newest are the ones to forget.
+            for _ in range(self._capacity // 4):
+                self.popitem()
         if len(word) <= LONGEST_REMEMBERED:
             self[word] = ids
         return ids
@@ -95,7 +121,8 @@ class Vocabulary:
         """A function from a whole text to its ids and the end id, in the form :data:`ID_TYPE`.
 
         Where the definition shows that it gives the same ids, each distinct word is encoded only
-        once. That is several times faster than encoding running text.
+        once, and its plain letters go straight to the tokenizer's model. That is several times
+        faster than encoding running text.
         """
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = self.special_tokens_as_text
@@ -103,18 +130,39 @@ class Vocabulary:
         tokenizer.no_padding()
         # Spark has given the other cores to other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        end = struct.pack("<I", self.end_id)
+        end, tokenize = _packed([self.end_id]), tokenizer.model.tokenize
 
         def encode(text: str) -> bytes:
-            ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            return struct.pack(f"<{len(ids)}I", *ids)
+            return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
-        if not _is_wordwise(json.loads(self.definition)):
+        if (spell := _word_speller(json.loads(self.definition))) is None:
             return lambda text: encode(text.decode(errors="replace")) + end
-        recall = _WordMemory(encode).__getitem__
+        unspaced = _Memory(encode, REMEMBERED_WORDS // 10)
+
+        def encode_after_space(word: str) -> bytes:
+            if not (plain := _PLAIN_WORD.fullmatch(word)):
+                return encode(f" {word}")
+            letters, rest = plain.groups()
+            ids = _packed([token.id for token in tokenize(spell(letters))])
+            return ids + unspaced[rest] if rest else ids
+
+        recall = _Memory(encode_after_space, REMEMBERED_WORDS).__getitem__
 
         def encode_by_word(text: bytes) -> bytes:
             first, *others = _SPACE_AFTER_WORD.split(text.decode(errors="replace"))
-            return b"".join([encode(first), *map(recall, others), end])
+            return b"".join([unspaced[first], *map(recall, others), end])
 
         return encode_by_word
+
+
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
+    """:meth:`Vocabulary.encoder` for use in tasks. Those that share a worker share its memory."""
+    # A worker keeps its copy of a broadcast value for as long as its tasks refer to it.
+    kept = spark.sparkContext.broadcast([])
+
+    def encode(text: bytes) -> bytes:
+        if not (encoders := kept.value):
+            encoders.append(vocabulary.encoder())
+        return encoders[0](text)
+
+    return encode
