@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from tablecast import jobs
 from tablecast.session import build_session
+from tablecast.sources.inputs import CsvFolder
 from tablecast.sources.workspace import Workspace
 
 
@@ -29,6 +30,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--output", metavar="DIR", help="keeps the job's outputs, and its result as JOB_result"
     )
+    parser.add_argument("--separator", default=",", metavar="CHAR", help="of CSV inputs")
+    parser.add_argument(
+        "--multi-line", action="store_true", help="quoted fields of CSV inputs may span lines"
+    )
     parser.add_argument(
         "--set",
         action="append",
@@ -74,7 +79,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"--set: {problem}")
 
     spark = SparkSession.getActiveSession() or build_session(f"tablecast {request.job}")
-    result = job(spark, request.input, **arguments)
+    folder = CsvFolder(request.input, request.separator, request.multi_line)
+    result = job(spark, folder, **arguments)
     if request.output:
         result = Workspace(spark, request.output).write(f"{request.job}_result", result)
     result.show(truncate=40)

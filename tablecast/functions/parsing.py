@@ -20,9 +20,11 @@ SPELLINGS = {
 }
 
 # Possessive repeats never backtrack, so long fields cost linear time and no stack.
-_QUOTED, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
+_QUOTED = r'(?:[^"]++|"")*+'
+# A field that does not start with a quote may hold pairs of them as ordinary text.
+_BARE = r'(?:[^",]++(?:"[^",]*+"[^",]*+)*+)?+'
 _CSV_LINE = rf'\A(?:(?:"{_QUOTED}"|{_BARE}),)++\z'
-_CSV_FIELD = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?,'
+_CSV_FIELD = rf'\G(?:"(?=[^"]*+",))?+((?<=")[^"]*+|"{_QUOTED}|{_BARE})"?,'
 
 
 def is_spelled_as(text: Column, type_name: str) -> Column:
@@ -38,7 +40,10 @@ def parse_as(text: Column, type_name: str) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The comma-separated fields of a line, less enclosing quotes; null if quoting is broken."""
+    """The comma-separated fields of a line, less enclosing quotes; null if quoting is broken.
+
+    A field with doubled quotes inside keeps its opening one, as a sign for :func:`csv_value`.
+    """
     terminated = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         terminated.rlike(_CSV_LINE), F.regexp_extract_all(terminated, F.lit(_CSV_FIELD), 1)
@@ -47,4 +52,5 @@ def csv_fields(line: Column) -> Column:
 
 def csv_value(field: Column) -> Column:
     """The text that one of :func:`csv_fields` stands for: quotes undoubled, and null if empty."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    undoubled = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), undoubled).when(field != "", field)

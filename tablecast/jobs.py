@@ -10,11 +10,13 @@ from tablecast.plans.deliveries.merging import reservation_rollup_merge, visit_h
 from tablecast.plans.forecast.boosted import (
     boosted_forecast_backtest,
     boosted_trees_fit,
+    boosting_custom_search,
     boosting_grid_search,
     boosting_random_search,
     boosting_rounds_cv,
     boosting_split_importance,
 )
+from tablecast.plans.forecast.choice import chosen_regressor_submission
 from tablecast.plans.forecast.export import forecast_csv_export
 from tablecast.plans.forecast.features import (
     forecast_backtest_features,
@@ -22,6 +24,7 @@ from tablecast.plans.forecast.features import (
     forecast_history_features,
     forecast_request_features,
 )
+from tablecast.plans.forecast.refresh import forecast_refresh
 from tablecast.plans.forecast.regressors import (
     network_loss_history,
     regressor_comparison,
@@ -33,6 +36,7 @@ from tablecast.plans.forecast.requests import request_id_parse
 from tablecast.plans.forecast.scaling import forecast_feature_scaler, request_features_standardized
 from tablecast.plans.forecast.stores import store_category_codes, store_weekday_profile
 from tablecast.plans.forecast.submission import (
+    holiday_forecast_submission,
     saved_forecaster_scoring,
     tuned_forecast_submission,
     visitor_forecast_submission,
@@ -113,11 +117,13 @@ __all__ = [
     "booking_weekday_profile",
     "boosted_forecast_backtest",
     "boosted_trees_fit",
+    "boosting_custom_search",
     "boosting_grid_search",
     "boosting_random_search",
     "boosting_rounds_cv",
     "boosting_split_importance",
     "category_codes_extend",
+    "chosen_regressor_submission",
     "classifier_comparison",
     "crosswalk_coverage",
     "csv_landing_stream",
@@ -134,11 +140,13 @@ __all__ = [
     "forecast_history_features",
     "forecast_input_validation",
     "forecast_inputs_profile",
+    "forecast_refresh",
     "forecast_request_features",
     "forest_feature_sweep",
     "forest_impurity_importance",
     "forest_oob_predictions",
     "forest_test_curves",
+    "holiday_forecast_submission",
     "measured_vs_predicted",
     "network_loss_history",
     "new_passenger_features",

@@ -1,126 +1,281 @@
 """Gradient-boosted regression trees under squared loss, with cross-validated early stopping.
 
-The trees are Spark's. Spark starts from one unshrunken tree rather than from a constant, so the
-learning rate applies from the second tree on and far fewer trees are needed.
+A model starts from the label's mean. Each round fits one of Spark's regression trees to the
+residuals and adds the learning rate's share of it. Spark's own boosting is not used, because it
+gives the first tree full weight and cannot add trees to a fitted model.
 """
 
 from __future__ import annotations
 
-import math
-import re
+import random
 import statistics
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecast.models.shards import MAX_ROWS_PER_TREE_SHARD, shard_count, spread_rows
-from tablecast.preprocessing.assembly import FeatureAssembler
+from tablecast.models import trees
+from tablecast.models.settings import require_between, require_positive, require_whole
+from tablecast.models.shards import predict_several, predict_with, shard_count, spread_rows
+from tablecast.models.trees import Tree, summed
+from tablecast.operators.columns import require_columns
+from tablecast.preprocessing.assembly import feature_values
+from tablecast.preprocessing.stage import Stage
 from tablecast.session import map_concurrently
 from tablecast.sources.schemas import InputError
 from tablecast.sources.scratch import checkpoint, materialize
+from tablecast.sources.workspace import Workspace
 
+MAX_ROUNDS = 500
 PATIENCE = 10
+ROUNDS_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. ``min_child_weight`` is the fewest rows that a leaf may hold."""
+    """How trees are grown, and how many of them cross-validation may try.
 
-    rounds: int = 500
+    ``min_child_weight`` is the fewest rows in a leaf, and ``min_split_gain`` the least by which a
+    split must lower the summed squared residuals. Each tree draws ``row_share`` of the rows, those
+    with equal features together, and ``feature_share`` of the features. ``rows_per_shard`` distinct
+    rows go to one task; raise it into the millions for very large tables.
+    """
+
+    max_rounds: int = MAX_ROUNDS
     max_depth: int = 8
     learning_rate: float = 0.05
     min_child_weight: int = 1
+    min_split_gain: float = 0.0
+    row_share: float = 1.0
+    feature_share: float = 1.0
     max_bins: int = 64
+    rows_per_shard: int = 50_000
     seed: int = 23
 
+    def __post_init__(self) -> None:
+        require_whole(1, MAX_ROUNDS, max_rounds=self.max_rounds)
+        require_whole(1, 30, max_depth=self.max_depth)
+        require_whole(1, min_child_weight=self.min_child_weight, rows_per_shard=self.rows_per_shard)
+        require_whole(2, max_bins=self.max_bins)
+        require_between(0, min_split_gain=self.min_split_gain)
+        shares = {"row_share": self.row_share, "feature_share": self.feature_share}
+        require_positive(1, learning_rate=self.learning_rate, **shares)
+
+
+@dataclass(eq=False)
+class BoostedTrees(Stage):
+    """Adds ``prediction``: ``start`` plus the trees, whose leaves are already shrunken."""
+
+    features: Sequence[str]
+    start: float
+    trees: list[Tree]
+    settings: dict[str, float]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self.features)
+        fitted = self.trees
+        total = predict_with(lambda rows: summed(fitted, rows[:, 0]), self.features)
+        return dataset.withColumn("prediction", total + self.start)
+
+    def split_counts(self) -> list[tuple[str, int]]:
+        """How many inner nodes test each feature, most used first and then by name."""
+        tested = (number for tree in self.trees for number in trees.split_features(tree))
+        counts = Counter(self.features[number] for number in tested)
+        return sorted(counts.items(), key=lambda item: (-item[1], item[0]))
+
 
-def _fold_total(measure: str, folds: Sequence[int]) -> Column:
-    return F.expr(" + ".join(f"_{measure}_{fold}" for fold in folds))
+def _over(folds: Sequence[int], measure: str) -> str:
+    return "(" + " + ".join(f"_{measure}_{fold}" for fold in folds) + ")"
 
 
 class BoostingData:
-    """Labelled rows, prepared once for any number of fits.
+    """Labelled rows, prepared once for any number of fits; as a context manager, also cached.
 
     Rows with equal features are pooled into one weighted row with their mean label. Under squared
     loss that changes neither the best splits nor the leaves, and it shrinks every pass of every
     tree. With ``folds``, the column ``fold`` assigns rows to them.
     """
 
-    def __init__(self, df: DataFrame, features: Sequence[str], label: str, folds: int = 1):
-        self.spark = df.sparkSession
-        self.folds = folds
-        self._assembler = FeatureAssembler(features)
-
-        sums = []
+    def __init__(
+        self,
+        df: DataFrame,
+        features: Sequence[str],
+        label: str,
+        folds: int = 1,
+        rows_per_shard: int = BoostingSettings.rows_per_shard,
+    ):
+        self.features, self.folds = list(features), folds
+        sums = {}
         for fold in range(folds):
             own = F.when(F.col("fold") == fold, F.col(label)) if folds > 1 else F.col(label)
             own = own.cast("double")
-            sums += [
-                F.count(own).alias(f"_rows_{fold}"),
-                F.zeroifnull(F.sum(own)).alias(f"_sum_{fold}"),
-                F.zeroifnull(F.sum(own * own)).alias(f"_squares_{fold}"),
-            ]
-        pooled = materialize(df.where(F.isnotnull(label)).groupBy(*features).agg(*sums))
-        pooled_count, *fold_sizes = pooled.agg(
-            F.count("*"), *[F.sum(f"_rows_{fold}") for fold in range(folds)]
-        ).first()
-        if not all(fold_sizes):
+            sums[f"_rows_{fold}"] = F.count(own)
+            sums[f"_sum_{fold}"] = F.zeroifnull(F.sum(own))
+            sums[f"_squares_{fold}"] = F.zeroifnull(F.sum(own * own))
+        alike = df.where(F.isnotnull(label)).groupBy(*feature_values(features))
+        pooled = materialize(alike.agg(*[total.alias(name) for name, total in sums.items()]))
+        self._totals = pooled.agg(F.count("*"), *[F.sum(name).alias(name) for name in sums]).first()
+        if not all(self._totals[f"_rows_{fold}"] for fold in range(folds)):
             raise InputError(f"Too few labelled rows to fill {folds} fold(s)")
-        self.row_count = sum(fold_sizes)
-        shards = shard_count(self.spark, pooled_count, MAX_ROWS_PER_TREE_SHARD, folds)
-        spread = spread_rows(pooled, shards, features)
-        self._pooled = checkpoint(self._assembler.transform(spread).drop(*features))
-
-    def other_folds(self, held_out: int | None) -> list[int]:
-        """All folds but ``held_out``."""
-        return [fold for fold in range(self.folds) if fold != held_out]
-
-    def _rows_of(self, folds: Sequence[int]) -> DataFrame:
-        weight, total = _fold_total("rows", folds), _fold_total("sum", folds)
-        return self._pooled.where(weight > 0).select(
-            "features",
-            weight.alias("weight"),
-            (total / weight).alias("label"),
-            (_fold_total("squares", folds) - total * total / weight).alias("scatter"),
+        needed = pooled.drop(*[name for name in sums if name.startswith("_squares")])
+        shards = shard_count(self._totals[0], rows_per_shard)
+        self.pools = checkpoint(spread_rows(needed, shards, features))
+
+    def __enter__(self) -> BoostingData:
+        self.pools.persist()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.pools.unpersist()
+
+    def total(self, folds: Sequence[int], measure: str) -> float:
+        """The labels' number ("rows"), "sum" or sum of "squares" in some folds."""
+        return sum(self._totals[f"_{measure}_{fold}"] for fold in folds)
+
+    def without_each_fold(self) -> list[list[int]]:
+        """The training folds of every model of a cross-validation."""
+        return [[fold for fold in range(self.folds) if fold != out] for out in range(self.folds)]
+
+    def fit(
+        self, settings: BoostingSettings, rounds: int, workspace: Workspace | None = None
+    ) -> BoostedTrees:
+        """Boost on all rows. With a ``workspace``, a stopped fit resumes after its last tree."""
+        require_whole(1, MAX_ROUNDS, rounds=rounds)
+        with Boosters(self, settings, [range(self.folds)], workspace, "final_trees") as boosters:
+            for _ in range(rounds):
+                boosters.advance()
+        return BoostedTrees(self.features, boosters.starts[0], boosters.trees[0], asdict(settings))
+
+    def fold_results(self, settings: BoostingSettings, rounds: int) -> list[tuple[float, int]]:
+        """For each fold, the held-out MSE and the leaves of a model fitted on the others."""
+        with Boosters(self, settings, self.without_each_fold()) as boosters:
+            for _ in range(rounds):
+                boosters.advance()
+            _, held_out = zip(*boosters.errors())
+        return list(zip(held_out, map(trees.leaf_count, boosters.trees)))
+
+
+class Boosters:
+    """One model for each list of training folds, all growing in step; a context manager.
+
+    The pools are cached with each model's current prediction. Every few rounds these are
+    checkpointed, so a lost executor costs no more than applying the trees since then.
+    """
+
+    def __init__(
+        self,
+        data: BoostingData,
+        settings: BoostingSettings,
+        training_folds: Sequence[Sequence[int]],
+        workspace: Workspace | None = None,
+        record: str = "fold_trees",
+    ):
+        self._data, self._settings, self._folds = data, settings, training_folds
+        self._workspace, self._record = workspace, record
+        self.starts = [data.total(own, "sum") / data.total(own, "rows") for own in training_folds]
+        self.trees: list[list[Tree]] = [[] for _ in training_folds]
+        starts = {f"_fit_{model}": F.lit(start) for model, start in enumerate(self.starts)}
+        self._saved = self._cached = data.pools.withColumns(starts)
+        self._features = F.struct(*data.features)
+        self._rounds = self._saved_rounds = self._cached_rounds = 0
+
+    def __enter__(self) -> Boosters:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._cached.unpersist()
+        self._saved.unpersist()
+
+    def _current(self) -> DataFrame:
+        if self._cached_rounds == self._rounds:
+            return self._cached
+        if self._cached_rounds - self._saved_rounds >= ROUNDS_PER_CHECKPOINT:
+            outdated, self._saved = self._saved, checkpoint(self._cached).persist()
+            self._saved_rounds = self._cached_rounds
+            outdated.unpersist()
+        self._cached.unpersist()
+
+        unsaved = [own[self._saved_rounds :] for own in self.trees]
+        gains = predict_several(
+            lambda rows: np.column_stack([summed(own, rows) for own in unsaved]), self._features
+        )
+        fits = {f"_fit_{m}": F.expr(f"_fit_{m} + _gains[{m}]") for m in range(len(unsaved))}
+        self._cached = self._saved.withColumn("_gains", gains).withColumns(fits).drop("_gains")
+        self._cached.persist()
+        self._cached_rounds = self._rounds
+        return self._cached
+
+    def grow_tree(self, pools: DataFrame, model: int) -> Tree:
+        """The next tree of one model, already scaled by the learning rate."""
+        settings, folds, features = self._settings, self._folds[model], self._data.features
+        draws = random.Random(f"{settings.seed}/{self._rounds}")
+        count = max(round(settings.feature_share * len(features)), 1)
+        chosen = sorted(draws.sample(range(len(features)), count))
+        names = ", ".join(f"`{features[number]}`" for number in chosen)
+
+        weight, row_count = _over(folds, "rows"), self._data.total(folds, "rows")
+        pools = pools.where(f"{weight} > 0")
+        if settings.row_share < 1:
+            draw = F.xxhash64(F.lit(draws.getrandbits(31)), *features) / 2.0**64 + 0.5
+            pools = pools.where(draw < settings.row_share)
+            if not (row_count := pools.selectExpr(f"sum{weight}").first()[0]):
+                return 0.0
+        rows = pools.select(
+            array_to_vector(F.expr(f"array({names})")).alias("features"),
+            F.expr(f"{weight} AS weight"),
+            F.expr(f"{_over(folds, 'sum')} / {weight} - _fit_{model} AS label"),
         )
 
-    def fit(self, settings: BoostingSettings, held_out: int | None = None) -> PipelineModel:
-        """Boost on all rows outside the fold ``held_out``. The model adds ``prediction``."""
-        rows = self._rows_of(self.other_folds(held_out))
-        smallest_leaf_share = 0.0
-        if settings.min_child_weight > 1:
-            weight = rows.agg(F.sum("weight")).first()[0]
-            smallest_leaf_share = (settings.min_child_weight - 0.5) / weight
+        smallest_leaf_share = (settings.min_child_weight - 0.5) / row_count
         can_split = smallest_leaf_share < 0.5
-        booster = GBTRegressor(
-            lossType="squared",
+        fitted = DecisionTreeRegressor(
             weightCol="weight",
-            maxIter=settings.rounds,
             maxDepth=settings.max_depth if can_split else 0,
-            # Spark fits each tree to twice the residual.
-            stepSize=settings.learning_rate / 2,
             minWeightFractionPerNode=smallest_leaf_share if can_split else 0.0,
             maxBins=settings.max_bins,
-            seed=settings.seed,
-        )
-        return PipelineModel([self._assembler, booster.fit(rows)])
-
-    def mse_by_round(self, model: PipelineModel, folds: Sequence[int]) -> list[float]:
-        """The mean squared error over the original rows of ``folds``, after each tree."""
-        rows = self._rows_of(folds)
-        within_pools = max(rows.agg(F.sum("scatter") / F.sum("weight")).first()[0], 0.0)
-        between_pools = _trees(model).evaluateEachIteration(rows, "squared")
-        return [within_pools + error for error in between_pools]
-
-
-def _trees(model: PipelineModel) -> GBTRegressionModel:
-    return model.stages[-1]
+            seed=draws.getrandbits(31),
+        ).fit(rows)
+        tree = trees.from_spark(fitted, chosen, settings.learning_rate)
+        if not settings.min_split_gain:
+            return tree
+        # Spark's own threshold is a gain per row, so it cannot stand for a summed one.
+        leaves = fitted.setLeafCol("leaf").transform(rows).groupBy("leaf").sum("weight").collect()
+        leaf_rows = [count for _, count in sorted(leaves)]
+        return trees.pruned(tree, leaf_rows, settings.min_split_gain * settings.learning_rate**2)
+
+    def advance(self) -> None:
+        """Add one tree to every model: the recorded one, if an earlier run got this far."""
+
+        def grow() -> list[Tree]:
+            pools, models = self._current(), range(len(self.trees))
+            return map_concurrently(pools.sparkSession, lambda m: self.grow_tree(pools, m), models)
+
+        record = f"{self._record}/{self._rounds + 1}"
+        grown = self._workspace.compute_once(record, grow) if self._workspace else grow()
+        for own, tree in zip(self.trees, grown, strict=True):
+            own.append(tree)
+        self._rounds += 1
+
+    def errors(self) -> list[tuple[float, float]]:
+        """Each model's mean squared error over the original rows: of its folds, and of the rest."""
+        data, sides = self._data, []
+        for model, own in enumerate(self._folds):
+            sides += [(model, own), (model, [fold for fold in range(data.folds) if fold not in own])]
+        terms = [
+            f"sum(_fit_{model} * (_fit_{model} * {_over(folds, 'rows')} - 2 * {_over(folds, 'sum')}))"
+            for model, folds in sides
+        ]
+        errors = [
+            max(data.total(folds, "squares") + term, 0.0) / data.total(folds, "rows")
+            for (_, folds), term in zip(sides, self._current().selectExpr(*terms).first())
+        ]
+        return list(zip(errors[::2], errors[1::2]))
 
 
 class RoundErrors(NamedTuple):
@@ -137,61 +292,25 @@ def best_round(curve: Sequence[RoundErrors]) -> int:
     return min(curve, key=lambda point: point.test_rmse).round_no
 
 
-def stopping_round(curve: Sequence[RoundErrors], patience: int) -> int | None:
-    """The first point that lies ``patience`` after the best one so far, if there is any."""
-    for point in curve:
-        if point.round_no - best_round(curve[: point.round_no]) >= patience:
-            return point.round_no
-    return None
-
-
-def _error_curve(data: BoostingData, settings: BoostingSettings) -> list[RoundErrors]:
-    def fold_errors(fold: int) -> list[tuple[float, float]]:
-        model = data.fit(settings, held_out=fold)
-        train = data.mse_by_round(model, data.other_folds(fold))
-        test = data.mse_by_round(model, [fold])
-        return list(zip(map(math.sqrt, train), map(math.sqrt, test)))
-
-    curve = []
-    for folds in zip(*map_concurrently(data.spark, fold_errors, range(data.folds))):
-        train, test = zip(*folds)
-        means = statistics.fmean(train), statistics.fmean(test)
-        curve.append(RoundErrors(len(curve) + 1, *means, statistics.pstdev(test)))
-    return curve
+def is_exhausted(curve: Sequence[RoundErrors], patience: int) -> bool:
+    """Whether the curve's last point lies ``patience`` after its best one."""
+    return bool(curve) and len(curve) - best_round(curve) >= patience
 
 
 def cross_validate_rounds(
-    data: BoostingData, settings: BoostingSettings, patience: int = PATIENCE
+    data: BoostingData, settings: BoostingSettings, workspace: Workspace, patience: int = PATIENCE
 ) -> list[RoundErrors]:
-    """The error curve, until it has not improved for ``patience`` trees or ``settings.rounds``.
+    """The error curve, until it has not improved for ``patience`` trees or reaches the limit.
 
-    Spark cannot add trees to a fitted model. So all folds are fitted to a budget, which doubles
-    while the curve is still improving. The first guess grows with the data, as the best count
-    does; it affects only the running time.
+    No fold grows a tree beyond that point. Trees and errors are recorded in the workspace as they
+    come, so a stopped run resumes in the middle of the curve.
     """
-    budget = 3 * patience + data.row_count // 4000
-    while True:
-        budget = min(budget, settings.rounds)
-        curve = _error_curve(data, replace(settings, rounds=budget))
-        end = stopping_round(curve, patience)
-        if end or budget == settings.rounds:
-            return curve[:end]
-        budget *= 2
-
-
-def split_counts(model: PipelineModel) -> list[tuple[str, int]]:
-    """How many inner nodes test each feature, most used first and then by name."""
-    features = model.stages[0].columns
-    tested = re.findall(r"If \(feature (\d+) ", _trees(model).toDebugString)
-    counts = Counter(features[int(index)] for index in tested)
-    return sorted(counts.items(), key=lambda item: (-item[1], item[0]))
-
-
-def tree_count(model: PipelineModel) -> int:
-    """The number of boosted trees."""
-    return _trees(model).getNumTrees
-
-
-def leaf_count(model: PipelineModel) -> int:
-    """The leaves of all trees. A binary tree has one more leaf than inner nodes."""
-    return (_trees(model).totalNumNodes + tree_count(model)) // 2
+    curve = []
+    with Boosters(data, settings, data.without_each_fold(), workspace) as boosters:
+        while len(curve) < settings.max_rounds and not is_exhausted(curve, patience):
+            boosters.advance()
+            errors = workspace.compute_once(f"fold_errors/{len(curve) + 1}", boosters.errors)
+            train, test = np.sqrt(errors).T.tolist()
+            means = statistics.fmean(train), statistics.fmean(test)
+            curve.append(RoundErrors(len(curve) + 1, *means, statistics.pstdev(test)))
+    return curve

@@ -14,6 +14,8 @@ from tablecast.sources.workspace import Workspace
 
 Candidate = dict[str, Any]
 
+CONCURRENT_CANDIDATES = 3
+
 # Tasks finish in any order, which moves the last digits of a sum. They must not break a tie.
 _SIGNIFICANT_DIGITS = 12
 
@@ -29,6 +31,8 @@ class Trial(NamedTuple):
 
 def grid(**axes: Sequence) -> list[Candidate]:
     """Every combination of the axes' values, the last axis changing fastest."""
+    if not axes or not all(map(len, axes.values())):
+        raise ValueError("A grid needs at least one axis, and a value on each")
     return [dict(zip(axes, values)) for values in itertools.product(*axes.values())]
 
 
@@ -63,26 +67,19 @@ def winner(trials: Sequence[Trial]) -> Candidate:
     return min(trials, key=lambda trial: trial.rank).candidate
 
 
-def cross_validate(
-    workspace: Workspace,
-    candidates: Sequence[Candidate],
-    folds: int,
-    score: Callable[[Candidate, int], float],
-) -> list[Trial]:
-    """Rank the candidates by ``score(candidate, held_out_fold)``.
+def evaluate_once(
+    workspace: Workspace, candidates: Sequence[Candidate], evaluate: Callable[[Candidate], Any]
+) -> list[Any]:
+    """``evaluate(candidate)``, a small JSON value, for each of the candidates.
 
-    Several fits run at a time, a candidate that occurs twice is fitted once, and every score is
-    recorded in the workspace so that a restarted search repeats no finished fit.
+    A few run at a time, a candidate that occurs twice is fitted once, and every result is recorded
+    in the workspace so that a restarted search repeats no finished candidate.
     """
     names = ["-".join(f"{key}_{value}" for key, value in c.items()) for c in candidates]
     distinct = dict(zip(names, candidates))
-    fits = list(itertools.product(distinct, range(folds)))
 
-    def score_once(fit: tuple[str, int]) -> float:
-        name, fold = fit
-        record = f"trials/{name}-fold_{fold}"
-        return workspace.compute_once(record, lambda: score(distinct[name], fold))
+    def recorded(name: str) -> Any:
+        return workspace.compute_once(f"trials/{name}", lambda: evaluate(distinct[name]))
 
-    scores = dict(zip(fits, map_concurrently(workspace.spark, score_once, fits)))
-    fold_scores = [[scores[name, fold] for fold in range(folds)] for name in names]
-    return rank_trials(candidates, fold_scores)
+    results = map_concurrently(workspace.spark, recorded, distinct, CONCURRENT_CANDIDATES)
+    return [results[list(distinct).index(name)] for name in names]

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.operators.sampling import number_copies
@@ -21,22 +21,17 @@ from tablecast.sources.schemas import InputError
 from tablecast.sources.scratch import checkpoint
 
 MIN_ROWS_PER_SHARD = 8_192
-# NumPy holds a whole shard in memory, whereas Spark's tree learners stream through theirs.
+# NumPy holds a whole shard in memory.
 MAX_ROWS_PER_SHARD = 500_000
-MAX_ROWS_PER_TREE_SHARD = 10_000_000
 # The most partial sums that any one process adds up.
 FAN_IN = 64
 
 
-def shard_count(
-    spark: SparkSession, row_count: int, max_rows: int, concurrent_fits: int = 1
-) -> int:
-    """Enough tasks to use the cluster and to bound their memory, but none too small to pay off."""
+def shard_count(row_count: int, rows_per_shard: int) -> int:
+    """The tasks of a fit. They follow from the rows alone, so every cluster gets the same model."""
     if row_count == 0:
         raise InputError("There are no rows to train on")
-    needed = math.ceil(row_count / max_rows)
-    worthwhile = min(row_count / MIN_ROWS_PER_SHARD, spark.sparkContext.defaultParallelism)
-    return max(needed, math.ceil(worthwhile / concurrent_fits))
+    return math.ceil(row_count / rows_per_shard)
 
 
 def spread_rows(df: DataFrame, shards: int, key: Sequence[str] | None = None) -> DataFrame:
@@ -74,12 +69,19 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shards:
-    """The numeric ``columns`` of a table as cached matrices, one per task; a context manager."""
+    """The numeric ``columns`` of a table as cached matrices, one per task; a context manager.
 
-    def __init__(self, df: DataFrame, columns: Sequence[str]):
+    A fit whose result depends on how the rows are grouped must state ``rows_per_shard``. For a
+    plain sum over rows it may be left to follow the size of the cluster.
+    """
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], rows_per_shard: int | None = None):
         self.row_count = df.count()
         self._width = len(columns)
-        self._count = shard_count(df.sparkSession, self.row_count, MAX_ROWS_PER_SHARD)
+        if rows_per_shard is None:
+            per_core = math.ceil(self.row_count / df.sparkSession.sparkContext.defaultParallelism)
+            rows_per_shard = min(max(per_core, MIN_ROWS_PER_SHARD), MAX_ROWS_PER_SHARD)
+        self._count = shard_count(self.row_count, rows_per_shard)
         rows = spread_rows(df.select(*feature_values(columns)), self._count)
         self._blocks = checkpoint(rows.mapInArrow(_pack, "numbers binary"))
 
@@ -118,3 +120,14 @@ def predict_with(predict: Callable[[np.ndarray], np.ndarray], features: Sequence
         return pa.array(predict(_as_matrix(batch.flatten())[:, None, :]).ravel())
 
     return F.arrow_udf(on_batch, "double")(F.struct(*feature_values(features)))
+
+
+def predict_several(predict: Callable[[np.ndarray], np.ndarray], features: Column) -> Column:
+    """An array column: ``predict`` maps batches of a struct of doubles, as a matrix, to another."""
+
+    def on_batch(batch: pa.Array) -> pa.Array:
+        values = predict(_as_matrix(batch.flatten()))
+        bounds = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(bounds, values.ravel())
+
+    return F.arrow_udf(on_batch, "array<double>")(features)

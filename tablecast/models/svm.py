@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.functions.numbers import sigmoid
-from tablecast.models.newton import HINGE, Design, minimize
+from tablecast.models.newton import HINGE, MAX_STEPS, Design, minimize
 from tablecast.models.search import Trial, rank_trials, winner
 from tablecast.models.shards import Shards
 from tablecast.operators.columns import require_columns
@@ -47,7 +47,7 @@ class LinearSvmModel(Stage):
 
 
 def _fit_together(
-    shards: Shards, features: Sequence[str], problems: Sequence[tuple[float, int]]
+    shards: Shards, features: Sequence[str], problems: Sequence[tuple[float, int]], max_steps: int
 ) -> list[LinearSvmModel]:
     """One model per (cost, held-out fold), over shards of the features, label and fold."""
     costs, held_out = (np.array(part) for part in zip(*problems))
@@ -56,7 +56,7 @@ def _fit_together(
         return Design(rows[:, :-2], 2 * rows[:, -2] - 1, rows[:, -1] != held_out[:, None])
 
     penalties = np.eye(len(features)) / costs[:, None, None]
-    solutions, objectives = minimize(shards, design, HINGE, penalties)
+    solutions, objectives = minimize(shards, design, HINGE, penalties, max_steps=max_steps)
     fits = zip(solutions.tolist(), costs.tolist(), (costs * objectives).tolist())
     return [
         LinearSvmModel(features, weights, intercept, cost, objective)
@@ -70,11 +70,12 @@ class LinearSvm(Learner):
 
     features: Sequence[str]
     cost: float = 1.0
+    max_steps: int = MAX_STEPS
 
     def _fit(self, dataset: DataFrame) -> LinearSvmModel:
         rows = dataset.withColumn("fold", F.lit(0))
         with Shards(rows, [*self.features, "label", "fold"]) as shards:
-            return _fit_together(shards, self.features, [(self.cost, _NO_FOLD)])[0]
+            return _fit_together(shards, self.features, [(self.cost, _NO_FOLD)], self.max_steps)[0]
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,11 @@ class CostSearch:
 
 
 def search_cost(
-    df: DataFrame, features: Sequence[str], costs: Sequence[float], folds: int
+    df: DataFrame,
+    features: Sequence[str],
+    costs: Sequence[float],
+    folds: int,
+    max_steps: int = MAX_STEPS,
 ) -> CostSearch:
     """Rank ``costs`` by mean held-out accuracy over the column ``fold``; the first wins a tie.
 
@@ -101,7 +106,7 @@ def search_cost(
     """
     problems = [(cost, fold) for cost in costs for fold in (*range(folds), _NO_FOLD)]
     with Shards(df, [*features, "label", "fold"]) as shards:
-        fitted = dict(zip(problems, _fit_together(shards, features, problems)))
+        fitted = dict(zip(problems, _fit_together(shards, features, problems, max_steps)))
         by_cost = {cost: [fitted[cost, fold] for fold in range(folds)] for cost in costs}
         accuracies = _held_out_accuracies(shards, [by_cost[cost] for cost in costs])
     trials = rank_trials([{"cost": cost} for cost in costs], accuracies)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,28 +22,49 @@ _SALT = "_salt"
 _SPREAD = "_spread"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Lookup:
     """A table whose other columns are added to rows that match it on ``keys``.
 
     With ``how="left"`` unmatched rows get nulls, and with ``how="inner"`` they drop out. A null key
     matches nothing. ``suffix`` is appended to the added columns' names, so that several tables with
-    the same columns can be attached.
+    the same columns can be attached. Keep a lookup between batches, and it is measured only once.
     """
 
     table: DataFrame
     keys: Sequence[str]
     how: str = "left"
     suffix: str = ""
+    _is_small: bool | None = field(default=None, repr=False)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table passes :func:`fits_broadcast`."""
+        if self._is_small is None:
+            self._is_small = fits_broadcast(self.table)
+        return self._is_small
+
+    def where(self, condition: Column) -> Lookup:
+        """The lookup of a part of the table, which is taken to be as large as the whole."""
+        return replace(self, table=self.table.where(condition), _is_small=self.is_small)
 
 
 def _threshold(df: DataFrame) -> int:
     return df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _stored_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _is_tiny(df: DataFrame) -> bool:
-    stored_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return stored_bytes * UNPACKING_FACTOR <= _threshold(df)
+    return _stored_bytes(df) * UNPACKING_FACTOR <= _threshold(df)
+
+
+def _is_plainly_large(df: DataFrame) -> bool:
+    """Whether ``df`` is all of some files that are too large even before they are unpacked."""
+    is_whole_files = df._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    return is_whole_files and _stored_bytes(df) > UNPACKING_FACTOR * _threshold(df)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
@@ -70,10 +92,10 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to broadcast, by ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark applies that threshold to file sizes, which ignore compression and filters. Here they are
-    trusted only far below it. Any other table is measured, and its rows may take up to
+    trusted only far from it. Any other table is measured, and its rows may take up to
     :data:`UNPACKING_FACTOR` times the threshold in memory.
     """
-    if _threshold(df) < 0:
+    if _threshold(df) < 0 or _is_plainly_large(df):
         return False
     if _is_tiny(df):
         return True
@@ -86,17 +108,25 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
     A lookup that passes :func:`fits_broadcast` is sent to every task, so ``rows`` is not shuffled.
     A larger one is joined through a shuffle in which frequent keys are spread over many tasks.
-    Consecutive lookups on the same keys share that shuffle.
+    Consecutive lookups on the same keys share that shuffle. If it is the rows that are few, their
+    keys first thin out the lookup, so that the shuffle follows their number and not its size.
     """
+
+    @cache
+    def are_few(*keys: str) -> bool:
+        return fits_broadcast(rows.select(*keys))
+
     joined, names, salting = rows, rows.columns, None
     for lookup in lookups:
         keys = list(lookup.keys)
         added = {name: name + lookup.suffix for name in lookup.table.columns if name not in keys}
         table = lookup.table.withColumnsRenamed(added)
         names = [*names, *added.values()]
-        if fits_broadcast(table):
+        if lookup.is_small:
             joined = joined.join(F.broadcast(table), keys, lookup.how)
             continue
+        if _stored_bytes(rows.select(*keys)) < _stored_bytes(table) and are_few(*keys):
+            table = table.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
         if salting is None or salting.keys != keys:
             salting = _Salting(rows, keys)
             joined = salting.with_one_salt(joined)

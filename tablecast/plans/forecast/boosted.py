@@ -1,25 +1,27 @@
 """Fitting and tuning the boosted forecaster, which learns the log of the visitor count.
 
-Jobs with a ``rounds`` parameter default to a short trial run. Pass the count that
-:func:`boosting_rounds_cv` found, or None to have them cross-validate it first.
+Every job cross-validates the number of trees first, unless ``rounds`` states it. Jobs that share an
+output folder and their settings reuse each other's work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+import statistics
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecast.functions.numbers import count_from_log
-from tablecast.models import boosting, search
-from tablecast.models.boosting import BoostingData, BoostingSettings, RoundErrors
+from tablecast.models import boosting, search, trees
+from tablecast.models.boosting import BoostedTrees, BoostingData, BoostingSettings, RoundErrors
+from tablecast.models.settings import changed, require_whole
 from tablecast.operators import metrics
 from tablecast.operators.sampling import contiguous_folds, shuffled_folds
-from tablecast.plans.forecast.features import FEATURE_INPUTS, FEATURES, FeatureTables
+from tablecast.plans.forecast.features import ExtraFeatures, FeatureTables
 from tablecast.plans.reservations.totals import Reservations
 from tablecast.plans.visits.history import (
     HORIZON_DAYS,
@@ -34,104 +36,130 @@ from tablecast.sources.literals import literal_table
 from tablecast.sources.workspace import Workspace
 
 MODEL = "boosted_model"
-TRIAL_ROUNDS = 10
-SEARCH_GRID = search.grid(max_depth=(3, 5, 7, 9), min_child_weight=(1, 3, 5))
-RANDOM_DEPTHS = range(3, 10)
+SEARCH_GRID = {"max_depth": (3, 5, 7, 9), "min_child_weight": (1, 3, 5)}
+SAMPLING_GRID = {"row_share": (0.7, 1.0), "feature_share": (0.5, 1.0), "min_split_gain": (0.0, 2.5)}
+RANDOM_SPACE = {"max_depth": range(3, 10)}
+# Fewer trees say too little about which features or random draws matter.
+MIN_ROUNDS_TO_COMPARE = 10
 
 
-def predict_visitors(model: PipelineModel, rows: DataFrame, name: str = "visitors") -> DataFrame:
+def predict_visitors(model: Transformer, rows: DataFrame, name: str = "visitors") -> DataFrame:
     """Add the column ``name``: the model's forecast, turned back from the log scale."""
     predicted = model.transform(rows).withColumn(name, count_from_log(F.col("prediction")))
-    return predicted.drop("features", "prediction")
+    return predicted.drop("prediction")
 
 
-def split_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def split_importance(spark: SparkSession, model: BoostedTrees) -> DataFrame:
     """The features that the trees use, ranked by their number of splits."""
-    size = boosting.tree_count(model), boosting.leaf_count(model)
+    size = len(model.trees), trees.leaf_count(model.trees)
     return literal_table(
         spark,
-        [(*used, rank, *size) for rank, used in enumerate(boosting.split_counts(model), start=1)],
+        [(*used, rank, *size) for rank, used in enumerate(model.split_counts(), start=1)],
         "feature string, split_count bigint, importance_rank int, rounds int, leaf_count bigint",
     )
 
 
+@dataclass(frozen=True)
+class BoostingPlan:
+    """What to train. It is checked when it is made, so a wrong setting costs no work.
+
+    Without ``rounds`` the number of trees is cross-validated, and with ``candidates`` the best of
+    those changes to the settings is used.
+    """
+
+    settings: BoostingSettings = BoostingSettings()
+    rounds: int | None = None
+    candidates: Sequence[search.Candidate] = ()
+
+    def __post_init__(self) -> None:
+        if self.rounds is not None:
+            require_whole(1, boosting.MAX_ROUNDS, rounds=self.rounds)
+        for candidate in self.candidates:
+            changed(self.settings, candidate)
+
+
+@dataclass
 class BoostedTraining:
     """The steps that the boosted jobs share.
 
-    Without ``rounds`` the number of trees is cross-validated, and with ``candidates`` the best of
-    those changes to the settings is used. Each step records its result in the workspace, so a job
-    that is started again with the same folders and settings resumes after its last finished step.
+    Each step records its result in the workspace, so a job that is started again with the same
+    folders and settings resumes after its last finished tree or candidate.
     """
 
-    def __init__(
-        self,
+    workspace: Workspace
+    tables: FeatureTables
+    visits: DataFrame
+    plan: BoostingPlan
+
+    @classmethod
+    def from_inputs(
+        cls,
         inputs: Inputs,
         output_dir: str | None,
-        rounds: int | None = None,
-        candidates: Sequence[search.Candidate] = (),
-        settings: BoostingSettings = BoostingSettings(),
-    ):
-        self.inputs = inputs
-        depends_on = (inputs.signature(FEATURE_INPUTS), rounds, candidates, settings)
-        self.workspace = Workspace(inputs.spark, output_dir, depends_on)
-        self.tables = FeatureTables.from_inputs(self.workspace, inputs)
-        self._visits = counted(inputs["air_visit_data"])
-        self._rounds = rounds
-        self._candidates = candidates
-        self._settings = settings
+        plan: BoostingPlan,
+        extras: ExtraFeatures = ExtraFeatures(),
+    ) -> BoostedTraining:
+        """Train on the whole input tables."""
+        depends_on = (inputs.signature(extras.inputs()), plan, extras)
+        workspace = Workspace(inputs.spark, output_dir, depends_on)
+        tables = FeatureTables.from_inputs(workspace, inputs, extras)
+        return cls(workspace, tables, inputs["air_visit_data"], plan)
 
     @cached_property
     def history(self) -> DataFrame:
         """The labelled visit rows with their features."""
-        return self.tables.history(self._visits)
-
-    @cached_property
-    def requests(self) -> DataFrame:
-        """The valid requests with their features."""
-        return self.tables.requests(self.inputs["sample_submission"])
+        return self.tables.history(counted(self.visits))
 
-    def _in_folds(self, visits: DataFrame) -> BoostingData:
-        return BoostingData(self.tables.history(visits), FEATURES, "label", FOLDS)
+    def _data(self, history: DataFrame, folds: int) -> BoostingData:
+        shard_rows = self.plan.settings.rows_per_shard
+        return BoostingData(history, self.tables.features, "label", folds, shard_rows)
 
     @cached_property
     def error_curve(self) -> list[RoundErrors]:
         """Training and held-out error by number of trees, over random folds."""
 
         def cross_validate() -> list[RoundErrors]:
-            data = self._in_folds(shuffled_folds(self._visits, FOLDS, SEED))
-            return boosting.cross_validate_rounds(data, self._settings)
+            dealt = shuffled_folds(counted(self.visits), FOLDS, SEED)
+            with self._data(self.tables.history(dealt), FOLDS) as data:
+                return boosting.cross_validate_rounds(data, self.plan.settings, self.workspace)
 
         recorded = self.workspace.compute_once("error_curve", cross_validate)
         return [RoundErrors(*point) for point in recorded]
 
-    @cached_property
-    def settings(self) -> BoostingSettings:
-        """The settings with the number of trees decided, by cross-validation if none was given."""
-        return replace(self._settings, rounds=self._rounds or boosting.best_round(self.error_curve))
+    @property
+    def rounds(self) -> int:
+        """The number of trees: as given, or else the best under cross-validation."""
+        return self.plan.rounds or boosting.best_round(self.error_curve)
 
     @cached_property
+    def _fold_results(self) -> list[list[tuple[float, int]]]:
+        rounds, settings = self.rounds, self.plan.settings
+        dealt = contiguous_folds(counted(self.visits), FOLDS, chronological())
+        with self._data(self.tables.history(dealt), FOLDS) as data:
+            return search.evaluate_once(
+                self.workspace,
+                self.plan.candidates,
+                lambda candidate: data.fold_results(changed(settings, candidate), rounds),
+            )
+
+    @property
     def trials(self) -> list[search.Trial]:
         """The candidates, ranked by negated MSE over the same consecutive spans of time."""
-        settings = self.settings
-        data = self._in_folds(contiguous_folds(self._visits, FOLDS, chronological()))
+        scores = [[-error for error, _ in folds] for folds in self._fold_results]
+        return search.rank_trials(self.plan.candidates, scores)
 
-        def score(candidate: search.Candidate, fold: int) -> float:
-            model = data.fit(replace(settings, **candidate), held_out=fold)
-            return -data.mse_by_round(model, [fold])[-1]
-
-        return search.cross_validate(self.workspace, self._candidates, FOLDS, score)
-
-    def fit(self) -> PipelineModel:
+    def fit(self) -> BoostedTrees:
         """Fit the chosen settings on all labelled rows and save the model."""
 
         def refit() -> PipelineModel:
-            changes = search.winner(self.trials) if self._candidates else {}
-            settings = replace(self.settings, **changes)
-            return BoostingData(self.history, FEATURES, "label").fit(settings)
+            changes = search.winner(self.trials) if self.plan.candidates else {}
+            settings, rounds = changed(self.plan.settings, changes), self.rounds
+            with self._data(self.history, folds=1) as data:
+                return PipelineModel([data.fit(settings, rounds, self.workspace)])
 
-        return self.workspace.fit_once(MODEL, refit)
+        return self.workspace.fit_once(MODEL, refit).stages[0]
 
-    def report_training_score(self, model: PipelineModel) -> DataFrame:
+    def report_training_score(self, model: BoostedTrees) -> DataFrame:
         """Store and return the model's MSE, RMSE and R-squared on its own training rows."""
         measures = metrics.regression_measures(F.col("label"), F.col("prediction"))
         return self.workspace.write_once(
@@ -139,15 +167,24 @@ class BoostedTraining:
         )
 
     def report_search(self) -> DataFrame:
-        """Store and return every candidate's number, settings, scores and rank."""
-        rows = [
-            (number, *candidate.values(), self.settings.rounds, *scores_and_rank)
-            for number, (candidate, *scores_and_rank) in enumerate(self.trials)
-        ]
-        settings = ", ".join(f"{name} int" for name in self._candidates[0])
-        scores = "rounds int, mean_score double, std_score double, score_rank int"
-        report = literal_table(self.inputs.spark, rows, f"candidate_no int, {settings}, {scores}")
-        return self.workspace.write("search_report", report)
+        """Store and return every candidate's number, settings, leaves per tree, scores and rank."""
+        kinds = {name: type(getattr(BoostingSettings, name)) for name in self.plan.candidates[0]}
+        rows = []
+        for number, (candidate, *scores_and_rank) in enumerate(self.trials):
+            values = [kind(candidate[name]) for name, kind in kinds.items()]
+            leaves = statistics.fmean(count for _, count in self._fold_results[number]) / self.rounds
+            rows.append((number, *values, self.rounds, leaves, *scores_and_rank))
+        axes = [f"{name} {'int' if kind is int else 'double'}" for name, kind in kinds.items()]
+        schema = (
+            f"candidate_no int, {', '.join(axes)}, rounds int, mean_leaves double,"
+            " mean_score double, std_score double, score_rank int"
+        )
+        return self.workspace.write("search_report", literal_table(self.workspace.spark, rows, schema))
+
+
+def _require_enough_to_compare(rounds: int | None) -> None:
+    if rounds is not None:
+        require_whole(MIN_ROUNDS_TO_COMPARE, boosting.MAX_ROUNDS, rounds=rounds)
 
 
 def boosted_trees_fit(
@@ -155,13 +192,15 @@ def boosted_trees_fit(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    rounds: int | None = TRIAL_ROUNDS,
+    settings: BoostingSettings = BoostingSettings(),
+    rounds: int | None = None,
 ) -> DataFrame:
     """Fit boosted trees to the log visitor counts and score the training rows.
 
     ``predicted`` is on the log scale. Saves ``boosted_model`` and the table ``training_score``.
     """
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, rounds)
+    plan = BoostingPlan(settings, rounds)
+    training = BoostedTraining.from_inputs(Inputs(spark, input_dir), output_dir, plan)
     model = training.fit()
     r_squared = training.report_training_score(model).first()["r_squared"]
     return model.transform(training.history).select(
@@ -169,7 +208,7 @@ def boosted_trees_fit(
         "visitors",
         "label",
         F.col("prediction").alias("predicted"),
-        F.lit(training.settings.rounds).alias("rounds"),
+        F.lit(len(model.trees)).alias("rounds"),
         F.lit(r_squared).cast("double").alias("r_squared"),
     )
 
@@ -179,13 +218,16 @@ def boosting_split_importance(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    rounds: int | None = TRIAL_ROUNDS,
+    settings: BoostingSettings = BoostingSettings(),
+    rounds: int | None = None,
 ) -> DataFrame:
     """Rank the features by how often the boosted trees split on them; unused ones are absent.
 
     Given the output folder of :func:`boosted_trees_fit`, it describes that job's saved model.
     """
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, rounds)
+    _require_enough_to_compare(rounds)
+    plan = BoostingPlan(settings, rounds)
+    training = BoostedTraining.from_inputs(Inputs(spark, input_dir), output_dir, plan)
     return split_importance(spark, training.fit())
 
 
@@ -199,13 +241,14 @@ def boosting_rounds_cv(
     """Choose the number of trees by five-fold cross-validation, and return the error curve.
 
     The curve ends ten trees after its lowest held-out error, which ``is_best`` marks, or at
-    ``settings.rounds``. Refits with the best count and saves ``boosted_model``.
+    ``settings.max_rounds``. Refits with the best count and saves ``boosted_model``.
     """
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, settings=settings)
+    plan = BoostingPlan(settings)
+    training = BoostedTraining.from_inputs(Inputs(spark, input_dir), output_dir, plan)
     training.fit()
     return literal_table(
         spark,
-        [(*point, point.round_no == training.settings.rounds) for point in training.error_curve],
+        [(*point, point.round_no == training.rounds) for point in training.error_curve],
         "round_no int, train_rmse double, test_rmse double, test_rmse_std double, is_best boolean",
     )
 
@@ -215,15 +258,39 @@ def boosting_grid_search(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    rounds: int | None = TRIAL_ROUNDS,
+    settings: BoostingSettings = BoostingSettings(),
+    rounds: int | None = None,
+    grid: Mapping[str, Sequence] = SEARCH_GRID,
 ) -> DataFrame:
     """Rank every combination of tree depth and smallest leaf size by cross-validation.
 
     Stores ``search_report``, and the refitted winner as ``boosted_model`` with its
     ``training_score``.
     """
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, rounds, SEARCH_GRID)
+    plan = BoostingPlan(settings, rounds, search.grid(**grid))
+    training = BoostedTraining.from_inputs(Inputs(spark, input_dir), output_dir, plan)
     training.report_training_score(training.fit())
+    return training.report_search().drop("candidate_no", "mean_leaves")
+
+
+def boosting_custom_search(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: BoostingSettings = BoostingSettings(max_depth=6, learning_rate=0.1),
+    rounds: int | None = None,
+    grid: Mapping[str, Sequence] = SAMPLING_GRID,
+) -> DataFrame:
+    """Search any boosting settings, by default row and feature sampling and the least split gain.
+
+    ``mean_leaves`` shows how much a candidate shrinks the trees. Stores ``search_report``, and the
+    refitted winner with its settings as ``boosted_model``.
+    """
+    _require_enough_to_compare(rounds)
+    plan = BoostingPlan(settings, rounds, search.grid(**grid))
+    training = BoostedTraining.from_inputs(Inputs(spark, input_dir), output_dir, plan)
+    training.fit()
     return training.report_search().drop("candidate_no")
 
 
@@ -232,39 +299,42 @@ def boosting_random_search(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    rounds: int | None = TRIAL_ROUNDS,
+    settings: BoostingSettings = BoostingSettings(),
+    rounds: int | None = None,
+    space: Mapping[str, Sequence] = RANDOM_SPACE,
     draws: int = 5,
-    seed: int = 565,
+    draw_seed: int = 565,
 ) -> DataFrame:
     """Rank randomly drawn tree depths by cross-validation; a repeated depth is fitted once.
 
     Stores ``search_report``, and the refitted winner as ``boosted_model``.
     """
-    candidates = search.random_draws(draws, seed, max_depth=RANDOM_DEPTHS)
-    training = BoostedTraining(Inputs(spark, input_dir), output_dir, rounds, candidates)
+    plan = BoostingPlan(settings, rounds, search.random_draws(draws, draw_seed, **space))
+    training = BoostedTraining.from_inputs(Inputs(spark, input_dir), output_dir, plan)
     training.fit()
-    return training.report_search().withColumnRenamed("candidate_no", "draw_no")
+    return training.report_search().withColumnRenamed("candidate_no", "draw_no").drop("mean_leaves")
 
 
 def boosted_forecast_backtest(
     spark: SparkSession,
     input_dir: str,
     *,
-    settings: BoostingSettings = BoostingSettings(TRIAL_ROUNDS),
+    settings: BoostingSettings = BoostingSettings(),
+    rounds: int | None = None,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Remake the boosted forecast as of some days ago, and set it against the counts that followed.
 
-    Features and model use only the counts and bookings known by then; the later visit rows play
-    the part of the requests.
+    Features, model and number of trees use only the counts and bookings known by then; the later
+    visit rows play the part of the requests.
     """
-    inputs = Inputs(spark, input_dir)
+    plan, inputs, workspace = BoostingPlan(settings, rounds), Inputs(spark, input_dir), Workspace(spark)
     visits = inputs["air_visit_data"]
     cutoff = backtest_cutoff(visits, horizon_days)
     is_known = F.col("visit_date") <= cutoff
     known, later = visits.where(is_known), visits.where(~is_known)
     booked = Reservations.read(inputs).booked_by(cutoff)
-    tables = FeatureTables.build(Workspace(spark), later, known, inputs["air_store_info"], booked)
-    model = BoostingData(tables.history(known), FEATURES, "label").fit(settings)
+    tables = FeatureTables.build(workspace, later, known, inputs["air_store_info"], booked)
+    model = BoostedTraining(workspace, tables, known, plan).fit()
     forecast = predict_visitors(model, tables.with_features(counted(later)), "predicted")
     return forecast.select(*STORE_DAY, "visitors", "predicted")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecast.functions.dates import calendar_parts
@@ -14,7 +15,12 @@ from tablecast.operators.joins import Lookup, attach
 from tablecast.operators.summaries import exact_summary
 from tablecast.plans.forecast.requests import QUARANTINE, malformed_requests, valid_requests
 from tablecast.plans.forecast.stores import PROFILE, PROFILE_FEATURES, profile_stores
-from tablecast.plans.reservations.totals import Reservations, lead_powers, system_lookups
+from tablecast.plans.reservations.totals import (
+    Reservations,
+    lead_and_guests,
+    lead_powers,
+    system_lookups,
+)
 from tablecast.plans.visits.history import (
     HORIZON_DAYS,
     STORE_DAY,
@@ -28,16 +34,15 @@ from tablecast.sources.inputs import Inputs
 from tablecast.sources.scratch import materialize
 from tablecast.sources.workspace import Workspace
 
-FEATURES = [
-    "dow",
-    "year",
-    "month",
-    *PROFILE_FEATURES,
+RESERVATION_FEATURES = [
     "reserve_datetime_diff_x",
     "reserve_visitors_x",
     "reserve_datetime_diff_y",
     "reserve_visitors_y",
 ]
+FEATURES = ["dow", "year", "month", *PROFILE_FEATURES, *RESERVATION_FEATURES]
+CALENDAR_FEATURES = ["holiday_flg", "day_of_week_code"]
+LEAD_POWER_FEATURES = ["lead_power_2_x", "lead_power_3_x", "lead_power_2_y", "lead_power_3_y"]
 FEATURE_INPUTS = (
     "air_visit_data",
     "air_store_info",
@@ -46,15 +51,28 @@ FEATURE_INPUTS = (
     "store_id_relation",
     "sample_submission",
 )
-TOTALS = "reservation_totals"
+TOTALS, CALENDAR = "reservation_totals", "coded_calendar"
+
+
+@dataclass(frozen=True)
+class ExtraFeatures:
+    """Which features a forecast has beyond the sixteen standard ones."""
+
+    calendar: bool = False
+    lead_powers: bool = False
+
+    def inputs(self) -> tuple[str, ...]:
+        """The input tables that the features then come from."""
+        return (*FEATURE_INPUTS, "date_info") if self.calendar else FEATURE_INPUTS
 
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """The two stored tables from which the features of any store and day are looked up."""
+    """The stored tables from which the features of any store and day are looked up."""
 
     profile: DataFrame
     reservation_totals: DataFrame
+    calendar: DataFrame | None = None
 
     @classmethod
     def build(
@@ -64,43 +82,84 @@ class FeatureTables:
         visits: DataFrame,
         store_info: DataFrame,
         reservations: Reservations,
+        with_lead_powers: bool = False,
     ) -> FeatureTables:
         """Compute and store the tables, unless the workspace has them finished."""
 
         def profile() -> DataFrame:
             return profile_stores(requests, visits, store_info).rows
 
+        def totals() -> DataFrame:
+            powers = lead_powers() if with_lead_powers else {}
+            return reservations.daily_totals(lead_and_guests() | powers)
+
         tables = run_concurrently(
             workspace.spark,
             lambda: workspace.write_once(PROFILE, profile),
-            lambda: workspace.write_once(TOTALS, reservations.daily_totals, ["source"]),
+            lambda: workspace.write_once(TOTALS, totals, ["source"]),
         )
         return cls(*tables)
 
     @classmethod
-    def from_inputs(cls, workspace: Workspace, inputs: Inputs) -> FeatureTables:
+    def from_inputs(
+        cls, workspace: Workspace, inputs: Inputs, extras: ExtraFeatures = ExtraFeatures()
+    ) -> FeatureTables:
         """:meth:`build` from the whole input tables."""
-        requests = valid_requests(inputs["sample_submission"])
+        requests, booked = valid_requests(inputs["sample_submission"]), Reservations.read(inputs)
         visits, store_info = inputs["air_visit_data"], inputs["air_store_info"]
-        return cls.build(workspace, requests, visits, store_info, Reservations.read(inputs))
+        tables = cls.build(workspace, requests, visits, store_info, booked, extras.lead_powers)
+        if not extras.calendar:
+            return tables
+        days = workspace.write_once(CALENDAR, lambda: calendar_lookup(inputs["date_info"]).table)
+        return replace(tables, calendar=days)
 
     @classmethod
     def load(cls, workspace: Workspace) -> FeatureTables:
         """The tables that an earlier job stored."""
-        return cls(workspace.read(PROFILE), workspace.read(TOTALS))
+        has_calendar = workspace.has(CALENDAR) and workspace.from_one_run(PROFILE, CALENDAR)
+        calendar = workspace.read(CALENDAR) if has_calendar else None
+        return cls(workspace.read(PROFILE), workspace.read(TOTALS), calendar)
+
+    @property
+    def features(self) -> list[str]:
+        """:data:`FEATURES`, followed by the extra ones that these tables hold."""
+        has_powers = "lead_power_2" in self.reservation_totals.columns
+        calendar = CALENDAR_FEATURES if self.calendar is not None else []
+        return [*FEATURES, *calendar, *(LEAD_POWER_FEATURES if has_powers else [])]
+
+    @cached_property
+    def _lookups(self) -> list[Lookup]:
+        # Kept, so that each table is measured only once however many batches are scored.
+        calendar = [Lookup(self.calendar, ["visit_date"])] if self.calendar is not None else []
+        totals = system_lookups(self.reservation_totals)
+        return [Lookup(self.profile, STORE_WEEKDAY), *totals, *calendar]
+
+    def _looked_up(self, days: DataFrame, lookups: list[Lookup]) -> DataFrame:
+        found, names = attach(days.withColumns(calendar_parts("visit_date")), *lookups), self.features
+        return to_single_precision(found.fillna(MISSING, names), names).select(*days.columns, *names)
 
     def with_features(self, days: DataFrame) -> DataFrame:
-        """Append :data:`FEATURES` to rows that have a store and a date; unknown ones are -1."""
-        looked_up = attach(
-            days.withColumns(calendar_parts("visit_date")),
-            Lookup(self.profile, STORE_WEEKDAY),
-            *system_lookups(self.reservation_totals),
-        )
-        return to_single_precision(looked_up.fillna(MISSING, FEATURES), FEATURES)
+        """Append the features to rows that have a store and a date; unknown ones are -1.
+
+        Of a table that is too large to broadcast, only the rows' span of dates is read.
+        """
+
+        @cache
+        def in_span() -> Column:
+            first, last = days.agg(F.min("visit_date"), F.max("visit_date")).first()
+            return F.col("visit_date").between(first, last)
+
+        def within_span(lookup: Lookup) -> Lookup:
+            if "visit_date" not in lookup.keys or lookup.is_small:
+                return lookup
+            return lookup.where(in_span())
+
+        return self._looked_up(days, [within_span(lookup) for lookup in self._lookups])
 
     def history(self, visits: DataFrame) -> DataFrame:
         """Visit rows with their ``label``, the log of the count, and their features."""
-        return self.with_features(visits.withColumn("label", log_count(F.col("visitors"))))
+        labelled = visits.withColumn("label", log_count(F.col("visitors")))
+        return self._looked_up(labelled, self._lookups)
 
     def requests(self, requests: DataFrame) -> DataFrame:
         """The valid requests with their store, date and features."""

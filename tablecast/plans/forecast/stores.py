@@ -60,6 +60,13 @@ def profile_stores(requests: DataFrame, visits: DataFrame, store_info: DataFrame
     return StoreProfile(coded, encoder)
 
 
+def with_new_statistics(profile: DataFrame, visits: DataFrame) -> DataFrame:
+    """The same stores, codes and places, with the weekday statistics of ``visits``."""
+    summary = exact_summary(with_weekday(visits), STORE_WEEKDAY, "visitors")
+    renewed = profile.select(*STORE_WEEKDAY, *ATTRIBUTES).join(summary, STORE_WEEKDAY, "left")
+    return renewed.select(*profile.columns)
+
+
 def store_weekday_profile(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -22,7 +22,7 @@ def classifier_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     training = training_rows(rows)
     forest, svm, most_survive = run_concurrently(
         spark,
-        lambda: forest_data(training).fit_classifier(FOREST),
+        lambda: forest_data(training, FOREST).fit_classifier(FOREST),
         lambda: LinearSvm(FEATURES).fit(training),
         lambda: training.agg(F.avg("label") > 0.5).first()[0],
     )

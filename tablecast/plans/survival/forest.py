@@ -34,8 +34,6 @@ from tablecast.sources.workspace import Workspace
 
 MODEL = "forest_model"
 FOREST = ForestSettings()
-# Out-of-bag forests are grown tree by tree, so they are kept smaller.
-OUT_OF_BAG_FOREST = replace(FOREST, trees=10)
 
 
 class SweepPoint(NamedTuple):
@@ -48,9 +46,9 @@ class SweepPoint(NamedTuple):
     oob_error: float | None
 
 
-def forest_data(rows: DataFrame) -> ForestData:
+def forest_data(rows: DataFrame, settings: ForestSettings) -> ForestData:
     """Labelled feature rows, ready for forests."""
-    return ForestData(rows, FEATURES, "label", KEY)
+    return ForestData(rows, FEATURES, "label", KEY, ["survived"], settings.rows_per_shard)
 
 
 def _out_of_bag_errors(scores: DataFrame) -> tuple[int, int, float | None]:
@@ -70,7 +68,8 @@ def _sweep(workspace: Workspace, data: ForestData, settings: ForestSettings) ->
         return SweepPoint(features_per_split, data.row_count, *errors)
 
     # Each attempt grows several trees at a time; a second one fills the gaps that it leaves.
-    return map_concurrently(data.spark, attempt, range(1, len(FEATURES) + 1), at_once=2)
+    with data:
+        return map_concurrently(data.spark, attempt, range(1, len(FEATURES) + 1), at_once=2)
 
 
 def _best_count(sweep: list[SweepPoint]) -> int:
@@ -107,13 +106,14 @@ def survival_forest_classifier(
     output_dir: str | None = None,
     *,
     settings: ForestSettings = FOREST,
-    tuning_trees: int = OUT_OF_BAG_FOREST.trees,
+    tuning_trees: int | None = None,
 ) -> DataFrame:
     """Predict survival from raw passengers with a random forest tuned by out-of-bag error.
 
     Test rows take no part in tuning or fitting. Stores ``forest_model`` with its preprocessing, and
     the tables ``scores``, ``oob_errors``, ``precision_recall``, ``roc``, ``importance`` and
-    ``accuracy``. Started again with the same folders, it repeats no finished fit.
+    ``accuracy``. Started again with the same folders, it repeats no finished fit. The forests that
+    are compared are as large as the final one, unless ``tuning_trees`` says otherwise.
     """
     inputs = Inputs(spark, input_dir)
     depends_on = (inputs.signature(["passengers"]), settings, tuning_trees)
@@ -123,8 +123,8 @@ def survival_forest_classifier(
     rows = workspace.write_once(
         "labelled_features", lambda: labelled_features(preprocessing, with_split(passengers))
     )
-    data = forest_data(training_rows(rows))
-    sweep = _sweep(workspace, data, replace(settings, trees=tuning_trees))
+    data = forest_data(training_rows(rows), settings)
+    sweep = _sweep(workspace, data, replace(settings, trees=tuning_trees or settings.trees))
     tuned = replace(settings, features_per_split=_best_count(sweep))
     model = workspace.fit_once(
         MODEL, lambda: chain(preprocessing, *data.fit_classifier(tuned).stages)
@@ -152,16 +152,17 @@ def survival_forest_classifier(
 
 
 def forest_oob_predictions(
-    spark: SparkSession, input_dir: str, *, settings: ForestSettings = OUT_OF_BAG_FOREST
+    spark: SparkSession, input_dir: str, *, settings: ForestSettings = FOREST
 ) -> DataFrame:
     """Score every passenger with only the trees that did not train on them.
 
     ``oob_error`` then estimates the forest's error without giving up any rows for a hold-out.
     """
     _, rows = prepare(Inputs(spark, input_dir)["passengers"])
-    scores = materialize(forest_data(rows).out_of_bag_scores(settings))
+    with forest_data(rows, settings) as data:
+        scores = materialize(data.out_of_bag_scores(settings))
     *_, error = _out_of_bag_errors(scores)
-    return scores.join(rows.select(*KEY, "survived"), KEY).select(
+    return scores.select(
         *KEY,
         "survived",
         F.lit(settings.trees).alias("tree_count"),
@@ -177,13 +178,14 @@ def forest_feature_sweep(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    settings: ForestSettings = OUT_OF_BAG_FOREST,
+    settings: ForestSettings = FOREST,
 ) -> DataFrame:
     """Find the best number of candidate features per split by out-of-bag error on training rows."""
     inputs = Inputs(spark, input_dir)
     workspace = Workspace(spark, output_dir, (inputs.signature(["passengers"]), settings))
     _, rows = prepare_split(inputs["passengers"])
-    return _sweep_report(spark, _sweep(workspace, forest_data(training_rows(rows)), settings))
+    data = forest_data(training_rows(rows), settings)
+    return _sweep_report(spark, _sweep(workspace, data, settings))
 
 
 def forest_impurity_importance(
@@ -191,7 +193,8 @@ def forest_impurity_importance(
 ) -> DataFrame:
     """Rank the features by their share of the Gini impurity that the survival forest removes."""
     _, rows = prepare_split(Inputs(spark, input_dir)["passengers"])
-    return _importance_report(spark, forest_data(training_rows(rows)).fit_classifier(settings))
+    forest = forest_data(training_rows(rows), settings).fit_classifier(settings)
+    return _importance_report(spark, forest)
 
 
 def forest_test_curves(
@@ -199,7 +202,7 @@ def forest_test_curves(
 ) -> DataFrame:
     """Give the forest's precision, recall and false-positive rate on test rows, per threshold."""
     _, rows = prepare_split(Inputs(spark, input_dir)["passengers"])
-    forest = forest_data(training_rows(rows)).fit_classifier(settings)
+    forest = forest_data(training_rows(rows), settings).fit_classifier(settings)
     return _test_curves(forest.transform(rows)).thresholds().drop("point_no")
 
 
@@ -219,7 +222,7 @@ def new_passenger_scoring(
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
     if not workspace.has(MODEL):
         preprocessing, rows = prepare(inputs["passengers"])
-        forest = forest_data(rows).fit_classifier(settings)
+        forest = forest_data(rows, settings).fit_classifier(settings)
         workspace.save_model(MODEL, chain(preprocessing, *forest.stages))
     scored = workspace.load_model(MODEL).transform(inputs["new_passengers"])
     scores = scored.select(*KEY, "probability_0", "probability_1", "predicted")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.models.newton import MAX_STEPS
 from tablecast.models.search import log_spaced
 from tablecast.models.svm import CostSearch, LinearSvm, SigmoidCalibrator, search_cost
 from tablecast.plans.passengers.features import FEATURES
@@ -38,6 +39,7 @@ def survival_linear_svm(
     output_dir: str | None = None,
     *,
     costs: Sequence[float] = COSTS,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Predict survival from raw passengers with a tuned and calibrated linear classifier.
 
@@ -48,7 +50,7 @@ def survival_linear_svm(
     workspace = Workspace(spark, output_dir)
     preprocessing, rows = prepare_split(Inputs(spark, input_dir)["passengers"])
     folded = with_folds(training_rows(rows))
-    search = search_cost(folded, FEATURES, costs, FOLDS)
+    search = search_cost(folded, FEATURES, costs, FOLDS, max_steps)
     calibration, _ = run_concurrently(
         spark,
         lambda: SigmoidCalibrator().fit(folded.withColumn("margin", search.held_out_margin())),
@@ -66,21 +68,24 @@ def svm_cost_search(
     output_dir: str | None = None,
     *,
     costs: Sequence[float] = COSTS,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Rank the classifier's costs by five-fold accuracy on all passengers.
 
     Saves the winner, fitted on all rows, as ``svm_model``.
     """
     preprocessing, rows = prepare(Inputs(spark, input_dir)["passengers"])
-    search = search_cost(with_folds(rows), FEATURES, costs, FOLDS)
+    search = search_cost(with_folds(rows), FEATURES, costs, FOLDS, max_steps)
     Workspace(spark, output_dir).save_model(MODEL, chain(preprocessing, search.model))
     return _cost_report(spark, search)
 
 
-def svm_linear_weights(spark: SparkSession, input_dir: str, *, cost: float = 1.0) -> DataFrame:
+def svm_linear_weights(
+    spark: SparkSession, input_dir: str, *, cost: float = 1.0, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """Fit the classifier on all passengers and list its weights, with the objective they reach."""
     _, rows = prepare(Inputs(spark, input_dir)["passengers"])
-    model = LinearSvm(FEATURES, cost).fit(rows)
+    model = LinearSvm(FEATURES, cost, max_steps).fit(rows)
     terms = [*zip(FEATURES, model.weights), ("intercept", model.intercept)]
     row_count = rows.count()
     return literal_table(
@@ -91,7 +96,12 @@ def svm_linear_weights(spark: SparkSession, input_dir: str, *, cost: float = 1.0
 
 
 def svm_probability_calibration(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cost: float = 1.0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    cost: float = 1.0,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Turn margins into probabilities with one sigmoid, fitted on cross-validated margins.
 
@@ -100,7 +110,7 @@ def svm_probability_calibration(
     """
     _, rows = prepare(Inputs(spark, input_dir)["passengers"])
     folded = with_folds(rows)
-    search = search_cost(folded, FEATURES, [cost], FOLDS)
+    search = search_cost(folded, FEATURES, [cost], FOLDS, max_steps)
     margins = folded.withColumn("margin", search.held_out_margin())
     calibration = SigmoidCalibrator().fit(margins)
     Workspace(spark, output_dir).save_model("calibration", calibration)

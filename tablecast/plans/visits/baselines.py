@@ -45,9 +45,9 @@ def weekday_means(visits: DataFrame) -> DataFrame:
     return by_weekday.agg(F.avg("visitors").alias("forecast"))
 
 
-def with_forecast(visits: DataFrame, means: DataFrame) -> DataFrame:
+def with_forecast(visits: DataFrame, means: Lookup) -> DataFrame:
     """The counted visit rows with their ``forecast`` from :func:`weekday_means`, or null."""
-    return attach(with_weekday(counted(visits)), Lookup(means, STORE_WEEKDAY))
+    return attach(with_weekday(counted(visits)), means)
 
 
 def forecast_errors() -> list[Column]:
@@ -64,7 +64,7 @@ def forecast_errors() -> list[Column]:
 def baseline_forecast_errors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how well weekday means fit the history, on raw counts and on the log scale."""
     visits = Inputs(spark, input_dir)["air_visit_data"]
-    scored = with_forecast(visits, store_if_large(weekday_means(visits)))
+    scored = with_forecast(visits, Lookup(store_if_large(weekday_means(visits)), STORE_WEEKDAY))
     reports = [
         F.struct(
             F.lit(name).alias("scale_name"),
@@ -86,7 +86,7 @@ def backtest_store_errors(
     visits = Inputs(spark, input_dir)["air_visit_data"]
     is_known = F.col("visit_date") <= backtest_cutoff(visits, horizon_days)
     means = store_if_large(weekday_means(visits.where(is_known)))
-    scored = with_forecast(visits.where(~is_known), means)
+    scored = with_forecast(visits.where(~is_known), Lookup(means, STORE_WEEKDAY))
     errors = scored.groupBy("air_store_id").agg(*forecast_errors())
     worst_first = [F.round("rmsle", _RANK_DECIMALS).desc_nulls_last(), "air_store_id"]
     ranked = with_row_number(errors, worst_first, "error_rank")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +77,13 @@ class CategoryCodes(Stage):
         own = self.codes.where(F.col("column_name") == name)
         return own.select("category", "code").toDF(name, f"{name}_code")
 
+    @cached_property
+    def _lookups(self) -> list[Lookup]:
+        return [Lookup(self.table_for(name), [name]) for name in self.columns]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns)
-        coded = attach(dataset, *[Lookup(self.table_for(name), [name]) for name in self.columns])
+        coded = attach(dataset, *self._lookups)
         replacements = {
             name: F.coalesce(f"{name}_code", F.lit(self.unknown)).alias(f"{name}_code")
             for name in self.columns

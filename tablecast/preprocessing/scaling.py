@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecast.functions.numbers import nan_to_null
 from tablecast.operators.columns import nans_to_null, require_columns
 from tablecast.preprocessing.stage import Learner, Stage
 
@@ -30,16 +31,15 @@ class ColumnStatistics(NamedTuple):
 
 def column_statistics(df: DataFrame, columns: Sequence[str]) -> dict[str, ColumnStatistics]:
     """The statistics of each of ``columns``."""
-    numbers = F.array(*[F.col(name).cast("double") for name in columns])
-    stacked = df.select(F.posexplode(numbers).alias("position", "x")).where(~F.isnan("x"))
-    measures = [measure("x") for measure in (F.count, F.avg, F.stddev_pop, F.min, F.max)]
-    found = stacked.groupBy("position").agg(*measures).collect()
-    statistics = dict.fromkeys(columns, ColumnStatistics(0, None, None, None, None))
-    for position, count, mean, deviation, lowest, highest in found:
+    measures = (F.count, F.avg, F.stddev_pop, F.min, F.max)
+    numbers = df.select(*[nan_to_null(F.col(name).cast("double")).alias(name) for name in columns])
+    found = numbers.agg(*[F.struct(*[measure(name) for measure in measures]) for name in columns])
+    statistics = {}
+    for name, (count, mean, deviation, lowest, highest) in zip(columns, found.first()):
         if count and lowest == highest:
             # Summation leaves rounding noise, which dividing by the deviation would blow up.
             mean, deviation = lowest, 0.0
-        statistics[columns[position]] = ColumnStatistics(count, mean, deviation, lowest, highest)
+        statistics[name] = ColumnStatistics(count, mean, deviation, lowest, highest)
     return statistics
 
 

@@ -49,7 +49,12 @@ def read_csv(
 
 
 def write_csv(
-    df: DataFrame, path: str, *, decimals: int | None = None, single_file: bool = False
+    df: DataFrame,
+    path: str,
+    *,
+    decimals: int | None = None,
+    single_file: bool = False,
+    separator: str = ",",
 ) -> None:
     """Write ``df`` into the new folder ``path``, one file per task.
 
@@ -63,4 +68,5 @@ def write_csv(
         rows = rows.withColumns({c: fixed_decimals(F.col(c), decimals) for c in fractional})
     if single_file:
         rows = rows.repartition(1)
-    rows.write.options(**DIALECT, timestampNTZFormat=_WRITTEN_TIME, emptyValue="").csv(path)
+    writer = rows.write.options(**DIALECT, timestampNTZFormat=_WRITTEN_TIME, emptyValue="")
+    writer.csv(path, sep=separator)

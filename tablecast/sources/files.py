@@ -38,6 +38,10 @@ class Folder:
         entries = self._storage.listStatus(self._locate())
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes of the file ``name``, or of all files under it."""
+        return self._storage.getContentSummary(self._locate(name)).getLength()
+
     def signature(self, name: str) -> str:
         """A digest of the path, length and time of the file ``name``, or of every file under it."""
         listing, files = self._storage.listFiles(self._locate(name), True), []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,18 @@ from tablecast.sources.schemas import SCHEMAS, InputError
 FORMATS = ("parquet", "csv")
 
 
+@dataclass(frozen=True)
+class CsvFolder:
+    """An input folder with its CSV dialect. Every job takes one in place of a plain path.
+
+    ``multi_line`` allows line breaks inside quoted fields; each file is then read by one task.
+    """
+
+    path: str
+    separator: str = ","
+    multi_line: bool = False
+
+
 class Inputs:
     """A folder holding ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files.
 
@@ -20,7 +33,10 @@ class Inputs:
     Spark's CSV reader.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **csv_options: str | bool):
+    def __init__(self, spark: SparkSession, folder: str | CsvFolder, **csv_options: str | bool):
+        if isinstance(folder, CsvFolder):
+            csv_options = {"sep": folder.separator, "multiLine": folder.multi_line, **csv_options}
+            folder = folder.path
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._csv_options = csv_options

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,21 @@ from tablecast.operators.merging import MergeRule
 from tablecast.sources.files import Folder
 
 MAX_UNMERGED_WRITES = 16
+# An older folder is rewritten only together with newer ones of at least this share of its size.
+MIN_SHARE_TO_REWRITE = 0.25
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One complete state of an output. Number 0 is the state before the first write."""
+    """One complete state of an output. Number 0 is the state before the first write.
+
+    Its folders are those of the commit ``follows``, and then ``part``: ``part_count`` in all.
+    """
 
     number: int = 0
-    parts: list[str] = field(default_factory=list)
+    part: str | None = None
+    follows: int = 0
+    part_count: int = 0
     token: str | int | None = None
     content: Any = None
 
@@ -47,6 +54,9 @@ class Output:
     def _record(number: int) -> str:
         return f"{number:010d}.json"
 
+    def _read(self, number: int) -> Commit:
+        return Commit(**json.loads(self._log.read_text(self._record(number))))
+
     def latest(self) -> Commit:
         """The last complete state."""
         # Commits are numbered without gaps, so growing strides find the last without a listing.
@@ -57,48 +67,52 @@ class Output:
             else:
                 stride //= 2
         if number > self._known.number:
-            self._known = Commit(**json.loads(self._log.read_text(self._record(number))))
+            self._known = self._read(number)
         return self._known
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self.latest().number > 0
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current content, oldest first."""
+    def _writes(self, skip: int = 0) -> list[Commit]:
         if not self.exists():
             raise FileNotFoundError(f"Nothing complete has been written to {self.path}")
-        return [f"{self.path}/{part}" for part in self._known.parts]
+        chain = [self._known] if self._known.part_count > skip else []
+        while chain and chain[-1].part_count > skip + 1:
+            chain.append(self._read(chain[-1].follows))
+        return chain[::-1]
+
+    def folders(self, skip: int = 0) -> list[str]:
+        """The folders that hold the current content, oldest first, without the first ``skip``."""
+        return [f"{self.path}/{write.part}" for write in self._writes(skip)]
 
     def superseded(self) -> list[str]:
         """Folders of replaced or abandoned writes, which no new reader will open."""
-        current = self.latest()
+        current = {write.part for write in self._writes()} if self.exists() else set()
         return [
             f"{self.path}/{name}"
             for name in Folder(self.spark, self.path).names()
-            if "v" < name < f"v{current.number + 1:010d}" and name not in current.parts
+            if "v" < name < f"v{self._known.number + 1:010d}" and name not in current
         ]
 
     def commit(
         self,
         write: Callable[[str], Any] | None = None,
         *,
-        extend: bool = False,
+        after: Commit = Commit(),
         token: str | int | None = None,
         content: Any = None,
     ) -> None:
-        """Let ``write`` fill a new folder, then make it replace or ``extend`` the current ones.
+        """Let ``write`` fill a new folder, which replaces all but those of the commit ``after``.
 
         ``content`` is any JSON value to keep with the commit. ``token`` identifies the step that
         made it, so that a restarted job can tell whether that step is done.
         """
-        previous = self.latest()
-        number = previous.number + 1
-        parts = list(previous.parts) if extend else []
+        number, part = self.latest().number + 1, None
         if write is not None:
-            parts.append(f"v{number:010d}-{uuid.uuid4().hex[:8]}")
-            write(f"{self.path}/{parts[-1]}")
-        commit = Commit(number, parts, token, content)
+            part = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
+            write(f"{self.path}/{part}")
+        commit = Commit(number, part, after.number, after.part_count + bool(part), token, content)
         self._log.create_text(self._record(number), json.dumps(vars(commit)))
         self._known = commit
 
@@ -107,8 +121,8 @@ class Table(Output):
     """A Parquet table that can be replaced, appended to and, given a ``merge`` rule, upserted.
 
     An upsert is an append of one row per changed key, so it costs as much as the changes and not as
-    much as the table. Readers apply the rule, and now and then a write folds all earlier ones
-    together to keep reading cheap.
+    much as the table. Readers apply the rule, and now and then a write folds the recent ones
+    together to keep reading cheap. The base joins in only once the changes are a real share of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: MergeRule | None = None):
@@ -144,10 +158,19 @@ class Table(Output):
         current = self.latest()
         if token is not None and token == current.token:
             return
-        if self._merge and len(current.parts) >= MAX_UNMERGED_WRITES:
-            self.replace(self._merge.reduce(df.unionByName(self.read_writes())), token=token)
-        else:
-            self.commit(df.write.parquet, extend=True, token=token, content=df.schema.jsonValue())
+        if self._merge and current.part_count >= MAX_UNMERGED_WRITES:
+            current = self._last_write_to_keep()
+            df = self._merge.reduce(df.unionByName(self.read_writes(skip=current.part_count)))
+        self.commit(df.write.parquet, after=current, token=token, content=df.schema.jsonValue())
+
+    def _last_write_to_keep(self) -> Commit:
+        folder, newer_bytes = Folder(self.spark, self.path), 0
+        for write in reversed(self._writes()):
+            own_bytes = folder.size(write.part)
+            if 0 < newer_bytes < MIN_SHARE_TO_REWRITE * own_bytes:
+                return write
+            newer_bytes += own_bytes
+        return Commit()
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._known.content)
@@ -155,7 +178,7 @@ class Table(Output):
 
     def read_writes(self, skip: int = 0) -> DataFrame:
         """The rows as they were written, without those of the first ``skip`` writes."""
-        return self._scan(self.folders()[skip:])
+        return self._scan(self.folders(skip))
 
     def read(self) -> DataFrame:
         """The current content."""

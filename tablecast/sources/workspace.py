@@ -100,6 +100,10 @@ class Workspace:
         """Whether ``name`` was completed by a run with the same dependencies."""
         return self.run_key is not None and self.output(name).latest().token == self.run_key
 
+    def from_one_run(self, *names: str) -> bool:
+        """Whether all ``names`` were last written under the same dependencies."""
+        return len({self.output(name).latest().token for name in names}) == 1
+
     def write_once(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.operators.joins import Lookup
 from tablecast.operators.merging import MergeRule, add_up
 from tablecast.plans.reservations.totals import TOTALS_KEY, Reservations, lead_and_guests
 from tablecast.plans.visits.baselines import forecast_errors, weekday_means, with_forecast
@@ -95,7 +96,7 @@ def forecast_error_stream(
         workspace.write(_FORECAST, weekday_means(history.where(F.col("visit_date") <= cutoff)))
         workspace.save_value(_CUTOFF, cutoff and cutoff.isoformat())
     is_later = F.col("visit_date") > F.to_date(F.lit(workspace.load_value(_CUTOFF)))
-    forecast = workspace.read(_FORECAST)
+    forecast = Lookup(workspace.read(_FORECAST), STORE_WEEKDAY)
     table = workspace.table("daily_errors", MergeRule(["visit_date"], _pool_errors))
 
     def outputs(batch: DataFrame) -> dict:

@@ -125,3 +125,8 @@ def test_csv_fields_undo_the_standard_writer(evaluate, quoting):
 
 def test_broken_quoting_gives_no_fields(evaluate):
     assert evaluate(_values, ['a,"b', '"a""', '"a"b,c', 'a"b']) == [None] * 4
+
+
+def test_paired_quotes_inside_an_unquoted_field_are_text(evaluate):
+    lines = ['5,Al "Ace" Doe,"x, ""y""",a""b,c"d"']
+    assert evaluate(_values, lines) == [["5", 'Al "Ace" Doe', 'x, "y"', 'a""b', 'c"d"']]

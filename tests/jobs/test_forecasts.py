@@ -1,4 +1,4 @@
-"""The forecasting jobs end to end, judged by their accuracy. Training budgets are kept small."""
+"""The forecasting jobs end to end, judged by their accuracy."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from tablecast import jobs
+from tablecast import jobs, presets
 from tablecast.models.boosting import BoostingData, BoostingSettings
 from tablecast.models.forest import ForestSettings
-from tablecast.models.network import NetworkModel
+from tablecast.models.network import NetworkModel, NetworkSettings
 from tablecast.models.shards import Shards
 from tablecast.plans.forecast.features import FEATURE_INPUTS, FEATURES
 from tablecast.plans.forecast.regressors import score_with_saved_network
@@ -51,9 +52,9 @@ def assert_near_weekday_means(forecast, requests):
 
 
 def test_the_submission_resumes_and_delivers(spark, data_dir, tmp_path, requests, monkeypatch):
-    settings = BoostingSettings(rounds=3, max_depth=5)
+    settings = BoostingSettings(max_depth=5, learning_rate=0.5)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        record_calls(patch, BoostingData, "fit", lambda *_, held_out=None: held_out is None)
+        record_calls(patch, BoostingData, "fit", lambda *_: True)
         jobs.visitor_forecast_submission(spark, data_dir, tmp_path, settings=settings)
     output = Workspace(spark, tmp_path)
     assert not output.has("forecast_boosted")
@@ -68,6 +69,9 @@ def test_the_submission_resumes_and_delivers(spark, data_dir, tmp_path, requests
         assert re.fullmatch(r"id,visitors\n(.*,-?\d+\.\d{3}\n)+", file.read_text())
     (best,) = curve[curve.is_best].itertuples()
     assert best.train_rmse < best.test_rmse == curve.test_rmse.min()
+    assert len(curve) == best.round_no + 10
+    assert curve.train_rmse.is_monotonic_decreasing
+    assert 0.3 < best.test_rmse / labelled.label.std(ddof=0) < 0.8
     assert output.read("split_importance").first().rounds == best.round_no
     assert output.read("training_score").first().r_squared > 0.5
     all_requests = len(read_input(data_dir, "sample_submission"))
@@ -75,15 +79,17 @@ def test_the_submission_resumes_and_delivers(spark, data_dir, tmp_path, requests
 
 
 def test_a_fitted_model_is_described_and_reused(spark, data_dir, tmp_path, requests, labelled):
-    fitted = frame(jobs.boosted_trees_fit(spark, data_dir, tmp_path, rounds=2))
+    fitted = frame(presets.boosted_trees_fit(spark, data_dir, tmp_path))
     assert len(fitted) == len(labelled)
     r_squared = 1 - rms(fitted.label - fitted.predicted) ** 2 / fitted.label.var(ddof=0)
     assert fitted.r_squared.to_numpy() == pytest.approx(r_squared)
     assert r_squared > 0.5
 
-    importance = frame(jobs.boosting_split_importance(spark, data_dir, tmp_path, rounds=2))
-    assert importance.split_count.sum() == importance.leaf_count[0] - 2
-    assert {"mean_visitors", "month"} <= set(importance.feature)
+    importance = frame(presets.boosting_split_importance(spark, data_dir, tmp_path))
+    assert importance.split_count.sum() == importance.leaf_count[0] - presets.FORECAST_ROUNDS
+    splits = dict(zip(importance.feature, importance.split_count))
+    assert {"mean_visitors", "dow", "month"} <= set(splits)
+    assert splits["month"] > splits.get("year", 0)
 
     later = {"sample_submission": read_input(data_dir, "sample_submission")}
     scored = frame(jobs.saved_forecaster_scoring(spark, write_inputs(tmp_path, later), tmp_path))
@@ -94,63 +100,134 @@ def test_a_fitted_model_is_described_and_reused(spark, data_dir, tmp_path, reque
         jobs.saved_forecaster_scoring(spark, data_dir, tmp_path)
 
 
-def test_saving_does_not_change_a_forecast(spark, awkward_dir):
-    scored = frame(jobs.saved_forecaster_scoring(spark, awkward_dir, rounds=2))
+def test_a_saved_forecaster_is_held_against_the_scores_of_its_original(spark, awkward_dir, tmp_path):
+    scored = frame(jobs.saved_forecaster_scoring(spark, awkward_dir, tmp_path, rounds=2))
     assert len(scored) == 14
     assert np.allclose(scored.visitors, scored.visitors_before_save, rtol=1e-12, atol=0)
 
+    output = Workspace(spark, tmp_path)
+    output.run_key = output.output("boosted_model").latest().token
+    damaged = output.load_model("boosted_model")
+    damaged.stages[0].start += 1
+    output.save_model("boosted_model", damaged)
+    later = frame(jobs.saved_forecaster_scoring(spark, awkward_dir, tmp_path))
+    assert sorted(later.visitors_before_save) == sorted(scored.visitors_before_save)
+    assert (later.visitors > later.visitors_before_save).all()
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (jobs.boosted_trees_fit, {"rounds": 0}),
+        (jobs.visitor_forecast_submission, {"rounds": 501}),
+        (jobs.boosting_split_importance, {"rounds": 9}),
+        (jobs.boosting_custom_search, {"grid": {"row_share": [0.5, 1.5]}}),
+        (jobs.boosting_custom_search, {"grid": {"max_depth": [2.5]}}),
+        (jobs.boosting_custom_search, {"grid": {"depth": [2]}}),
+        (jobs.chosen_regressor_submission, {"regressors": {"linear": {}}}),
+        (jobs.chosen_regressor_submission, {"regressors": {"kernel": {"epochs": 3}}}),
+        (jobs.chosen_regressor_submission, {"regressors": {"network": {"learning_rate": 0}}}),
+    ],
+)
+def test_a_wrong_setting_is_refused_before_any_work(job, options):
+    with pytest.raises(ValueError, match="must|Unknown"):
+        job(None, "no such folder", **options)
+
 
 def test_the_grid_winner_reaches_the_forecast(
     spark, data_dir, tmp_path, requests, labelled, monkeypatch
 ):
-    fits = record_calls(monkeypatch, BoostingData, "fit")
-    report = frame(jobs.boosting_grid_search(spark, data_dir, tmp_path, rounds=1))
-    forecast = frame(jobs.tuned_forecast_submission(spark, data_dir, tmp_path, rounds=1))
-    assert len(fits) == 12 * 5 + 1
+    candidates = record_calls(monkeypatch, BoostingData, "fold_results")
+    refits = record_calls(monkeypatch, BoostingData, "fit")
+    options = {"settings": BoostingSettings(learning_rate=0.6), "rounds": 2}
+    report = frame(jobs.boosting_grid_search(spark, data_dir, tmp_path, **options))
+    forecast = frame(jobs.tuned_forecast_submission(spark, data_dir, tmp_path, **options))
+    assert (len(candidates), len(refits)) == (12, 1)
 
     settings = ["max_depth", "min_child_weight"]
     ranked = report.sort_values(["mean_score", *settings], ascending=[False, True, True])
     assert ranked.score_rank.tolist() == list(range(1, 13))
     assert (-report.mean_score / labelled.label.var()).between(0.1, 0.7).all()
     assert (forecast[settings] == ranked[settings].iloc[0]).all(axis=None)
-    assert fits[-1][0][0].max_depth == ranked.max_depth.iloc[0]
+    assert refits[0][0][0].max_depth == ranked.max_depth.iloc[0]
     assert_near_weekday_means(forecast, requests)
 
 
 def test_equal_random_draws_get_equal_scores(spark, data_dir):
-    report = frame(jobs.boosting_random_search(spark, data_dir, rounds=1))
+    report = frame(jobs.boosting_random_search(spark, data_dir, rounds=2))
     ranked = report.sort_values(["mean_score", "draw_no"], ascending=[False, True])
     assert ranked.score_rank.tolist() == [1, 2, 3, 4, 5]
     assert report.max_depth.between(3, 9).all()
     assert report.mean_score.nunique() == report.max_depth.nunique() < 5
 
 
-@pytest.mark.parametrize(
-    ("size", "smallest_leaf"),
-    [
-        ("sf0.01", 1),
-        ("sf0.001", 5),
-        pytest.param(
-            "sf0.001",
-            1,
-            marks=pytest.mark.xfail(
-                reason="with a dozen stores, one-row leaves of the unshrunken first tree overfit",
-                raises=AssertionError,
-            ),
-        ),
-    ],
-)
-def test_the_backtest_is_about_as_accurate_as_weekday_means(spark, data_dir, size, smallest_leaf):
+def test_a_search_takes_fractional_settings_and_axes(spark, data_dir, tmp_path, labelled):
+    settings = BoostingSettings(max_depth=4, learning_rate=0.1, row_share=0.7)
+    options = {"settings": settings, "rounds": 10, "grid": {"min_split_gain": [0, 2.5]}}
+    report = frame(jobs.boosting_custom_search(spark, data_dir, tmp_path, **options))
+    assert report.min_split_gain.tolist() == [0, 2.5]
+    assert 16 >= report.mean_leaves[0] > report.mean_leaves[1]
+    assert (-report.mean_score / labelled.label.var()).between(0.1, 0.7).all()
+    saved = Workspace(spark, tmp_path).load_model("boosted_model").stages[0].settings
+    assert saved["min_split_gain"] == report.min_split_gain[report.score_rank.argmin()]
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_the_backtest_is_about_as_accurate_as_weekday_means(spark, data_dir, size):
     folder = Path(data_dir).with_name(size)
     features = defined_result("forecast_backtest_features", folder).to_pandas().drop_duplicates()
-    settings = BoostingSettings(rounds=2, min_child_weight=smallest_leaf)
-    backtest = frame(jobs.boosted_forecast_backtest(spark, folder, settings=settings))
+    backtest = frame(presets.boosted_forecast_backtest(spark, folder))
     known = backtest.merge(features.query("count_observations >= 10"))
     measured, boosted, mean = np.log1p([known.visitors, known.predicted, known.mean_visitors])
     assert 0.7 < rms(boosted - measured) / rms(mean - measured) < 1.4
     assert rms(boosted - measured) < 0.85 * measured.std()
 
 
+def test_a_planted_holiday_effect_is_learned(spark, data_dir, tmp_path, requests):
+    tables = {name: read_input(data_dir, name) for name in (*FEATURE_INPUTS, "date_info")}
+    holidays = tables["date_info"].filter(pc.field("holiday_flg") == 1)["calendar_date"]
+    visits = tables["air_visit_data"]
+    factor = pc.if_else(pc.is_in(visits["visit_date"], pa.array(holidays)), 5, 1)
+    tables["air_visit_data"] = visits.set_column(2, "visitors", pc.multiply(visits[2], factor))
+    folder, output = write_inputs(tmp_path / "in", tables), Workspace(spark, tmp_path / "out")
+    options = {"settings": BoostingSettings(max_depth=5, learning_rate=0.6), "rounds": 4}
+    forecast = frame(jobs.holiday_forecast_submission(spark, folder, output.path, **options))
+
+    assert sorted(forecast.id) == sorted(requests.id)
+    effect = (forecast.visitors / forecast.visitors_ordinary).groupby(forecast.holiday_flg)
+    assert 3.5 < effect.median()[1] < 7
+    assert effect.min()[[-1, 0]].tolist() == effect.max()[[-1, 0]].tolist() == [1, 1]
+    assert not output.read("split_importance").where("feature = 'holiday_flg'").isEmpty()
+    extra = defined_result("forecast_extra_features", data_dir).column_names[2:]
+    assert output.load_model("boosted_model").stages[0].features == [*FEATURES, *extra]
+    later = frame(jobs.saved_forecaster_scoring(spark, folder, output.path)).merge(forecast, on="id")
+    assert np.allclose(later.visitors_x, later.visitors_y, atol=0.001, rtol=0)
+
+
+def test_each_regressor_delivers_its_own_file(spark, data_dir, tmp_path, requests):
+    regressors = {
+        "boosted": {"rounds": 3, "learning_rate": 0.6},
+        "network": {"hidden_layers": [32, 8], "batch_size": 32, "epochs": 12},
+        "kernel": {"cost": 100.0, "gamma": 0.03, "epsilon": 0.5},
+        "forest": {"trees": 10},
+    }
+    options = {"regressors": regressors, "single_file": True}
+    delivered = frame(jobs.chosen_regressor_submission(spark, data_dir, tmp_path, **options))
+    assert len(delivered) == 4 * len(requests)
+    for _, known in delivered.merge(requests.query("count_observations >= 10")).groupby("regressor"):
+        assert known.visitors.corr(known.mean_visitors) > 0.75
+        assert 0.005 < (known.visitors / known.mean_visitors - 1).abs().median() < 0.35
+
+    def files():
+        outputs = {name: Workspace(spark, tmp_path).output(f"forecast_{name}") for name in regressors}
+        return {name: list(Path(*out.folders()).glob("*.csv")) for name, out in outputs.items()}
+
+    before = files()
+    assert [len(own) for own in before.values()] == [1] * 4
+    jobs.chosen_regressor_submission(spark, data_dir, tmp_path, regressors={"forest": {"trees": 10}})
+    assert [name for name, own in files().items() if own != before[name]] == ["forest"]
+
+
 def test_the_backtest_cannot_see_later_counts_or_bookings(spark, data_dir, tmp_path):
     tables = {name: read_input(data_dir, name) for name in FEATURE_INPUTS}
     cutoff = pc.max(tables["air_visit_data"]["visit_date"]).as_py() - timedelta(days=39)
@@ -165,7 +242,7 @@ def test_the_backtest_cannot_see_later_counts_or_bookings(spark, data_dir, tmp_p
         tables[name] = table.drop_columns(amount).append_column(amount, inflated)
 
     backtest, altered = (
-        jobs.boosted_forecast_backtest(spark, folder, settings=BoostingSettings(rounds=2))
+        jobs.boosted_forecast_backtest(spark, folder, rounds=2)
         for folder in (data_dir, write_inputs(tmp_path, tables))
     )
     assert_rows(altered.drop("visitors"), rows_of(backtest.drop("visitors")))
@@ -185,8 +262,9 @@ def test_the_network_and_its_loss_history(
     spark, data_dir, tmp_path, requests, labelled, monkeypatch
 ):
     epochs = record_calls(monkeypatch, Shards, "sum")
-    scored = frame(jobs.visitor_forecast_network(spark, data_dir, tmp_path, epochs=15))
-    history = frame(jobs.network_loss_history(spark, data_dir, tmp_path, epochs=15))
+    settings = NetworkSettings(epochs=15)
+    scored = frame(jobs.visitor_forecast_network(spark, data_dir, tmp_path, settings=settings))
+    history = frame(jobs.network_loss_history(spark, data_dir, tmp_path, settings=settings))
     assert len(epochs) == 15
 
     train, _ = assert_beats_the_mean(scored, labelled)
@@ -228,7 +306,7 @@ def test_the_regression_forest(spark, data_dir, requests, labelled):
 
 
 def test_every_regressor_beats_the_constant(spark, data_dir, labelled):
-    report = frame(jobs.regressor_comparison(spark, data_dir, epochs=15, trees=5, rounds=2))
+    report = frame(jobs.regressor_comparison(spark, data_dir, epochs=15, trees=5, rounds=20))
     report = report.sort_values("model_rank").set_index("model_name")
     assert report.validation_rmse.is_monotonic_increasing
     assert (report.train_rows + report.validation_rows == len(labelled)).all()

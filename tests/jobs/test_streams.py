@@ -103,7 +103,7 @@ def test_every_landed_line_is_written_once(replay, data_dir, output):
 
 
 def test_streamed_requests_get_the_batch_forecast(spark, replay, data_dir, output, monkeypatch):
-    jobs.boosting_split_importance(spark, data_dir, output.path, rounds=2)
+    jobs.boosted_trees_fit(spark, data_dir, output.path, rounds=2)
     fits = record_calls(monkeypatch, BoostingData, "fit")
     streamed = replay(jobs.request_scoring_stream, "sample_submission")
     requests = Inputs(spark, data_dir)["sample_submission"]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tablecast import jobs
+from tablecast import jobs, presets
 from tablecast.models.forest import ForestData, ForestSettings
 from tablecast.plans.passengers.features import FEATURES
 from tablecast.sources.inputs import Inputs
@@ -176,3 +177,14 @@ def test_both_classifiers_beat_the_majority(spark, data_dir):
     assert min(accuracy["forest"], accuracy["linear_svm"]) > max(accuracy["majority"], 0.65)
     classes = np.bincount(read_input(data_dir, "passengers")["survived"])
     assert table.correct_rows[:, "majority"].sum() == classes.max()
+
+
+def test_the_tuned_forest_is_accurate_on_over_a_thousand_test_rows(spark, data_dir, tmp_path):
+    folder = Path(data_dir).with_name("sf0.01")
+    test = frame(presets.survival_forest_classifier(spark, folder, tmp_path).where("split = 'test'"))
+    assert len(test) > 1000
+    assert (test.predicted == test.survived).mean() >= 0.75
+    assert roc_area(test.survived, test.probability) >= 0.82
+    sweep = frame(Workspace(spark, tmp_path).read("oob_errors"))
+    assert sweep.oob_error.between(0.1, 0.38).all() and sweep.oob_error.min() <= 0.32
+    assert (sweep.scored_rows >= 0.95 * sweep.train_rows).all()

@@ -1,15 +1,17 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from tablecast.models import boosting
-from tablecast.models.boosting import BoostingData, BoostingSettings, RoundErrors
+from tablecast.models import boosting, trees
+from tablecast.models.boosting import Boosters, BoostingData, BoostingSettings, RoundErrors
 from tablecast.preprocessing.assembly import FeatureAssembler
 from tablecast.sources.literals import literal_table
 from tablecast.sources.schemas import InputError
-from tests.support import frame, record_calls, rms
+from tablecast.sources.workspace import Workspace
+from tests.support import Stopped, frame, record_calls, rms
 
 FEATURES = ["x1", "x2", "constant"]
 
@@ -26,23 +28,59 @@ def data(coarse):
     return BoostingData(coarse, FEATURES, "y", folds=3)
 
 
+@pytest.fixture(scope="module")
+def corners(spark):
+    """A split on ``a`` lowers the summed squares by 100, and then each on ``b`` by 2."""
+    rows = [(a, b, 10 * a + 2 * b) for a in (0, 1) for b in (0, 1)]
+    return literal_table(spark, rows, "a double, b double, y double")
+
+
+def corner_predictions(corners, rounds, **settings):
+    model = BoostingData(corners, ["a", "b"], "y").fit(BoostingSettings(**settings), rounds)
+    return sorted(frame(model.transform(corners)).prediction)
+
+
 def test_pooling_changes_neither_the_trees_nor_their_errors(coarse, data):
-    model = data.fit(BoostingSettings(rounds=3, max_depth=3, min_child_weight=90), held_out=0)
-    plain = GBTRegressor(
-        labelCol="y", maxIter=3, maxDepth=3, stepSize=0.025, minInstancesPerNode=90, maxBins=64
-    ).fit(FeatureAssembler(FEATURES).transform(coarse.where("fold > 0")))
-    both = plain.setPredictionCol("plain").transform(model.transform(coarse.where("fold = 0")))
-    scored = frame(both.drop("features"))
+    training = coarse.where("fold > 0")
+    mean = training.agg(F.avg("y")).first()[0]
+    plain = FeatureAssembler(FEATURES).transform(coarse).withColumn("plain", F.lit(mean))
+    learner = DecisionTreeRegressor(maxDepth=3, minInstancesPerNode=90, maxBins=64)
+    for _ in range(3):
+        tree = learner.fit(plain.where("fold > 0").withColumn("label", F.expr("y - plain")))
+        plain = tree.transform(plain).withColumn("plain", F.expr("plain + 0.05 * prediction"))
+        plain = plain.drop("prediction")
+
+    settings = BoostingSettings(max_depth=3, min_child_weight=90)
+    model = BoostingData(training, FEATURES, "y").fit(settings, rounds=3)
+    scored = frame(model.transform(plain.where("fold = 0").drop("features")))
     assert scored.prediction.tolist() == pytest.approx(scored.plain.tolist())
-    assert data.mse_by_round(model, [0])[-1] == pytest.approx(rms(scored.plain - scored.y) ** 2)
+    error, leaves = data.fold_results(settings, rounds=3)[0]
+    assert error == pytest.approx(rms(scored.plain - scored.y) ** 2)
+    assert leaves == trees.leaf_count(model.trees)
+
+
+@pytest.mark.parametrize(("rate", "rounds"), [(0.05, 1), (0.5, 1), (0.05, 6)])
+def test_the_learning_rate_scales_every_tree(corners, monkeypatch, rate, rounds):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    learned = (1 - (1 - rate) ** rounds) * np.array([-6, -4, 4, 6])
+    assert corner_predictions(corners, rounds, learning_rate=rate) == pytest.approx(6 + learned)
+
 
+@pytest.mark.parametrize(
+    ("gain", "expected"), [(1.9, [3, 4, 8, 9]), (2.1, [3.5, 3.5, 8.5, 8.5]), (101, [6] * 4)]
+)
+def test_a_split_must_bring_the_least_gain(corners, gain, expected):
+    found = corner_predictions(corners, 1, learning_rate=0.5, min_split_gain=gain)
+    assert found == pytest.approx(expected)
 
-def test_a_later_tree_adds_the_learning_rate_times_the_residual(spark):
-    corners = [(a, b, 10 * a + 2 * b) for a in (0, 1) for b in (0, 1)]
-    rows = literal_table(spark, corners, "a double, b double, y double")
-    settings = BoostingSettings(rounds=2, max_depth=1, learning_rate=0.05)
-    scored = frame(BoostingData(rows, ["a", "b"], "y").fit(settings).transform(rows)["prediction",])
-    assert sorted(scored.prediction) == pytest.approx([0.95, 1.05, 10.95, 11.05])
+
+def test_each_tree_draws_its_own_features_and_rows(data):
+    narrow = data.fit(BoostingSettings(max_depth=2, feature_share=0.34), rounds=6)
+    used = [frozenset(trees.split_features(tree)) for tree in narrow.trees]
+    assert max(map(len, used)) == 1 < len(set(used))
+    stumps = BoostingSettings(max_depth=1, learning_rate=1e-9, row_share=0.5)
+    first, second = data.fit(stumps, rounds=2).trees
+    assert first[2] != pytest.approx(second[2], rel=1e-4, abs=0)
 
 
 @pytest.mark.parametrize(
@@ -51,31 +89,41 @@ def test_a_later_tree_adds_the_learning_rate_times_the_residual(spark):
 )
 def test_the_curve_stops_when_patience_runs_out(errors, stop, best):
     curve = [RoundErrors(number, 0, error, 0) for number, error in enumerate(errors, start=1)]
-    assert boosting.stopping_round(curve, patience=2) == stop
+    ends = [end for end in range(len(curve) + 1) if boosting.is_exhausted(curve[:end], patience=2)]
+    assert min(ends, default=None) == stop
     assert boosting.best_round(curve[:stop]) == best
 
 
-def test_the_budget_grows_while_the_curve_improves(data, monkeypatch):
-    fits = record_calls(monkeypatch, BoostingData, "fit")
-    stumps = BoostingSettings(rounds=11, max_depth=1)
-    curve = boosting.cross_validate_rounds(data, stumps, patience=2)
-    assert [point.round_no for point in curve] == list(range(1, 12))
-    assert len(fits) > data.folds
-    assert all(after.train_rmse <= before.train_rmse for before, after in zip(curve, curve[1:]))
-
-
-def test_noise_stops_the_curve_early(steps):
+def test_no_fold_grows_a_tree_beyond_the_patience(spark, steps, monkeypatch):
+    grown = record_calls(monkeypatch, Boosters, "grow_tree")
     data = BoostingData(steps.limit(150), ["noise"], "y", folds=3)
-    curve = boosting.cross_validate_rounds(data, BoostingSettings(max_depth=4), patience=2)
+    settings = BoostingSettings(max_depth=4, learning_rate=0.3)
+    curve = boosting.cross_validate_rounds(data, settings, Workspace(spark), patience=2)
     assert len(curve) == boosting.best_round(curve) + 2 < 10
+    assert len(grown) == data.folds * len(curve)
+
+
+def test_a_stopped_run_resumes_in_the_middle_of_the_curve(spark, data, tmp_path, monkeypatch):
+    def curve_in(folder):
+        stumps = BoostingSettings(max_rounds=4, max_depth=1)
+        return boosting.cross_validate_rounds(data, stumps, Workspace(spark, folder, "same inputs"))
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        record_calls(patch, Boosters, "grow_tree", lambda boosters, *_: len(boosters.trees[0]) == 3)
+        curve_in(tmp_path)
+    grown = record_calls(monkeypatch, Boosters, "grow_tree")
+    curve = curve_in(tmp_path)
+    assert len(grown) == data.folds
+    assert np.array(curve) == pytest.approx(np.array(curve_in(None)))
+    assert all(after.train_rmse < before.train_rmse for before, after in zip(curve, curve[1:]))
 
 
 def test_split_counts_cover_all_inner_nodes(data):
-    model = data.fit(BoostingSettings(rounds=2, max_depth=2))
-    counts = boosting.split_counts(model)
+    model = data.fit(BoostingSettings(max_depth=2), rounds=2)
+    counts = model.split_counts()
     assert {name for name, _ in counts} == {"x1", "x2"}
     assert counts[0][1] >= counts[1][1]
-    assert sum(count for _, count in counts) == boosting.leaf_count(model) - 2 == 6
+    assert sum(count for _, count in counts) == trees.leaf_count(model.trees) - 2 == 6
 
 
 def test_an_empty_fold_is_refused(coarse):

@@ -22,20 +22,20 @@ def test_the_earlier_candidate_wins_a_tie_despite_rounding_noise():
     assert search.winner(trials) == {"m": 2}
 
 
-def test_no_finished_fit_is_repeated(spark, tmp_path):
+def test_no_finished_candidate_is_repeated(spark, tmp_path):
     fits = []
 
     def run(stop_at):
-        def score(candidate, fold):
-            if (candidate["m"], fold) == stop_at:
+        def evaluate(candidate):
+            if candidate["m"] == stop_at:
                 raise Stopped
-            fits.append((candidate["m"], fold))
-            return candidate["m"] + fold
+            fits.append(candidate["m"])
+            return candidate["m"] + 0.5
 
         workspace = Workspace(spark, tmp_path, "same inputs")
-        return search.cross_validate(workspace, search.grid(m=[1, 2, 1]), 2, score)
+        return search.evaluate_once(workspace, search.grid(m=[1, 2, 1]), evaluate)
 
     with pytest.raises(Stopped):
-        run(stop_at=(2, 1))
-    assert [trial.mean_score for trial in run(stop_at=None)] == [1.5, 2.5, 1.5]
-    assert sorted(fits) == [(1, 0), (1, 1), (2, 0), (2, 1)]
+        run(stop_at=2)
+    assert run(stop_at=None) == [1.5, 2.5, 1.5]
+    assert sorted(fits) == [1, 2]

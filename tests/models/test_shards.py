@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecast.models import shards
+from tablecast.models.forest import ForestData, ForestSettings
+from tablecast.models.network import NetworkRegressor
 from tablecast.sources.schemas import InputError
+from tests.support import frame
 
 
 def test_many_shards_are_summed_in_several_levels(spark, monkeypatch):
@@ -33,3 +36,19 @@ def test_shards_come_back_unchanged_after_the_cache_is_lost(spark, steps):
 def test_an_empty_table_is_refused(spark):
     with pytest.raises(InputError, match="no rows"):
         shards.Shards(spark.range(0), ["id"])
+
+
+def test_models_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    rows = spark.range(45_000).selectExpr("sin(id) AS a", "cos(7 * id) AS b", "id % 5 AS noise")
+    rows = rows.withColumn("y", F.expr("10 + 4 * a * b + noise"))
+
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        stored = rows.repartition(cores)
+        models = [
+            ForestData(stored, ["a", "b"], "y").fit_regressor(ForestSettings(trees=3, max_depth=3)),
+            NetworkRegressor(["a", "b"], "y", hidden_layers=(8,), epochs=2).fit(stored),
+        ]
+        return [frame(m.transform(rows.limit(50))["prediction",]).prediction for m in models]
+
+    assert np.array(predictions(2)) == pytest.approx(np.array(predictions(5)), rel=1e-12)

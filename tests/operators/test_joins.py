@@ -56,3 +56,10 @@ def test_a_grid_needs_no_join(spark):
     grid = dense_grid(spark.range(2), "dow", range(3))
     assert rows_of(grid) == [(store, dow) for store in range(2) for dow in range(3)]
     assert "Join" not in physical_plan(grid)
+
+
+@pytest.mark.parametrize("nested", ["struct(text)", "array(struct(text))", "map(1, text)"])
+def test_nested_values_count_towards_the_size(spark, nested):
+    texts = spark.range(0, 20_000, numPartitions=1).withColumn("text", F.lit("x" * 1000))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "200000"}):
+        assert not fits_broadcast(materialize(texts.selectExpr("id", f"{nested} AS nested")))

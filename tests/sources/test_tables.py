@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -96,3 +97,33 @@ def test_the_signature_of_inputs_follows_their_files(spark, tmp_path):
     assert inputs.signature(names) == before
     add_file(tmp_path, names[0], [("b", "i")])
     assert inputs.signature(names) != before
+
+
+def test_the_signature_notices_an_edit_inside_a_folder(spark, tmp_path):
+    file = tmp_path / "air_visit_data.csv" / "part-0.csv"
+    file.parent.mkdir()
+    file.write_text("a,2024-01-01,11")
+    os.utime(file, (0, 0))
+    before = Inputs(spark, tmp_path).signature(["air_visit_data"])
+    file.write_text("a,2024-01-01,99")
+    assert Inputs(spark, tmp_path).signature(["air_visit_data"]) != before
+
+
+def test_many_tiny_upserts_leave_a_large_base_untouched(spark, tmp_path, amounts):
+    table = Table(spark, str(tmp_path), MergeRule(["key"], add_up))
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "xxhash64(id) AS amount"))
+    (base,) = table.folders()
+    for _ in range(40):
+        table.append(amounts(("new", 1)))
+    assert table.folders()[0] == base
+    assert len(table.folders()) <= tables.MAX_UNMERGED_WRITES
+    assert_rows(table.read().where("key = 'new'"), [("new", 40)])
+    assert table.read().count() == 50_001
+
+
+def test_a_commit_record_does_not_grow_with_the_appends(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    for _ in range(9):
+        output.commit(os.makedirs, after=output.latest())
+    assert len(Output(spark, str(tmp_path)).folders()) == 9
+    assert len({record.stat().st_size for record in tmp_path.glob("_commits/[0-9]*.json")}) == 1
