@@ -15,7 +15,8 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tablecast.models.settings import require_between, require_positive, require
 from tablecast.models.shards import predict_several, predict_with, shard_count, spread_rows
 from tablecast.models.trees import Tree, summed
 from tablecast.operators.columns import require_columns
-from tablecast.preprocessing.assembly import feature_values
+from tablecast.preprocessing.assembly import FeatureAssembler, feature_values
 from tablecast.preprocessing.stage import Stage
 from tablecast.session import map_concurrently
 from tablecast.sources.schemas import InputError
@@ -125,7 +126,8 @@ class BoostingData:
             raise InputError(f"Too few labelled rows to fill {folds} fold(s)")
         needed = pooled.drop(*[name for name in sums if name.startswith("_squares")])
         shards = shard_count(self._totals[0], rows_per_shard)
-        self.pools = checkpoint(spread_rows(needed, shards, features))
+        spread = spread_rows(needed, shards, features).withColumn("_pool", F.xxhash64(*features))
+        self.pools = checkpoint(FeatureAssembler(features).transform(spread).drop(*features))
 
     def __enter__(self) -> BoostingData:
         self.pools.persist()
@@ -182,7 +184,7 @@ class Boosters:
         self.trees: list[list[Tree]] = [[] for _ in training_folds]
         starts = {f"_fit_{model}": F.lit(start) for model, start in enumerate(self.starts)}
         self._saved = self._cached = data.pools.withColumns(starts)
-        self._features = F.struct(*data.features)
+        self._features = vector_to_array("features")
         self._rounds = self._saved_rounds = self._cached_rounds = 0
 
     def __enter__(self) -> Boosters:
@@ -217,20 +219,19 @@ class Boosters:
         draws = random.Random(f"{settings.seed}/{self._rounds}")
         count = max(round(settings.feature_share * len(features)), 1)
         chosen = sorted(draws.sample(range(len(features)), count))
-        names = ", ".join(f"`{features[number]}`" for number in chosen)
 
         weight, row_count = _over(folds, "rows"), self._data.total(folds, "rows")
         pools = pools.where(f"{weight} > 0")
         if settings.row_share < 1:
-            draw = F.xxhash64(F.lit(draws.getrandbits(31)), *features) / 2.0**64 + 0.5
+            draw = F.xxhash64(F.lit(draws.getrandbits(31)), "_pool") / 2.0**64 + 0.5
             pools = pools.where(draw < settings.row_share)
             if not (row_count := pools.selectExpr(f"sum{weight}").first()[0]):
                 return 0.0
-        rows = pools.select(
-            array_to_vector(F.expr(f"array({names})")).alias("features"),
-            F.expr(f"{weight} AS weight"),
-            F.expr(f"{_over(folds, 'sum')} / {weight} - _fit_{model} AS label"),
-        )
+        residual = f"{_over(folds, 'sum')} / {weight} - _fit_{model}"
+        rows = pools.selectExpr("features", f"{weight} AS weight", f"{residual} AS label")
+        if count < len(features):
+            slicer = VectorSlicer(inputCol="all", outputCol="features", indices=chosen)
+            rows = slicer.transform(rows.withColumnRenamed("features", "all"))
 
         smallest_leaf_share = (settings.min_child_weight - 0.5) / row_count
         can_split = smallest_leaf_share < 0.5
@@ -266,10 +267,11 @@ class Boosters:
         """Each model's mean squared error over the original rows: of its folds, and of the rest."""
         data, sides = self._data, []
         for model, own in enumerate(self._folds):
-            sides += [(model, own), (model, [fold for fold in range(data.folds) if fold not in own])]
+            others = [fold for fold in range(data.folds) if fold not in own]
+            sides += [(f"_fit_{model}", own), (f"_fit_{model}", others)]
         terms = [
-            f"sum(_fit_{model} * (_fit_{model} * {_over(folds, 'rows')} - 2 * {_over(folds, 'sum')}))"
-            for model, folds in sides
+            f"sum({fit} * ({fit} * {_over(folds, 'rows')} - 2 * {_over(folds, 'sum')}))"
+            for fit, folds in sides
         ]
         errors = [
             max(data.total(folds, "squares") + term, 0.0) / data.total(folds, "rows")

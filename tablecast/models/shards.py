@@ -123,10 +123,10 @@ def predict_with(predict: Callable[[np.ndarray], np.ndarray], features: Sequence
 
 
 def predict_several(predict: Callable[[np.ndarray], np.ndarray], features: Column) -> Column:
-    """An array column: ``predict`` maps batches of a struct of doubles, as a matrix, to another."""
+    """An array column: ``predict`` maps each batch of arrays, as a matrix, to another."""
 
     def on_batch(batch: pa.Array) -> pa.Array:
-        values = predict(_as_matrix(batch.flatten()))
+        values = predict(batch.flatten().to_numpy().reshape(len(batch), -1))
         bounds = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(bounds, values.ravel())
 

@@ -172,14 +172,15 @@ class BoostedTraining:
         rows = []
         for number, (candidate, *scores_and_rank) in enumerate(self.trials):
             values = [kind(candidate[name]) for name, kind in kinds.items()]
-            leaves = statistics.fmean(count for _, count in self._fold_results[number]) / self.rounds
-            rows.append((number, *values, self.rounds, leaves, *scores_and_rank))
+            leaves = statistics.fmean(count for _, count in self._fold_results[number])
+            rows.append((number, *values, self.rounds, leaves / self.rounds, *scores_and_rank))
         axes = [f"{name} {'int' if kind is int else 'double'}" for name, kind in kinds.items()]
         schema = (
             f"candidate_no int, {', '.join(axes)}, rounds int, mean_leaves double,"
             " mean_score double, std_score double, score_rank int"
         )
-        return self.workspace.write("search_report", literal_table(self.workspace.spark, rows, schema))
+        report = literal_table(self.workspace.spark, rows, schema)
+        return self.workspace.write("search_report", report)
 
 
 def _require_enough_to_compare(rounds: int | None) -> None:
@@ -328,8 +329,8 @@ def boosted_forecast_backtest(
     Features, model and number of trees use only the counts and bookings known by then; the later
     visit rows play the part of the requests.
     """
-    plan, inputs, workspace = BoostingPlan(settings, rounds), Inputs(spark, input_dir), Workspace(spark)
-    visits = inputs["air_visit_data"]
+    plan, inputs = BoostingPlan(settings, rounds), Inputs(spark, input_dir)
+    workspace, visits = Workspace(spark), inputs["air_visit_data"]
     cutoff = backtest_cutoff(visits, horizon_days)
     is_known = F.col("visit_date") <= cutoff
     known, later = visits.where(is_known), visits.where(~is_known)

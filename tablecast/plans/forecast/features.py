@@ -135,8 +135,9 @@ class FeatureTables:
         return [Lookup(self.profile, STORE_WEEKDAY), *totals, *calendar]
 
     def _looked_up(self, days: DataFrame, lookups: list[Lookup]) -> DataFrame:
-        found, names = attach(days.withColumns(calendar_parts("visit_date")), *lookups), self.features
-        return to_single_precision(found.fillna(MISSING, names), names).select(*days.columns, *names)
+        found = attach(days.withColumns(calendar_parts("visit_date")), *lookups)
+        filled = found.fillna(MISSING, self.features).select(*days.columns, *self.features)
+        return to_single_precision(filled, self.features)
 
     def with_features(self, days: DataFrame) -> DataFrame:
         """Append the features to rows that have a store and a date; unknown ones are -1.

@@ -100,7 +100,9 @@ def test_a_fitted_model_is_described_and_reused(spark, data_dir, tmp_path, reque
         jobs.saved_forecaster_scoring(spark, data_dir, tmp_path)
 
 
-def test_a_saved_forecaster_is_held_against_the_scores_of_its_original(spark, awkward_dir, tmp_path):
+def test_a_saved_forecaster_is_held_against_the_scores_of_its_original(
+    spark, awkward_dir, tmp_path
+):
     scored = frame(jobs.saved_forecaster_scoring(spark, awkward_dir, tmp_path, rounds=2))
     assert len(scored) == 14
     assert np.allclose(scored.visitors, scored.visitors_before_save, rtol=1e-12, atol=0)
@@ -200,7 +202,9 @@ def test_a_planted_holiday_effect_is_learned(spark, data_dir, tmp_path, requests
     assert not output.read("split_importance").where("feature = 'holiday_flg'").isEmpty()
     extra = defined_result("forecast_extra_features", data_dir).column_names[2:]
     assert output.load_model("boosted_model").stages[0].features == [*FEATURES, *extra]
-    later = frame(jobs.saved_forecaster_scoring(spark, folder, output.path)).merge(forecast, on="id")
+    later = frame(
+        jobs.saved_forecaster_scoring(spark, folder, output.path)
+    ).merge(forecast, on="id")
     assert np.allclose(later.visitors_x, later.visitors_y, atol=0.001, rtol=0)
 
 
@@ -214,17 +218,23 @@ def test_each_regressor_delivers_its_own_file(spark, data_dir, tmp_path, request
     options = {"regressors": regressors, "single_file": True}
     delivered = frame(jobs.chosen_regressor_submission(spark, data_dir, tmp_path, **options))
     assert len(delivered) == 4 * len(requests)
-    for _, known in delivered.merge(requests.query("count_observations >= 10")).groupby("regressor"):
+    for _, known in delivered.merge(
+        requests.query("count_observations >= 10")
+    ).groupby("regressor"):
         assert known.visitors.corr(known.mean_visitors) > 0.75
         assert 0.005 < (known.visitors / known.mean_visitors - 1).abs().median() < 0.35
 
     def files():
-        outputs = {name: Workspace(spark, tmp_path).output(f"forecast_{name}") for name in regressors}
+        outputs = {
+            name: Workspace(spark, tmp_path).output(f"forecast_{name}") for name in regressors
+        }
         return {name: list(Path(*out.folders()).glob("*.csv")) for name, out in outputs.items()}
 
     before = files()
     assert [len(own) for own in before.values()] == [1] * 4
-    jobs.chosen_regressor_submission(spark, data_dir, tmp_path, regressors={"forest": {"trees": 10}})
+    jobs.chosen_regressor_submission(
+        spark, data_dir, tmp_path, regressors={"forest": {"trees": 10}}
+    )
     assert [name for name, own in files().items() if own != before[name]] == ["forest"]
 
 

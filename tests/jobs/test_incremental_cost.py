@@ -31,7 +31,9 @@ def test_a_small_batch_neither_measures_nor_shuffles_whole_tables(spark, data_di
         plan = physical_plan(second)
         assert_rows(second, expected)
     assert not any(df.inputFiles() for df in measured)
-    assert len(re.findall(r"GreaterThanOrEqual\(visit_date.*LessThanOrEqual\(visit_date", plan)) == 2
+    assert len(
+        re.findall(r"GreaterThanOrEqual\(visit_date.*LessThanOrEqual\(visit_date", plan)
+    ) == 2
     assert len(re.findall(r"BroadcastHashJoin.*LeftSemi", plan)) == plan.count("FileScan") == 3
 
 

@@ -181,7 +181,9 @@ def test_both_classifiers_beat_the_majority(spark, data_dir):
 
 def test_the_tuned_forest_is_accurate_on_over_a_thousand_test_rows(spark, data_dir, tmp_path):
     folder = Path(data_dir).with_name("sf0.01")
-    test = frame(presets.survival_forest_classifier(spark, folder, tmp_path).where("split = 'test'"))
+    test = frame(
+        presets.survival_forest_classifier(spark, folder, tmp_path).where("split = 'test'")
+    )
     assert len(test) > 1000
     assert (test.predicted == test.survived).mean() >= 0.75
     assert roc_area(test.survived, test.probability) >= 0.82
