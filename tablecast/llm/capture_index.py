@@ -114,7 +114,7 @@ def _range_offsets(merged: DataFrame) -> DataFrame:
 def capture_histories(
     captures: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE
 ) -> DataFrame:
-    """Add or replace ``url_key``, ``capture_no`` and ``history_no`` in what ``read_archives`` gives.
+    """Add or replace ``url_key``, ``capture_no`` and ``history_no`` in archived records.
 
     ``capture_no`` numbers all captures from 0 by URL key and time, and ``history_no`` those of one
     key. Ties go by ``page_id``, with null first, and then by the place in the archives. The payload
@@ -137,7 +137,8 @@ def capture_histories(
     # The shuffle loses the order of rows. Their places restore each slice, but do not merge them.
     slices = stored_runs.repartitionByRange(ranges, *_ORDER).sortWithinPartitions("place")
     numbers = StructType.fromDDL("range long, in_range long, in_url long")
-    merged = materialize(slices.mapInArrow(_merge_range, StructType([*slices.schema[:2], *numbers])))
+    schema = StructType([slices.schema["capture"], slices.schema["url_key"], *numbers])
+    merged = materialize(slices.mapInArrow(_merge_range, schema))
 
     continues_url = F.col("in_url") == F.col("in_range")
     earlier = F.when(continues_url, F.col("url_before")).otherwise(0)

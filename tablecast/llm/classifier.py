@@ -28,7 +28,7 @@ class FtrlSettings:
     """The features and the training.
 
     ``max_examples`` bounds the labelled rows that are learned from; beyond it they are a seeded
-    sample. ``alpha`` and ``beta`` set the per-feature learning rates, ``l1`` and ``l2`` the penalty.
+    sample. ``alpha`` and ``beta`` set the learning rates, ``l1`` and ``l2`` the penalty.
     """
 
     longest_gram: int = 2
@@ -119,7 +119,9 @@ def _run_epoch(
 
     turn = F.xxhash64(F.lit(settings.seed), F.lit(epoch), "key", "label", "text")
     dealt = examples.withColumn("turn", turn).withColumn("shard", F.pmod("turn", F.lit(shards)))
-    results = sorted(dealt.groupBy("shard").applyInArrow(train, "shard long, state binary").collect())
+    trained = dealt.groupBy("shard").applyInArrow(train, "shard long, state binary")
+    # One state per shard, and ``max_examples`` bounds the shards.
+    results = sorted(trained.collect())
     start.destroy()
     total = sum((np.frombuffer(row.state, "<f4") for row in results), np.zeros(state.size))
     return total.reshape(state.shape) / len(results)

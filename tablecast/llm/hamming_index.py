@@ -58,7 +58,8 @@ class MultiIndex:
         self._tables = []
         for substrings in codes.view(np.uint16).T:
             sizes = np.bincount(substrings, minlength=2**SUBSTRING_BITS)
-            self._tables.append((np.argsort(substrings), np.cumsum(sizes) - sizes, sizes, sizes > 0))
+            starts = np.cumsum(sizes) - sizes
+            self._tables.append((np.argsort(substrings), starts, sizes, sizes > 0))
         every = np.arange(2**SUBSTRING_BITS)
         self._flips = [every[np.bitwise_count(every) == n] for n in range(SUBSTRING_BITS + 1)]
 

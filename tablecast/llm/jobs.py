@@ -54,14 +54,14 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def with_languages(docs: DataFrame) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, learned from the four fifths that are not ``held_out``."""
+    """Add ``lang_pred`` and ``score``, learned from all but the ``held_out`` fifth."""
     held_out = _in_fold(0, 5)
     profiles = fit_profiles(docs.where(~held_out))
     return identify_language(docs.withColumn("held_out", held_out), profiles)
 
 
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score`` and ``predicted``, learned from the three quarters that are not ``held_out``."""
+    """Add ``score`` and ``predicted``, learned from all but the ``held_out`` quarter."""
     held_out = _in_fold(2, 4)
     model = fit_classifier(docs, labels.where(~held_out), "quality")
     scored = classify(docs.withColumn("held_out", held_out), model)
@@ -71,7 +71,7 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def mixture_of(
     docs: DataFrame, recipe: Recipe = RECIPE, domains: Mapping[str, Sequence[str]] = DOMAINS
 ) -> DataFrame:
-    """The mixture with ``domain``, ``n_tokens`` in words, and ``epoch``. Other sources are "other"."""
+    """The mixture, with ``domain`` ("other" if unlisted), ``n_tokens`` in words and ``epoch``."""
     listed = [F.when(F.col("source").isin(*sources), name) for name, sources in domains.items()]
     columns = {"domain": F.coalesce(*listed, F.lit("other")), "n_tokens": word_count("text")}
     return mix(docs.withColumns(columns), recipe)
@@ -109,7 +109,7 @@ def license_findings(spark: SparkSession, input_dir: str) -> DataFrame:
 def nearest_embeddings(
     spark: SparkSession, input_dir: str, *, k: int = 5, query_every: int = 50
 ) -> DataFrame:
-    """Find the ``k`` nearest of all embeddings for each whose id is a multiple of ``query_every``."""
+    """Find the ``k`` nearest embeddings for each whose id is a multiple of ``query_every``."""
     vectors = read_table(spark, input_dir, "embeddings")
     return NeighbourSearch(vectors).nearest(vectors.where(F.col("vec_id") % query_every == 0), k)
 
@@ -121,7 +121,7 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score every document for quality as the labels mark it; the held-out quarter shows how well."""
+    """Score every document for quality as the labels mark it, with a quarter held out."""
     docs, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))
     return with_quality(docs, labels).select("doc_id", "held_out", "score", "predicted")
 

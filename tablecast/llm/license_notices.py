@@ -47,14 +47,16 @@ def _gnu_notices(label: str, name: str, version: str) -> list[Notice]:
         f"you can redistribute it and/or modify it under the terms of the {name} as published by "
         f"the Free Software Foundation, either version {version} of the License"
     )
+    key_phrases = (name, f"version {version}")
     return [
-        Notice(label, header, (name, f"version {version}")),
-        Notice(label, f"licensed under the {name}, version {version}", (name, f"version {version}")),
+        Notice(label, header, key_phrases),
+        Notice(label, f"licensed under the {name}, version {version}", key_phrases),
     ]
 
 
-def _creative_commons_notices(short: str, long: str) -> list[Notice]:
-    label, abbreviated, spelled = f"cc-{short.lower()}-4.0", f"CC {short} 4.0", f"Commons {long} 4.0"
+def _commons_notices(short: str, long: str) -> list[Notice]:
+    label = f"cc-{short.lower()}-4.0"
+    abbreviated, spelled = f"CC {short} 4.0", f"Commons {long} 4.0"
     return [
         Notice(label, f"licensed under {abbreviated}", (abbreviated,)),
         Notice(label, f"licensed under a Creative {spelled} International License", (spelled,)),
@@ -64,8 +66,10 @@ def _creative_commons_notices(short: str, long: str) -> list[Notice]:
 # The standard wording of each notice, labelled by its SPDX identifier where it has one.
 NOTICES = (
     *(notice for label, gnu in _GNU.items() for notice in _gnu_notices(label, *gnu)),
-    *(notice for names in _CREATIVE_COMMONS.items() for notice in _creative_commons_notices(*names)),
-    Notice("apache-2.0", "licensed under the Apache License, Version 2.0", ("Apache License", "2.0")),
+    *(notice for names in _CREATIVE_COMMONS.items() for notice in _commons_notices(*names)),
+    Notice(
+        "apache-2.0", "licensed under the Apache License, Version 2.0", ("Apache License", "2.0")
+    ),
     Notice("mit", "released under the MIT License", ("MIT License",)),
     Notice(
         "mit",

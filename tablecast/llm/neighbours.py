@@ -115,7 +115,7 @@ class NeighbourSearch:
         self._vectors = usable.where(F.size("vector") == self._length)
 
     def nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        """:data:`RESULT` for the ``k`` nearest rows found for each query, or all if there are fewer.
+        """:data:`RESULT` for the ``k`` nearest rows found for each query, or all if fewer.
 
         A query never finds the rows with its own key. ``score`` is the cosine of the original
         vectors in double precision, and a tie goes to the smaller key. A repeated query is answered
@@ -161,6 +161,7 @@ class NeighbourSearch:
             dealt(queries, "block", blocks, "shard", shards)
         )
         per_shard = cells.applyInArrow(visit, "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = per_shard.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)

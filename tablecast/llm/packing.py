@@ -28,7 +28,12 @@ _SLOTS = "length long, first_rank long, pieces long, each long, first_sequence l
 
 
 def cut_into_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int, *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Encode every whole text and cut those longer than ``capacity``; see :data:`PIECES`.
 
@@ -92,7 +97,9 @@ def pack(
     slots = literal_table(pieces.sparkSession, _slots(plan_layouts(histogram), histogram), _SLOTS)
 
     rank, slot_name = spare_name(pieces, "_rank"), spare_name(pieces, "_slot")
-    wrapped = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*identity).alias("turn"))
+    wrapped = pieces.select(
+        F.struct("*").alias("row"), "length", F.xxhash64(*identity).alias("turn")
+    )
     ranked = with_row_number(wrapped, ["length", "turn"], rank).select("row.*", rank)
     slot = F.col(slot_name)
     nth = F.col(rank) - slot.first_rank

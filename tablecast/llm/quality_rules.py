@@ -24,7 +24,7 @@ GRID = 1000
 # A language whose texts are nearly all alike still gets a band of some width.
 MIN_SPREAD = 0.02
 
-# White space and the continuation bytes of UTF-8: without them, one byte per word character remains.
+# Without white space and UTF-8's continuation bytes, one byte per word character remains.
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 

@@ -110,7 +110,8 @@ def _link_tiles(tiles: pa.RecordBatch, ring: Pigeonring) -> pa.RecordBatch:
     lanes, buckets, low, high = (tiles[name].to_numpy() for name in _TILE)
     prints, blocks = tiles["fingerprint"].to_numpy(), tiles["block"].to_numpy()
     first, sizes = runs(lanes, buckets, low, high)
-    ends, starts, chains = np.repeat(first + sizes, sizes), ring.lanes()[0][lanes], ring.chain_masks()
+    ends = np.repeat(first + sizes, sizes)
+    starts, chains = ring.lanes()[0][lanes], ring.chain_masks()
 
     roots, rows = np.arange(len(prints)), np.arange(len(prints))
     for gap in range(1, sizes.max()):
@@ -185,12 +186,12 @@ def group_near_duplicates(
     classes = materialize(members.groupBy("fingerprint").agg(F.min("key").alias("first")))
     components = connected_components(link_fingerprints(classes, ring))
 
-    linked = classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = linked.withColumn("component", F.coalesce("component", "fingerprint"))
-    linked = materialize(linked)
+    linked = classes.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+    linked = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("component_id")))
     named = attach(linked, Lookup(firsts, ["component"])).select("fingerprint", "component_id")
-    return attach(members, Lookup(materialize(named), ["fingerprint"])).withColumnRenamed("key", key)
+    grouped = attach(members, Lookup(materialize(named), ["fingerprint"]))
+    return grouped.withColumnRenamed("key", key)
 
 
 def drop_near_duplicates(

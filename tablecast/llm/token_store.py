@@ -139,8 +139,9 @@ def _write_index(locations: DataFrame, folder: str, part_count: int) -> dict[str
         hashes = hash_longs(keys["doc_id"].to_numpy()).view(np.int64)
         pilots = perfect_hash.find_pilots(hashes)
         own_pilots = pilots[perfect_hash.buckets_of(hashes, len(keys))]
-        places, slots = perfect_hash.slots_of(hashes, own_pilots, len(keys)), np.empty(len(keys), SLOT)
-        for field, values in zip(SLOT.names, [hashes, *keys.select(["shard", "n_tokens", "offset"])]):
+        places = perfect_hash.slots_of(hashes, own_pilots, len(keys))
+        slots, columns = np.empty(len(keys), SLOT), keys.select(["shard", "n_tokens", "offset"])
+        for field, values in zip(SLOT.names, [hashes, *columns]):
             slots[field][places] = values
         name = attempt_name("index/keys", ".mph")
         with create_file(folder, name) as file:

@@ -56,18 +56,21 @@ def _word_speller(definition: dict) -> Callable[[str], str] | None:
         return step.get(f"{kind.replace('_', '')}s", [step]) if step else []
 
     normalizers, (*splits, last) = steps("normalizer"), steps("pre_tokenizer") or [{"type": None}]
-    if last["type"] != "ByteLevel" or last["add_prefix_space"] or definition["model"].get("dropout"):
+    if last["type"] != "ByteLevel" or last["add_prefix_space"]:
         return None
     if splits != ([] if last.get("use_regex", True) else [_WORDWISE_SPLIT]):
         return None
     if any(step not in _WORDWISE_NORMALIZERS for step in normalizers):
         return None
+    if definition["model"].get("dropout"):
+        return None
     for token in definition["added_tokens"]:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
         if looks_around or " " in token["content"] or token["content"][0].isalpha():
             return None
 
-    lead, lowers = "" if splits else " ".translate(_BYTE_SPELLING), {"type": "Lowercase"} in normalizers
+    lead = "" if splits else " ".translate(_BYTE_SPELLING)
+    lowers = {"type": "Lowercase"} in normalizers
 
     def spell(letters: str) -> str:
         letters = letters.lower() if lowers else letters

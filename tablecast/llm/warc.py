@@ -129,7 +129,9 @@ def write_archives(
     )
     worthwhile = F.isnotnull("capture.page_id") & (F.length("payload") >= MIN_REVISIT_BYTES)
     digests = materialize(described.where(worthwhile).drop("payload"))
-    groups = digests.groupBy("digest").agg(F.min("capture").alias("original"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.min("capture").alias("original"), F.count("*").alias("n")
+    )
     originals = materialize(groups.where("n > 1").drop("n"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,4 +218,5 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     archives = spark.read.parquet(f"{path}/{MANIFEST}").select("archive")
-    return archives.repartitionByRange(max(archives.count(), 1), "archive").mapInArrow(read, RECORDS)
+    one_per_task = archives.repartitionByRange(max(archives.count(), 1), "archive")
+    return one_per_task.mapInArrow(read, RECORDS)
