@@ -51,7 +51,7 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _key(slot: Column, gram: Column) -> Column:
-    """Slot 2n holds the discounted shares of n-grams, and 2n + 1 their contexts' back-offs."""
+    """Slot 2n holds n-grams' discounted shares, 2n + 1 their back-offs, 0 whole probabilities."""
     tagged = F.shiftleft(slot.cast("long"), 56).bitwiseOR(gram)
     return F.xxhash64(tagged.bitwiseXOR(F.col("label")))
 
@@ -63,7 +63,10 @@ class HashArrays:
     keys: np.ndarray
     weights: np.ndarray
 
-    def _find(self, label: int, slot: int, grams: np.ndarray, absent: float) -> np.ndarray:
+    def find(self, label: int, slot: int, grams: np.ndarray, absent: float) -> np.ndarray:
+        """The weight stored for each of one language's n-grams in ``slot``, or ``absent``."""
+        if not len(self.keys):
+            return np.full(len(grams), absent)
         wanted = hash_longs((grams | slot << 56) ^ label).view(np.int64)
         # Searching in ascending order keeps the probed keys in the processor's cache.
         order = np.argsort(wanted)
@@ -73,14 +76,46 @@ class HashArrays:
 
     def probabilities(self, label: int, grams: np.ndarray, length: int) -> np.ndarray:
         """The probability of the last byte of each n-gram, given the bytes before it."""
-        if length == 0 or len(self.keys) == 0:
+        if length == 0:
             return np.full(len(grams), _UNIFORM)
         distinct, back = _distinct(grams & _mask(length))
-        share = self._find(label, 2 * length, distinct, 0.0)
-        back_off = self._find(label, 2 * length + 1, distinct >> 8, 1.0)
+        share = self.find(label, 2 * length, distinct, 0.0)
+        back_off = self.find(label, 2 * length + 1, distinct >> 8, 1.0)
         return (share + back_off * self.probabilities(label, distinct, length - 1))[back]
 
 
+def _collect_arrays(entries: DataFrame) -> HashArrays:
+    keys, weights = (column.to_numpy() for column in entries.toArrow())
+    order = np.argsort(keys)
+    return HashArrays(keys[order], weights[order])
+
+
+def _most_used(grams: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``, found from a histogram of its log."""
+    level = F.floor(8 * F.log("count"))
+    lowest, admitted = None, 0
+    for value, rows in sorted(grams.groupBy(level).agg(F.count("*")).collect(), reverse=True):
+        if (admitted := admitted + rows) <= limit:
+            lowest = value
+    return grams.where(level >= F.lit(lowest))
+
+
+def _partial_sums(
+    frequent: HashArrays, label: int, rows: pa.RecordBatch, owners: np.ndarray, grams: np.ndarray
+) -> pa.RecordBatch:
+    """Add each text's number of n-grams, the log sum of the frequent ones, and the rare ones."""
+    distinct, back = _distinct(grams)
+    logs = np.log(frequent.find(label, 0, distinct, np.nan), dtype=float)[back]
+    is_rare = np.isnan(logs)
+    bounds = np.searchsorted(owners[is_rare], np.arange(len(rows) + 1)).astype(np.int32)
+    log_sums = np.bincount(owners, np.where(is_rare, 0, logs), len(rows)).astype(float)
+    return (
+        rows.append_column("count", pa.array(np.bincount(owners, minlength=len(rows))))
+        .append_column("log_sum", pa.array(log_sums))
+        .append_column("rare", pa.ListArray.from_arrays(bounds, grams[is_rare]))
+    )
+
+
 def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     """N-grams of every length. Below the longest, one counts the distinct bytes seen before it."""
     tiers = [counts.withColumn("length", F.lit(order))]
@@ -146,10 +181,7 @@ class KneserNeyModel:
 
     def hash_arrays(self) -> HashArrays:
         """The whole model in memory. The caller answers for its size."""
-        stored = self.entries.toArrow()
-        keys = stored["key"].to_numpy()
-        order = np.argsort(keys)
-        return HashArrays(keys[order], stored["weight"].to_numpy()[order])
+        return _collect_arrays(self.entries)
 
     def score(
         self,
@@ -161,13 +193,14 @@ class KneserNeyModel:
     ) -> DataFrame:
         """Add or replace ``perplexity``, per byte of the whole text, under the row's language.
 
-        A model within ``max_broadcast_entries`` is sent to the tasks and searched there; a larger
-        one is joined to the texts' n-grams, with the same result. A null text is scored as the
-        empty one, by how likely a text is to end at once. An unknown language gives 255.
+        A model within ``max_broadcast_entries`` is sent to the tasks and searched there. Of a
+        larger one, the tasks get the probabilities of that many of the most used n-grams, and only
+        the rare rest is joined; the result is the same. A null text is scored as the empty one, by
+        how likely a text is to end at once. An unknown language gives 255.
         """
         if self.entries.count() <= max_broadcast_entries:
             return self._score_in_tasks(docs, text, lang)
-        return self._score_by_joins(docs, text, lang)
+        return self._score_by_joins(docs, text, lang, max_broadcast_entries)
 
     def _score_in_tasks(self, docs: DataFrame, text: str, lang: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(vars(self.hash_arrays()))
@@ -190,29 +223,33 @@ class KneserNeyModel:
         perplexity = F.arrow_udf(of_batch, "double")(F.xxhash64(lang), utf8(text))
         return docs.withColumn("perplexity", perplexity)
 
-    def _score_by_joins(self, docs: DataFrame, text: str, lang: str) -> DataFrame:
-        order, content = self.order, spare_name(docs, "_content")
+    def _score_by_joins(self, docs: DataFrame, text: str, lang: str, limit: int) -> DataFrame:
+        order, label = self.order, F.xxhash64(lang)
+        needed = materialize(count_grams(docs, label, text, partial(_grams, order=order)))
+        known = materialize(self._probabilities(needed))
+        frequent = _most_used(known, limit).select(_key(F.lit(0), F.col("gram")), "probability")
+        shared = docs.sparkSession.sparkContext.broadcast(vars(_collect_arrays(frequent)))
 
-        def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            arrays = HashArrays(**shared.value)
             for batch in batches:
-                rows = batch.drop_columns("text")
-                for block in blocks(batch["text"]):
-                    for owners, grams in _grams(block, order):
-                        distinct, codes = _distinct(grams)
-                        pairs, counts = np.unique(owners << 32 | codes, return_counts=True)
-                        found = rows.take(pairs >> 32).append_column("count", pa.array(counts))
-                        yield found.append_column("gram", pa.array(distinct[pairs & _mask(4)]))
-                    rows = rows[len(block) :]
-
-        label = F.xxhash64(lang)
+                for value, numbers in by_label(batch["label"]):
+                    rows = batch.take(numbers)
+                    for block in blocks(rows["text"]):
+                        own, rows = rows[: len(block)].drop_columns("text"), rows[len(block) :]
+                        for owners, grams in _grams(block, order):
+                            yield _partial_sums(arrays, value.as_py(), own, owners, grams)
+
+        content = spare_name(docs, "_content")
         keyed = docs.withColumn(content, F.unhex(F.concat(F.hex(label), F.md5(utf8(text)))))
         texts = keyed.select(content, label.alias("label"), utf8(text).alias("text"))
-        schema = f"{content} binary, label long, count long, gram long"
-        uses = materialize(texts.mapInArrow(list_grams, schema))
-        known = materialize(self._probabilities(uses.select("label", "gram").distinct()))
-        mean_log = F.sum(F.col("count") * F.log("probability")) / F.sum("count")
-        by_text = attach(uses, Lookup(known, ["label", "gram"])).groupBy(content)
-        scores = materialize(by_text.agg(F.exp(-mean_log).alias("perplexity")))
+        schema = f"{content} binary, label long, count long, log_sum double, rare array<long>"
+        sums = materialize(texts.mapInArrow(add_up, schema))
+        rare = sums.select(content, "label", F.explode("rare").alias("gram"))
+        joined = attach(rare, Lookup(known.drop("count"), ["label", "gram"]))
+        terms = union_all([sums, joined.withColumn("log_sum", F.log("probability"))])
+        perplexity = F.exp(-F.sum("log_sum") / F.sum("count")).alias("perplexity")
+        scores = materialize(terms.groupBy(content).agg(perplexity))
         return attach(keyed.drop("perplexity"), Lookup(scores, [content])).drop(content)
 
     def _probabilities(self, grams: DataFrame) -> DataFrame:
@@ -230,4 +267,4 @@ class KneserNeyModel:
             probability = share + back_off * probability
         probes = grams.select("*", F.posexplode(F.array(*keys)).alias("probe", "key"))
         answered = attach(probes, Lookup(self.entries, ["key"]))
-        return answered.groupBy("label", "gram").agg(probability.alias("probability"))
+        return answered.groupBy(*grams.columns).agg(probability.cast("float").alias("probability"))
