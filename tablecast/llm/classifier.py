@@ -138,16 +138,17 @@ def fit_classifier(
 ) -> TextClassifier:
     """Learn the column ``label`` of ``labels`` from the texts of the matching ``docs``.
 
-    Labels other than 0 and 1, null keys and labels without a document are ignored, and a repeated
-    example counts once. Without any example all weights are 0. The model depends on neither the
-    storage order nor the size of the cluster.
+    Labels other than 0 and 1, null keys and labels without a document are ignored. A repeated key
+    counts once per label, with the first of its texts in byte order. Without any example all
+    weights are 0. The model depends on neither the storage order nor the size of the cluster.
     """
     texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"))
     marked = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int"))
     usable = marked.toDF("key", "label").join(texts.select("key"), "key", "left_semi").distinct()
     drawn = usable.orderBy(F.xxhash64(F.lit(settings.seed), "key"), "label")
     sample = F.broadcast(drawn.limit(settings.max_examples))
-    examples = materialize(texts.join(sample, "key").distinct())
+    matched = texts.join(sample, "key").groupBy("key", "label")
+    examples = materialize(matched.agg(F.min("text").alias("text")))
 
     shards = math.ceil(examples.count() / settings.examples_per_shard)
     state = np.zeros((2, settings.width))
