@@ -28,7 +28,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs.__all__, metavar="JOB")
     parser.add_argument("--input", required=True, metavar="DIR", help="holds the input tables")
     parser.add_argument(
-        "--output", metavar="DIR", help="keeps the job's outputs, and its result as JOB_result"
+        "--output",
+        metavar="DIR",
+        help="keeps the job's outputs, and as JOB_result its result unless that is one of them",
     )
     parser.add_argument("--separator", default=",", metavar="CHAR", help="of CSV inputs")
     parser.add_argument(
@@ -81,6 +83,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"tablecast {request.job}")
     folder = CsvFolder(request.input, request.separator, request.multi_line)
     result = job(spark, folder, **arguments)
-    if request.output:
-        result = Workspace(spark, request.output).write(f"{request.job}_result", result)
+    if request.output and not (output := Workspace(spark, request.output)).holds(result):
+        result = output.write(f"{request.job}_result", result)
     result.show(truncate=40)

@@ -125,8 +125,8 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
         if lookup.is_small:
             joined = joined.join(F.broadcast(table), keys, lookup.how)
             continue
-        if _stored_bytes(rows.select(*keys)) < _stored_bytes(table) and are_few(*keys):
-            table = table.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
+        if _stored_bytes(rows[keys]) < _stored_bytes(table[keys]) and are_few(*keys):
+            table = table.join(F.broadcast(rows[keys]), keys, "left_semi")
         if salting is None or salting.keys != keys:
             salting = _Salting(rows, keys)
             joined = salting.with_one_salt(joined)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecast.session import map_concurrently
 from tablecast.sources.csv_files import write_csv
+from tablecast.sources.files import Folder
 from tablecast.sources.scratch import scratch_path
 from tablecast.sources.tables import Output, Table
 
@@ -44,6 +45,15 @@ class Workspace:
         """Whether anything complete is stored under ``name``."""
         return self.output(name).exists()
 
+    def holds(self, df: DataFrame) -> bool:
+        """Whether ``df`` is nothing but the columns of some files in this folder."""
+        plan, files = df._jdf.queryExecution().optimizedPlan(), df.inputFiles()
+        if plan.nodeName() == "Project" and plan.outputSet().subsetOf(plan.child().outputSet()):
+            plan = plan.child()
+        inside = f"{Folder(self.spark, self.path).uri()}/".replace(":///", ":/")
+        is_scan = plan.nodeName() == "LogicalRelation" and bool(files)
+        return is_scan and all(file.replace(":///", ":/").startswith(inside) for file in files)
+
     def table(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> Table:
         """The table called ``name``; see :class:`Table` for ``merge``."""
         return Table(self.spark, f"{self.path}/{name}", merge)

@@ -33,3 +33,8 @@ def test_the_help_describes_every_job(capsys):
         cli.main(["--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in jobs.__all__)
+
+
+def test_a_result_that_the_job_has_stored_is_not_copied(spark, awkward_dir, tmp_path):
+    cli.main(["reservation_daily_rollup", "--input", awkward_dir, "--output", str(tmp_path)])
+    assert [path.name for path in tmp_path.iterdir()] == ["reservation_totals"]
