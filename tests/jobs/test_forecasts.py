@@ -51,7 +51,9 @@ def assert_near_weekday_means(forecast, requests):
     assert 0.02 < rms(np.log1p(known.visitors) - np.log1p(known.mean_visitors)) < 0.35
 
 
-def test_the_submission_resumes_and_delivers(spark, data_dir, tmp_path, requests, monkeypatch):
+def test_the_submission_resumes_and_delivers(
+    spark, data_dir, tmp_path, requests, labelled, monkeypatch
+):
     settings = BoostingSettings(max_depth=5, learning_rate=0.5)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         record_calls(patch, BoostingData, "fit", lambda *_: True)
