@@ -146,8 +146,9 @@ class Vocabulary:
             if not (plain := _PLAIN_WORD.fullmatch(word)):
                 return encode(f" {word}")
             letters, rest = plain.groups()
-            ids = _packed([token.id for token in tokenize(spell(letters))])
-            return ids + unspaced[rest] if rest else ids
+            if rest:
+                return recall(letters) + unspaced[rest]
+            return _packed([token.id for token in tokenize(spell(letters))])
 
         recall = _Memory(encode_after_space, REMEMBERED_WORDS).__getitem__
 
