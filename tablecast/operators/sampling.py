@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.operators.joins import dense_grid
-from tablecast.operators.ordering import with_row_number
+from tablecast.operators.ordering import sort_into_ranges, with_row_number, with_running_totals
 from tablecast.session import shuffle_partitions
 from tablecast.sources.scratch import materialize
 
@@ -167,6 +167,29 @@ def contiguous_folds(df: DataFrame, folds: int, order_by: Sequence[Column | str]
     return numbered.withColumn("fold", sum((F.col("row_no") >= at).cast("int") for at in starts))
 
 
+def period_folds(
+    df: DataFrame, folds: int, period: str, order_by: Sequence[Column | str]
+) -> DataFrame:
+    """Add the ``fold`` of :func:`contiguous_folds` in the order of ``period``, then ``order_by``.
+
+    ``period`` names a column without nulls, such as a day. Counting its values finds the few periods
+    in which a fold begins, and only their rows are sorted. All others stay where they are.
+    """
+    own, rows, through = F.col(period), F.col("_rows"), F.col("_through")
+    sizes = sort_into_ranges(df.groupBy(period).agg(F.count("*").alias("_rows")), [period])
+    starts = fold_starts(sizes.agg(F.sum(rows)).first()[0] or 0, folds)
+    places = F.transform(F.lit(starts).cast("array<long>"), lambda at: at - (through - rows))
+    placed = with_running_totals(sizes, {"_through": rows}).withColumn("_at", F.explode(places))
+    cuts = placed.where(F.col("_at").between(0, rows - 1)).select(period, "_at").collect()
+
+    is_cut = own.isin([value for value, _ in cuts])
+    ranked = with_row_number(df.where(is_cut), order_by, "_at", within=period)
+    unsorted = df.where(~is_cut).withColumn("_at", F.lit(0))
+    passed = [(own > value) | ((own == value) & (F.col("_at") >= at)) for value, at in cuts]
+    fold = sum((is_past.cast("int") for is_past in passed), F.lit(0))
+    return unsorted.unionByName(ranked).withColumn("fold", fold).drop("_at")
+
+
 def minibatches(df: DataFrame, batch_size: int, epochs: int, seed: int) -> DataFrame:
     """Every row once per ``epoch``, with its ``row_no`` and ``batch_id`` in that epoch's order.
 

@@ -20,15 +20,15 @@ from tablecast.models import boosting, search, trees
 from tablecast.models.boosting import BoostedTrees, BoostingData, BoostingSettings, RoundErrors
 from tablecast.models.settings import changed, require_whole
 from tablecast.operators import metrics
-from tablecast.operators.sampling import contiguous_folds, shuffled_folds
+from tablecast.operators.sampling import shuffled_folds
 from tablecast.plans.forecast.features import ExtraFeatures, FeatureTables
 from tablecast.plans.reservations.totals import Reservations
 from tablecast.plans.visits.history import (
     HORIZON_DAYS,
     STORE_DAY,
     backtest_cutoff,
-    chronological,
     counted,
+    with_time_folds,
 )
 from tablecast.plans.visits.splits import FOLDS, SEED
 from tablecast.sources.inputs import Inputs
@@ -134,7 +134,7 @@ class BoostedTraining:
     @cached_property
     def _fold_results(self) -> list[list[tuple[float, int]]]:
         rounds, settings = self.rounds, self.plan.settings
-        dealt = contiguous_folds(counted(self.visits), FOLDS, chronological())
+        dealt = with_time_folds(counted(self.visits), FOLDS)
         with self._data(self.tables.history(dealt), FOLDS) as data:
             return search.evaluate_once(
                 self.workspace,

@@ -13,7 +13,6 @@ from tablecast.operators import metrics
 from tablecast.operators.columns import aggregate_to_rows
 from tablecast.operators.joins import Lookup, attach, dense_grid, store_if_large
 from tablecast.operators.ordering import with_row_number
-from tablecast.operators.sampling import contiguous_folds
 from tablecast.operators.summaries import (
     FREQUENCY,
     exact_summary,
@@ -25,8 +24,8 @@ from tablecast.plans.visits.history import (
     STORE_DAY,
     STORE_WEEKDAY,
     backtest_cutoff,
-    chronological,
     counted,
+    with_time_folds,
     with_weekday,
 )
 from tablecast.plans.visits.splits import FOLDS
@@ -128,7 +127,7 @@ def baseline_statistic_search(
     visits = counted(Inputs(spark, input_dir)["air_visit_data"])
     cell = [*STORE_WEEKDAY, "fold"]
     held_out = materialize(
-        with_weekday(contiguous_folds(visits, folds, chronological()))
+        with_weekday(with_time_folds(visits, folds))
         .groupBy(*cell, "visitors")
         .agg(F.count("*").alias(FREQUENCY))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablecast.functions.dates import calendar_parts
 from tablecast.operators.joins import Lookup, attach
 from tablecast.operators.ordering import first_rows
+from tablecast.operators.sampling import period_folds
 from tablecast.preprocessing.encoding import CategoryEncoder
 from tablecast.sources.inputs import Inputs
 
@@ -24,6 +25,11 @@ def chronological() -> list[Column]:
     return [F.asc("visit_date"), F.asc("air_store_id"), F.asc_nulls_last("visitors")]
 
 
+def with_time_folds(visits: DataFrame, folds: int) -> DataFrame:
+    """Add ``fold``: consecutive spans of :func:`chronological` order, equal to within one row."""
+    return period_folds(visits, folds, "visit_date", chronological()[1:])
+
+
 def counted(visits: DataFrame) -> DataFrame:
     """The rows that can serve as labels: those with a count that is not negative."""
     return visits.where(F.col("visitors") >= 0)

@@ -78,6 +78,20 @@ def test_the_first_folds_take_the_spare_rows(spark, rows, expected):
     assert [fold for *_, fold in rows_of(contiguous)] == in_order
 
 
+@pytest.mark.parametrize("rows", [0, 3, 203])
+def test_period_folds_equal_those_of_a_full_sort(spark, as_if_large, rows):
+    # Day 7 holds half of the rows, and its copies lie on both sides of several cuts.
+    visits = spark.range(rows).selectExpr("if(id % 2 = 0, 7, id % 19) AS day", "id % 3 AS store")
+    expected = sampling.contiguous_folds(visits, 5, ["day", "store"]).drop("row_no")
+    assert rows_of(sampling.period_folds(visits, 5, "day", ["store"])) == rows_of(expected)
+
+
+def test_period_folds_store_only_the_periods_that_are_cut(spark):
+    visits = spark.range(1000).withColumn("day", F.col("id") % 100)
+    stored = sampling.period_folds(visits, 3, "day", ["id"]).inputFiles()
+    assert sizes(spark.read.parquet(*stored), "day") == {33: 10, 66: 10}
+
+
 @settings(database=None, deadline=None)
 @given(st.integers(0, 500), st.integers(2, 12))
 def test_fold_starts_agree_with_an_even_split(rows, folds):
