@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,25 +18,23 @@ from tablecast.sources.inputs import CsvFolder
 from tablecast.sources.workspace import Workspace
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = [f"  {name}\n      {_summary(getattr(jobs, name))}" for name in jobs.__all__]
+def job_parser(command: str, registry: ModuleType) -> argparse.ArgumentParser:
+    """The options of a command that runs any one of the jobs that ``registry`` exports."""
+    names = registry.__all__
+    summaries = [f"  {name}\n      {_summary(getattr(registry, name))}" for name in names]
     parser = argparse.ArgumentParser(
-        prog="tablecast",
+        prog=command,
         description="Run one job on the tables in a folder, and show the start of its result.",
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=jobs.__all__, metavar="JOB")
+    parser.add_argument("job", choices=names, metavar="JOB")
     parser.add_argument("--input", required=True, metavar="DIR", help="holds the input tables")
     parser.add_argument(
         "--output",
         metavar="DIR",
         help="keeps the job's outputs, and as JOB_result its result unless that is one of them",
     )
-    parser.add_argument("--separator", default=",", metavar="CHAR", help="of CSV inputs")
-    parser.add_argument(
-        "--multi-line", action="store_true", help="quoted fields of CSV inputs may span lines"
-    )
     parser.add_argument(
         "--set",
         action="append",
@@ -70,19 +69,29 @@ def job_arguments(job: Callable, assignments: Sequence[str], output: str | None)
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` asks for."""
-    parser = _parser()
-    request = parser.parse_args(argv)
-    job = getattr(jobs, request.job)
+def run_job(
+    job: Callable, folder: str | CsvFolder, request: argparse.Namespace, refuse: Callable
+) -> None:
+    """Run ``job`` with the options of :func:`job_parser`; ``refuse`` is told of a wrong one."""
     try:
         arguments = job_arguments(job, request.set, request.output)
     except ValueError as problem:
-        parser.error(f"--set: {problem}")
+        refuse(f"--set: {problem}")
 
     spark = SparkSession.getActiveSession() or build_session(f"tablecast {request.job}")
-    folder = CsvFolder(request.input, request.separator, request.multi_line)
     result = job(spark, folder, **arguments)
     if request.output and not (output := Workspace(spark, request.output)).holds(result):
         result = output.write(f"{request.job}_result", result)
     result.show(truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that ``argv`` asks for."""
+    parser = job_parser("tablecast", jobs)
+    parser.add_argument("--separator", default=",", metavar="CHAR", help="of CSV inputs")
+    parser.add_argument(
+        "--multi-line", action="store_true", help="quoted fields of CSV inputs may span lines"
+    )
+    request = parser.parse_args(argv)
+    folder = CsvFolder(request.input, request.separator, request.multi_line)
+    run_job(getattr(jobs, request.job), folder, request, parser.error)
