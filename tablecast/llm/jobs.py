@@ -25,6 +25,19 @@ from tablecast.llm.tokens import Vocabulary
 from tablecast.llm.warc import read_archives, write_archives
 from tablecast.sources.scratch import scratch_path
 
+__all__ = [
+    "archived_pages",
+    "language_predictions",
+    "license_findings",
+    "near_duplicate_groups",
+    "nearest_embeddings",
+    "packed_pieces",
+    "perplexity_verdicts",
+    "quality_scores",
+    "source_mixture",
+    "stored_tokens",
+]
+
 SEQUENCE_LENGTH = 2048
 MIN_QUALITY_SCORE = 0.7
 
