@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.llm.arrays import hash_longs
-from tablecast.llm.kneser_ney import KneserNeyModel
+from tablecast.llm.kneser_ney import MAX_BROADCAST_ENTRIES, KneserNeyModel
 from tablecast.llm.texts import hash_word_grams, hash_words, utf8, with_measures
 from tablecast.operators.joins import Lookup, attach
 from tablecast.sources.scratch import materialize
@@ -80,15 +80,15 @@ def perplexity_bands(scored: DataFrame, below: float = 3.0, above: float = 3.0)
     )
 
 
-def _cross_scored(docs: DataFrame) -> DataFrame:
+def _cross_scored(docs: DataFrame, **options: int) -> DataFrame:
     """Score each half of a language's texts with the model of the other half.
 
     A model knows its own texts by heart, and noise best of all. Copies fall into the same half.
     """
     half = F.xxhash64(utf8("text")) > 0
     model = KneserNeyModel.fit(docs.withColumn("part", F.struct("lang", half)), lang="part")
-    swapped = with_text_counts(docs).withColumn("part", F.struct("lang", ~half))
-    return model.score(swapped, lang="part").drop("part")
+    swapped = docs.withColumn("part", F.struct("lang", ~half))
+    return model.score(swapped, lang="part", **options).drop("part")
 
 
 def judge_quality(
@@ -98,6 +98,7 @@ def judge_quality(
     *,
     min_words: int = 50,
     max_repeat_percent: int = 50,
+    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
 ) -> DataFrame:
     """One verdict per row of ``docs``, which has ``doc_id``, ``text`` and ``lang``.
 
@@ -105,18 +106,20 @@ def judge_quality(
     ``kept`` (not that, and inside the band), ``lang``, ``perplexity`` and the band's two ends. By
     default all of ``docs`` are counted, into models that never score a text they have seen, and the
     bands come from all distinct texts that pass the base rules. Pass a model of a trusted corpus,
-    or a table like :func:`perplexity_bands`, to use those instead.
+    or a table like :func:`perplexity_bands`, to use those instead. No text is shuffled, on either
+    side of ``max_broadcast_entries``; see :meth:`KneserNeyModel.score`.
 
     Null and empty texts fail the base rules. A null language is a language of its own, and one
     without a band is judged by the base rules alone. The ends belong to a band. Repeated rows get
     a verdict each, other columns are ignored, and an empty table gives an empty one.
     """
-    docs = docs.select("doc_id", "text", "lang")
-    scored = model.score(with_text_counts(docs)) if model else _cross_scored(docs)
+    # Nothing reads the text after scoring, so that it stays out of the joins of a large model.
+    docs = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("digest"))
+    score = model.score if model else _cross_scored
+    scored = score(with_text_counts(docs), max_broadcast_entries=max_broadcast_entries)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
-    marked = scored.withColumns({"base_failed": failed, "digest": F.xxhash64("text")})
-    measured = materialize(marked.drop("text"))
+    measured = materialize(scored.drop("text").withColumn("base_failed", failed))
     if bands is None:
         # Copies count once, or a large group of them would pull a band tight around itself.
         texts = measured.where("NOT base_failed").groupBy("lang", "digest")
