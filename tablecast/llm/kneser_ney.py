@@ -226,8 +226,9 @@ class KneserNeyModel:
     def _score_by_joins(self, docs: DataFrame, text: str, lang: str, limit: int) -> DataFrame:
         order, label = self.order, F.xxhash64(lang)
         needed = materialize(count_grams(docs, label, text, partial(_grams, order=order)))
-        known = materialize(self._probabilities(needed))
-        frequent = _most_used(known, limit).select(_key(F.lit(0), F.col("gram")), "probability")
+        known = materialize(self._probabilities(needed, order))
+        entry = _key(F.lit(0), F.col("gram")), F.col("probability").cast("float")
+        frequent = _most_used(known, limit).select(*entry)
         shared = docs.sparkSession.sparkContext.broadcast(vars(_collect_arrays(frequent)))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,19 +253,24 @@ class KneserNeyModel:
         scores = materialize(terms.groupBy(content).agg(perplexity))
         return attach(keyed.drop("perplexity"), Lookup(scores, [content])).drop(content)
 
-    def _probabilities(self, grams: DataFrame) -> DataFrame:
-        keys, probability = [], F.lit(_UNIFORM)
-
-        def weight_of(key: Column, absent: float) -> Column:
-            keys.append(key)
-            found = F.max(F.when(F.col("probe") == len(keys) - 1, F.col("weight").cast("double")))
-            return F.coalesce(found, F.lit(absent))
-
-        for length in range(1, self.order + 1):
-            gram = F.col("gram").bitwiseAND(_mask(length))
-            share = weight_of(_key(F.lit(2 * length), gram), 0.0)
-            back_off = weight_of(_key(F.lit(2 * length + 1), F.shiftright(gram, 8)), 1.0)
-            probability = share + back_off * probability
-        probes = grams.select("*", F.posexplode(F.array(*keys)).alias("probe", "key"))
-        answered = attach(probes, Lookup(self.entries, ["key"]))
-        return answered.groupBy(*grams.columns).agg(probability.cast("float").alias("probability"))
+    def _probabilities(self, grams: DataFrame, length: int) -> DataFrame:
+        """Add ``probability`` to distinct n-grams, working out that of each shared suffix once.
+
+        At most 256 n-grams have the same suffix or context, so none of these joins has a hot key.
+        """
+        if length == 0:
+            return grams.withColumn("probability", F.lit(_UNIFORM))
+        gram = F.col("gram")
+        linked = grams.withColumn("suffix", gram.bitwiseAND(_mask(length - 1)))
+        suffixes = materialize(linked.selectExpr("label", "suffix AS gram").distinct())
+        shorter = self._probabilities(suffixes, length - 1).toDF("label", "suffix", "shorter")
+        linked = linked.join(shorter, ["label", "suffix"])
+        keys = {
+            "share": _key(F.lit(2 * length), gram),
+            "back_off": _key(F.lit(2 * length + 1), F.shiftright(gram, 8)),
+        }
+        for name, key in keys.items():
+            weights = self.entries.select("key", F.col("weight").alias(name))
+            linked = linked.withColumn("key", key).join(weights, "key", "left")
+        probability = F.zeroifnull("share") + F.coalesce("back_off", F.lit(1.0)) * F.col("shorter")
+        return linked.select(*grams.columns, probability.alias("probability"))
