@@ -3,16 +3,27 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input folder, and works on all
 that the stage before it kept. All but the last return the columns of ``docs``. Null texts count as
 empty, and an empty table passes through every stage.
+
+From the command line: ``python corpus_pipeline.py training_sequences --input DIR --output DIR``.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.cli import job_parser, run_job
 from tablecast.llm import jobs
 from tablecast.llm.simhash import drop_near_duplicates
-from tablecast.sources.scratch import materialize
+from tablecast.sources.files import Folder
+from tablecast.sources.literals import literal_table
+from tablecast.sources.workspace import Workspace
+
+__all__ = ["run", "stage_report", "training_sequences"]
 
 # Below this, nearly all of a text's frequent n-grams are foreign to every known language.
 MIN_LANGUAGE_SCORE = 0.2
@@ -67,9 +78,64 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored for the next."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def _workspace(spark: SparkSession, sf_dir: str, output_dir: str | None) -> Workspace:
+    """Where the stages' results go. One counts as finished only for the same inputs and rules."""
+    if output_dir is None:
+        return Workspace(spark)
+    folder = Folder(spark, sf_dir)
+    inputs = [folder.signature(f"{name}.parquet") for name in ("documents", "labels")]
+    rules = MIN_LANGUAGE_SCORE, jobs.MIN_QUALITY_SCORE, jobs.DOMAINS, jobs.RECIPE
+    names = [name for name, _ in STAGES]
+    return Workspace(spark, output_dir, (inputs, names, rules, jobs.SEQUENCE_LENGTH))
+
+
+def _tables(
+    workspace: Workspace, sf_dir: str, stages: Sequence[tuple[str, Callable]]
+) -> list[DataFrame]:
+    """The documents, and then the stored result of each stage."""
+    spark = workspace.spark
+    tables = [jobs.read_table(spark, sf_dir, "documents")]
+    for name, stage in stages:
+        tables.append(workspace.write_once(name, partial(stage, spark, tables[-1], sf_dir)))
+    return tables
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and list where each piece is packed.
+
+    Each result is stored as Parquet under its stage's name and read again by the next stage. With
+    an ``output_dir`` they are kept, and a stopped run resumes after its last finished stage.
+    """
+    return _tables(_workspace(spark, sf_dir, output_dir), sf_dir, STAGES)[-1]
+
+
+def training_sequences(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the sequences that ``run`` describes, with their token ids, as ``sequences``.
+
+    Given the same ``output_dir``, the two share all stages before the packing.
+    """
+    workspace = _workspace(spark, sf_dir, output_dir)
+    mixed = _tables(workspace, sf_dir, STAGES[:-1])[-1]
+    return workspace.write_once("sequences", partial(jobs.sequences_of, mixed))
+
+
+def stage_report(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the rows that enter and leave each stage, running those that are not finished."""
+    tables = _tables(_workspace(spark, sf_dir, output_dir), sf_dir, STAGES)
+    counts = [table.count() for table in tables]
+    rows = [(n + 1, name, *counts[n : n + 2]) for n, (name, _) in enumerate(STAGES)]
+    return literal_table(spark, rows, "stage_no int, stage string, rows_in long, rows_out long")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that ``argv`` asks for."""
+    registry = sys.modules[__name__]
+    parser = job_parser("corpus_pipeline", registry)
+    request = parser.parse_args(argv)
+    run_job(getattr(registry, request.job), request.input, request, parser.error)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,14 +7,15 @@ shard of the examples, and the tasks' states are averaged.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.llm.model_files import read_model, write_model
 from tablecast.llm.texts import blocks, hash_word_grams, hash_words, utf8, with_measures
 from tablecast.sources.scratch import materialize
 
@@ -97,6 +98,21 @@ class TextClassifier:
     settings: FtrlSettings
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the settings and the weights that are not 0 in a new folder."""
+        used = np.flatnonzero(self.weights)
+        rows = pa.table({"feature": used, "weight": self.weights[used]})
+        write_model(spark, path, type(self), asdict(self.settings), rows)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TextClassifier:
+        """The classifier that :meth:`save` stored."""
+        stored, rows = read_model(spark, path, cls)
+        settings = FtrlSettings(**stored)
+        weights = np.zeros(settings.width)
+        weights[rows["feature"].to_numpy()] = rows["weight"].to_numpy()
+        return cls(settings, weights)
+
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """For each text, the sigmoid of its sparse dot product with the weights."""
         rows, columns, values = self.settings.features(texts)

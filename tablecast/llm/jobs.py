@@ -17,7 +17,7 @@ from tablecast.llm.language import fit_profiles, identify_language
 from tablecast.llm.licenses import scan_licenses
 from tablecast.llm.mixing import Level, Recipe, mix, word_count
 from tablecast.llm.neighbours import NeighbourSearch
-from tablecast.llm.packing import cut_into_pieces, pack
+from tablecast.llm.packing import assemble_sequences, cut_into_pieces, pack
 from tablecast.llm.quality_rules import judge_quality
 from tablecast.llm.simhash import group_near_duplicates
 from tablecast.llm.token_store import read_tokens, write_tokens
@@ -90,13 +90,22 @@ def mixture_of(
     return mix(docs.withColumns(columns), recipe)
 
 
+def _pieces_of(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=0, folder=tokenizer_dir)
+    return cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH)
+
+
 def placements_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of ``docs`` in the packed sequences, with a checksum of its ids."""
-    vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=0, folder=tokenizer_dir)
-    pieces = cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH)
+    pieces = _pieces_of(docs, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def sequences_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that :func:`placements_of` describes, each with its token ids."""
+    return assemble_sequences(pack(_pieces_of(docs, tokenizer_dir), SEQUENCE_LENGTH))
+
+
 def source_mixture(spark: SparkSession, input_dir: str, *, recipe: Recipe = RECIPE) -> DataFrame:
     """List the documents that a mixture to target weights reads, once for each epoch."""
     mixed = mixture_of(read_table(spark, input_dir, "documents"), recipe)

@@ -29,6 +29,8 @@ MAX_BROADCAST_ENTRIES = 8_000_000
 # Two bytes that UTF-8 never uses mark where a text starts and ends. A start is never predicted.
 _START, _END = b"\xff", b"\xfe"
 _UNIFORM = 1 / 255
+# The labels of a language's two halves differ in this bit, which lies above every slot's.
+_HALF_BIT = 2**62
 
 
 def _mask(length: int) -> int:
@@ -45,6 +47,12 @@ def _grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield owners[predicted], (last_eight & _mask(order))[predicted]
 
 
+def _counts(docs: DataFrame, label: Column, text: str, order: int) -> DataFrame:
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"order must lie between 1 and {MAX_ORDER}")
+    return materialize(count_grams(docs, label, text, partial(_grams, order=order)))
+
+
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     coded = pa.array(values).dictionary_encode()
     return coded.dictionary.to_numpy(), coded.indices.to_numpy()
@@ -173,12 +181,38 @@ class KneserNeyModel:
         cls, docs: DataFrame, order: int = 5, *, text: str = "text", lang: str = "lang"
     ) -> KneserNeyModel:
         """Count all texts, repeated rows as often as they occur. Null is a language of its own."""
-        if not 1 <= order <= MAX_ORDER:
-            raise ValueError(f"order must lie between 1 and {MAX_ORDER}")
-        counts = count_grams(docs, F.xxhash64(lang), text, partial(_grams, order=order))
-        grams = materialize(_adjusted_counts(materialize(counts), order))
+        return cls._from_counts(_counts(docs, F.xxhash64(lang), text, order), order)
+
+    @classmethod
+    def _from_counts(cls, counts: DataFrame, order: int) -> KneserNeyModel:
+        grams = materialize(_adjusted_counts(counts, order))
         return cls(materialize(_entries(grams).sortWithinPartitions("key")), order)
 
+    @classmethod
+    def cross_score(
+        cls,
+        docs: DataFrame,
+        order: int = 5,
+        *,
+        text: str = "text",
+        lang: str = "lang",
+        max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    ) -> DataFrame:
+        """:meth:`score` each half of a language's texts with a model of the other half.
+
+        A model knows its own texts by heart, and noise best of all. The sign of a text's hash
+        chooses its half, so copies stay together. The corpus is counted once: the counts that make
+        one half's model are also the n-grams that the other model is asked about.
+        """
+        half = F.when(F.xxhash64(utf8(text)) > 0, _HALF_BIT).otherwise(0)
+        own = F.xxhash64(lang).bitwiseXOR(half)
+        counts = _counts(docs, own, text, order)
+        model, other = cls._from_counts(counts, order), own.bitwiseXOR(_HALF_BIT)
+        if model.entries.count() <= max_broadcast_entries:
+            return model._score_in_tasks(docs, text, other)
+        needed = counts.withColumn("label", F.col("label").bitwiseXOR(_HALF_BIT))
+        return model._score_by_joins(docs, text, other, needed, max_broadcast_entries)
+
     def hash_arrays(self) -> HashArrays:
         """The whole model in memory. The caller answers for its size."""
         return _collect_arrays(self.entries)
@@ -198,11 +232,13 @@ class KneserNeyModel:
         the rare rest is joined; the result is the same. A null text is scored as the empty one, by
         how likely a text is to end at once. An unknown language gives 255.
         """
+        label = F.xxhash64(lang)
         if self.entries.count() <= max_broadcast_entries:
-            return self._score_in_tasks(docs, text, lang)
-        return self._score_by_joins(docs, text, lang, max_broadcast_entries)
+            return self._score_in_tasks(docs, text, label)
+        needed = _counts(docs, label, text, self.order)
+        return self._score_by_joins(docs, text, label, needed, max_broadcast_entries)
 
-    def _score_in_tasks(self, docs: DataFrame, text: str, lang: str) -> DataFrame:
+    def _score_in_tasks(self, docs: DataFrame, text: str, label: Column) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(vars(self.hash_arrays()))
         order = self.order
 
@@ -215,17 +251,19 @@ class KneserNeyModel:
 
         def of_batch(labels: pa.Array, texts: pa.Array) -> pa.Array:
             found = np.empty(len(texts))
-            for label, rows in by_label(labels):
-                parts = [of_block(label.as_py(), block) for block in blocks(texts.take(rows))]
+            for value, rows in by_label(labels):
+                parts = [of_block(value.as_py(), block) for block in blocks(texts.take(rows))]
                 found[rows] = np.concatenate(parts)
             return pa.array(found)
 
-        perplexity = F.arrow_udf(of_batch, "double")(F.xxhash64(lang), utf8(text))
+        perplexity = F.arrow_udf(of_batch, "double")(label, utf8(text))
         return docs.withColumn("perplexity", perplexity)
 
-    def _score_by_joins(self, docs: DataFrame, text: str, lang: str, limit: int) -> DataFrame:
-        order, label = self.order, F.xxhash64(lang)
-        needed = materialize(count_grams(docs, label, text, partial(_grams, order=order)))
+    def _score_by_joins(
+        self, docs: DataFrame, text: str, label: Column, needed: DataFrame, limit: int
+    ) -> DataFrame:
+        """``needed`` counts the n-grams of ``docs`` under each ``label``."""
+        order = self.order
         known = materialize(self._probabilities(needed, order))
         entry = _key(F.lit(0), F.col("gram")), F.col("probability").cast("float")
         frequent = _most_used(known, limit).select(*entry)

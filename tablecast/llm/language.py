@@ -13,10 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecast.llm.arrays import merge_tallies, places_in_runs, spans
+from tablecast.llm.model_files import read_model, write_model
 from tablecast.llm.texts import count_grams, windows, with_measures
 from tablecast.sources.schemas import InputError
 from tablecast.sources.scratch import materialize
@@ -80,6 +81,18 @@ class LanguageProfiles:
     languages: np.ndarray
     ranks: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the profiles in a new folder."""
+        rows = pa.table({"gram": self.grams, "language": self.languages, "rank": self.ranks})
+        write_model(spark, path, type(self), {"names": self.names, "size": self.size}, rows)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageProfiles:
+        """The profiles that :meth:`save` stored."""
+        settings, rows = read_model(spark, path, cls)
+        columns = [column.to_numpy() for column in rows.sort_by("gram").columns]
+        return cls(settings["names"], settings["size"], *columns)
+
     def nearest(self, texts: list[bytes], text_profile_size: int) -> list:
         """Each text's nearest language, and one minus its distance over the largest possible."""
         owners, grams, ranks = _text_profiles(texts, min(text_profile_size, self.size))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecast.llm.arrays import hash_longs
 from tablecast.llm.kneser_ney import MAX_BROADCAST_ENTRIES, KneserNeyModel
-from tablecast.llm.texts import hash_word_grams, hash_words, utf8, with_measures
+from tablecast.llm.texts import hash_word_grams, hash_words, with_measures
 from tablecast.operators.joins import Lookup, attach
 from tablecast.sources.scratch import materialize
 
@@ -80,17 +80,6 @@ def perplexity_bands(scored: DataFrame, below: float = 3.0, above: float = 3.0)
     )
 
 
-def _cross_scored(docs: DataFrame, **options: int) -> DataFrame:
-    """Score each half of a language's texts with the model of the other half.
-
-    A model knows its own texts by heart, and noise best of all. Copies fall into the same half.
-    """
-    half = F.xxhash64(utf8("text")) > 0
-    model = KneserNeyModel.fit(docs.withColumn("part", F.struct("lang", half)), lang="part")
-    swapped = docs.withColumn("part", F.struct("lang", ~half))
-    return model.score(swapped, lang="part", **options).drop("part")
-
-
 def judge_quality(
     docs: DataFrame,
     model: KneserNeyModel | None = None,
@@ -115,7 +104,7 @@ def judge_quality(
     """
     # Nothing reads the text after scoring, so that it stays out of the joins of a large model.
     docs = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("digest"))
-    score = model.score if model else _cross_scored
+    score = model.score if model else KneserNeyModel.cross_score
     scored = score(with_text_counts(docs), max_broadcast_entries=max_broadcast_entries)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecast.operators.joins import Lookup
+from tablecast.operators.joins import Lookup, attach
 from tablecast.operators.merging import MergeRule, add_up
+from tablecast.operators.summaries import FREQUENCY, has_narrow_range, summarize_histogram
 from tablecast.plans.reservations.totals import TOTALS_KEY, Reservations, lead_and_guests
 from tablecast.plans.visits.baselines import forecast_errors, weekday_means, with_forecast
 from tablecast.plans.visits.history import (
@@ -45,25 +46,41 @@ def reservation_rollup_stream(
     )
 
 
+def _keep_largest(names: list[str]) -> dict[str, Column]:
+    """Combine values that only ever rise, so that a replayed batch changes nothing."""
+    return {name: F.max(name) for name in names}
+
+
 def weekday_stats_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each store's weekday statistics, exact median included, current as counts arrive.
 
-    The median's state is one counter per distinct visitor count, merged before the shuffle, so it
-    does not grow with a store's rows. Maintains the table ``weekday_statistics``.
+    The state is one entry of fixed size per store, weekday and visitor count, so even a store with
+    very many distinct counts is shared between tasks. The table ``weekday_histogram`` mirrors it,
+    and each batch summarises the groups that it touched into the table ``weekday_statistics``.
     """
     visits = with_weekday(Inputs(spark, input_dir).stream("air_visit_data", pace.files_per_batch))
-    statistics = visits.groupBy(*STORE_WEEKDAY).agg(
-        F.min("visitors").alias("min_visitors"),
-        F.avg("visitors").alias("mean_visitors"),
-        F.median("visitors").alias("median_visitors"),
-        F.max("visitors").alias("max_visitors"),
-        F.count("visitors").alias("count_observations"),
-        F.max("visit_date").alias("last_visit_date"),
+    # A merge needs keys without nulls, and a struct is one even around a null count.
+    counters = visits.groupBy(*STORE_WEEKDAY, F.struct("visitors").alias("bin")).agg(
+        F.count("visitors").alias(FREQUENCY), F.max("visit_date").alias("latest")
     )
-    workspace = Workspace(spark, output_dir)
-    return upsert_aggregate(statistics, STORE_WEEKDAY, workspace, "weekday_statistics", pace)
+    workspace, group = Workspace(spark, output_dir), list(STORE_WEEKDAY)
+    rule = MergeRule([*group, "bin"], _keep_largest)
+    histogram = workspace.table("weekday_histogram", rule)
+
+    def summarize(changed: DataFrame) -> DataFrame:
+        histogram.append(changed)
+        # Using ``changed`` again would run the batch's aggregation a second time.
+        written = histogram.read_writes(skip=histogram.latest().part_count - 1)
+        touched = Lookup(written.select(*group).distinct(), group, "inner")
+        versions = attach(histogram.read_writes(), touched)
+        narrow = has_narrow_range(versions.select("bin.visitors"), "visitors")
+        bins = rule.reduce(versions).withColumn("visitors", F.col("bin.visitors"))
+        dates = versions.groupBy(*group).agg(F.max("latest").alias("last_visit_date"))
+        return summarize_histogram(bins, group, "visitors", narrow).join(dates, group)
+
+    return upsert_aggregate(counters, group, workspace, "weekday_statistics", pace, summarize)
 
 
 def _pool_errors(names: list[str]) -> dict[str, Column]:

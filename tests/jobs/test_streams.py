@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor, wait
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from tests.support import (
     assert_rows,
     defined_result,
     frame,
+    largest_partition_share,
     read_input,
     record_calls,
     write_inputs,
@@ -81,6 +82,16 @@ def test_statistics(replay, data_dir, name, streamed):
     assert_rows(replay(getattr(jobs, name), *streamed), defined_result(name, data_dir))
 
 
+def test_a_store_with_many_distinct_counts_is_shared_between_tasks(
+    spark, tmp_path, output, as_if_large
+):
+    counts = [None, None, *(number**2 for number in range(4000))]
+    add_file(tmp_path, "air_visit_data", [("air_a", date(2024, 1, 1), n) for n in counts])
+    statistics = jobs.weekday_stats_stream(spark, tmp_path, output.path)
+    assert_rows(statistics, defined_result("weekday_stats_stream", tmp_path))
+    assert largest_partition_share(output.read("weekday_histogram")) < 0.6
+
+
 def test_daily_errors_are_pooled_across_batches(replay, data_dir):
     def history_first(visits):
         # The first run fixes the forecast, so it needs the earlier days and the latest one.

@@ -7,7 +7,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tablecast.llm.classifier import FtrlSettings, classify, fit_classifier
+from tablecast.llm.classifier import FtrlSettings, TextClassifier, classify, fit_classifier
+from tablecast.llm.language import LanguageProfiles
 from tablecast.sources.literals import literal_table
 from tests.llm.corpora import odd_rows, prose, texts_table, with_clashing
 from tests.support import assert_rows, frame
@@ -39,9 +40,8 @@ def model(docs, labels):
 
 
 def test_the_update_is_that_of_the_published_algorithm():
-    texts, labels = [
-        made_up_text(n).encode() for n in range(30)
-    ], [int(n % 3 > 0) for n in range(30)]
+    texts = [made_up_text(n).encode() for n in range(30)]
+    labels = [int(n % 3 > 0) for n in range(30)]
     state = np.zeros((2, SETTINGS.width))
     SETTINGS.learn(state, texts, np.array(labels))
 
@@ -70,6 +70,15 @@ def test_storage_repeats_and_unusable_labels_do_not_change_the_model(spark, docs
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_saved_classifier_keeps_its_settings_and_weights(spark, model, tmp_path):
+    model.save(spark, tmp_path)
+    loaded = TextClassifier.load(spark, tmp_path)
+    assert loaded.settings == SETTINGS
+    assert np.array_equal(loaded.weights, model.weights)
+    with pytest.raises(TypeError, match="holds a TextClassifier"):
+        LanguageProfiles.load(spark, tmp_path)
+
+
 def test_the_sample_is_bounded(docs, labels):
     one = fit_classifier(docs, labels, "good", replace(SETTINGS, max_examples=1, epochs=1))
     assert 0 < np.count_nonzero(one.weights) <= 2 * 80 + 1

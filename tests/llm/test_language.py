@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from tablecast.llm import language, texts
-from tablecast.llm.language import fit_profiles, identify_language, letter_grams
+from tablecast.llm.language import LanguageProfiles, fit_profiles, identify_language, letter_grams
 from tablecast.sources.schemas import InputError
 from tests.llm.corpora import odd_rows, prose, texts_table, with_clashing
 from tests.support import assert_rows, frame
@@ -72,6 +72,15 @@ def test_short_held_out_texts_are_recognised(spark, profiles, lang):
     assert (frame(identify_language(docs, profiles)).lang_pred == lang).all()
 
 
+def test_saved_profiles_predict_like_the_fitted_ones(spark, odd_docs, profiles, tmp_path):
+    profiles.save(spark, tmp_path)
+    loaded = LanguageProfiles.load(spark, tmp_path)
+    expected = identify_language(odd_docs, profiles).toArrow()
+    assert_rows(identify_language(odd_docs, loaded), expected)
+    with pytest.raises(FileExistsError):
+        profiles.save(spark, tmp_path)
+
+
 def test_a_tie_goes_to_the_first_language(profiles):
     names, scores = profiles.nearest(["щщщ".encode()], 50)
     assert (names.to_pylist(), scores.tolist()) == (["aa"], [0.0])
