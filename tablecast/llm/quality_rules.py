@@ -1,13 +1,16 @@
 """Quality rules: counts that expose short and repetitive texts, and perplexity bands per language.
 
-A text far above its language's usual perplexity is noise or another language. One far below it is
-boilerplate or padding.
+A text far above its language's usual perplexity is noise, markup or another language. One far below
+it is boilerplate. Perplexity is taken per word, not per byte: a model learns the markup of its own
+corpus, so per byte it looks as likely as prose, but it still costs something and adds no word.
 """
 
 from __future__ import annotations
 
+from string import punctuation
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.llm.arrays import hash_longs
@@ -17,15 +20,24 @@ from tablecast.operators.joins import Lookup, attach
 from tablecast.sources.scratch import materialize
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+LENGTHS = ["n_bytes", "n_lexical_words"]
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 # Quartiles are exact on a grid of this many steps per unit of log perplexity.
 GRID = 1000
 # A language whose texts are nearly all alike still gets a band of some width.
 MIN_SPREAD = 0.02
+# Keeps the perplexity of a text with a few enormous words finite.
+MAX_LOG_PERPLEXITY = 100.0
 
+_WHITE_SPACE, _CONTINUATIONS = b" \t\n\v\f\r", bytes(range(0x80, 0xC0))
 # Without white space and UTF-8's continuation bytes, one byte per word character remains.
-_NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_NOT_WORD_CHARACTERS = _WHITE_SPACE + _CONTINUATIONS
+_NOT_LEXICAL = punctuation.encode() + _CONTINUATIONS
+# Marks a space, the first byte of a kana or an ideograph (i), and any other character (w).
+_CHARACTER_KINDS = b"".join(
+    b" " if byte in _WHITE_SPACE else b"i" if 0xE3 <= byte <= 0xE9 else b"w" for byte in range(256)
+)
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -33,6 +45,11 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _lexical_words(text: bytes) -> int:
+    kinds = b" " + text.translate(_CHARACTER_KINDS, _NOT_LEXICAL)
+    return kinds.count(b" w") + kinds.count(b"i")
+
+
 def _count(texts: list[bytes]) -> list:
     owners, words = hash_words(texts)
     starts, grams = hash_word_grams(owners, words, REPEAT_WINDOW)
@@ -49,17 +66,27 @@ def _count(texts: list[bytes]) -> list:
         [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
         [_duplicate_lines(text) for text in texts],
         np.bincount(owners[covered], minlength=len(texts)),
+        [len(text) for text in texts],
+        [_lexical_words(text) for text in texts],
     ]
 
 
 def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add or replace the columns :data:`COUNTS`, which are all 0 for a null or empty text.
+    """Add or replace :data:`COUNTS` and :data:`LENGTHS`, which are all 0 for a null or empty text.
 
     Words lie between ASCII white space, and ``word_chars`` are their code points. ``n_symbols``
     counts :data:`SYMBOLS`, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words inside any three-word window that the text holds more than once.
+    ``n_lexical_words`` leaves out words of ASCII punctuation alone, and takes each kana or
+    ideograph as a word, since those are written without spaces.
     """
-    return with_measures(docs, text, _count, ", ".join(f"{name} long" for name in COUNTS))
+    return with_measures(docs, text, _count, ", ".join(f"{name} long" for name in COUNTS + LENGTHS))
+
+
+def _per_word(byte_perplexity: str) -> Column:
+    """Spread a text's whole surprise over its words. Its end counts as a byte and as a word."""
+    bytes_per_word = (F.col("n_bytes") + 1) / (F.col("n_lexical_words") + 1)
+    return F.exp(F.least(F.log(byte_perplexity) * bytes_per_word, F.lit(MAX_LOG_PERPLEXITY)))
 
 
 def perplexity_bands(scored: DataFrame, below: float = 3.0, above: float = 3.0) -> DataFrame:
@@ -92,11 +119,11 @@ def judge_quality(
     """One verdict per row of ``docs``, which has ``doc_id``, ``text`` and ``lang``.
 
     The result holds ``doc_id``, :data:`COUNTS`, ``base_failed`` (too short or too repetitive),
-    ``kept`` (not that, and inside the band), ``lang``, ``perplexity`` and the band's two ends. By
-    default all of ``docs`` are counted, into models that never score a text they have seen, and the
-    bands come from all distinct texts that pass the base rules. Pass a model of a trusted corpus,
-    or a table like :func:`perplexity_bands`, to use those instead. No text is shuffled, on either
-    side of ``max_broadcast_entries``; see :meth:`KneserNeyModel.score`.
+    ``kept`` (not that, and inside the band), ``lang``, ``perplexity`` (per lexical word) and the
+    band's two ends. By default all of ``docs`` are counted, into models that never score a text
+    they have seen, and the bands come from all distinct texts that pass the base rules. Pass a
+    model of a trusted corpus, or a table like :func:`perplexity_bands`, to use those instead. No
+    text is shuffled, on either side of ``max_broadcast_entries``; see :meth:`KneserNeyModel.score`.
 
     Null and empty texts fail the base rules. A null language is a language of its own, and one
     without a band is judged by the base rules alone. The ends belong to a band. Repeated rows get
@@ -108,7 +135,8 @@ def judge_quality(
     scored = score(with_text_counts(docs), max_broadcast_entries=max_broadcast_entries)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
-    measured = materialize(scored.drop("text").withColumn("base_failed", failed))
+    derived = {"base_failed": failed, "perplexity": _per_word("perplexity")}
+    measured = materialize(scored.withColumns(derived).drop("text", *LENGTHS))
     if bands is None:
         # Copies count once, or a large group of them would pull a band tight around itself.
         texts = measured.where("NOT base_failed").groupBy("lang", "digest")

@@ -53,6 +53,15 @@ def test_held_out_quality_is_predicted(spark, folder):
     assert accepted[0] < 0.1 and accepted[1] > 0.97
 
 
+def test_the_perplexity_bands_agree_with_labels_they_never_saw(spark, folder):
+    found = frame(jobs.perplexity_verdicts(spark, folder)).merge(
+        read_input(folder, "labels").to_pandas()
+    )
+    kept = found[~found.base_failed].groupby("quality").kept.mean()
+    # Some texts that are labelled good hold a passage in another language, and those go too.
+    assert kept[0] < 0.1 and kept[1] > 0.95
+
+
 def test_the_search_has_the_promised_recall(spark, folder):
     vectors = jobs.read_table(spark, folder, "embeddings")
     queries = vectors.where("vec_id % 50 = 0")
