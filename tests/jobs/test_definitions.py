@@ -21,31 +21,41 @@ DEFINED_JOBS = [name for name in jobs.__all__ if name in statement_files()]
 NEED_ROWS = ["baseline_statistic_search"]
 
 
-def compare_all(spark, folder):
+def selected_jobs(request):
+    """The jobs that the selected tests will ask this fixture about."""
+    users = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    return [test.callspec.params["name"] for test in users]
+
+
+def compare_all(spark, folder, names):
     def compare(name):
         result = getattr(jobs, name)(spark, folder)
         for unwanted in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
             assert unwanted not in physical_plan(result)
         assert_rows(result, defined_result(name, folder))
 
-    return run_side_by_side(compare, DEFINED_JOBS)
+    return run_side_by_side(compare, names)
 
 
 @pytest.fixture(scope="module")
-def generated(spark, data_dir):
-    return compare_all(spark, data_dir)
+def generated(spark, data_dir, request):
+    return compare_all(spark, data_dir, selected_jobs(request))
 
 
 @pytest.fixture(scope="module")
-def awkward(spark, awkward_dir):
+def awkward(spark, awkward_dir, request):
     with configured(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}):
-        return compare_all(spark, awkward_dir)
+        return compare_all(spark, awkward_dir, selected_jobs(request))
 
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    no_rows = dict.fromkeys(SCHEMAS, ())
-    return compare_all(spark, write_inputs(tmp_path_factory.mktemp("empty"), no_rows))
+def empty(spark, tmp_path_factory, request):
+    folder = write_inputs(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+    return compare_all(spark, folder, selected_jobs(request))
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
