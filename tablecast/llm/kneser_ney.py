@@ -33,6 +33,11 @@ _UNIFORM = 1 / 255
 _HALF_BIT = 2**62
 
 
+def in_upper_half(text: str = "text") -> Column:
+    """The half that cross-scoring puts a text in: the sign of its hash, so copies stay together."""
+    return F.xxhash64(utf8(text)) > 0
+
+
 def _mask(length: int) -> int:
     return 256**length - 1
 
@@ -203,8 +208,11 @@ class KneserNeyModel:
         A model knows its own texts by heart, and noise best of all. The sign of a text's hash
         chooses its half, so copies stay together. The corpus is counted once: the counts that make
         one half's model are also the n-grams that the other model is asked about.
+
+        Compare perplexities only within a half, which :func:`in_upper_half` tells: many copies of
+        one text skew their half's model, and so raise all scores of the other half.
         """
-        half = F.when(F.xxhash64(utf8(text)) > 0, _HALF_BIT).otherwise(0)
+        half = F.when(in_upper_half(text), _HALF_BIT).otherwise(0)
         own = F.xxhash64(lang).bitwiseXOR(half)
         counts = _counts(docs, own, text, order)
         model, other = cls._from_counts(counts, order), own.bitwiseXOR(_HALF_BIT)

@@ -7,6 +7,7 @@ corpus, so per byte it looks as likely as prose, but it still costs something an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import punctuation
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.llm.arrays import hash_longs
-from tablecast.llm.kneser_ney import MAX_BROADCAST_ENTRIES, KneserNeyModel
+from tablecast.llm.kneser_ney import MAX_BROADCAST_ENTRIES, KneserNeyModel, in_upper_half
 from tablecast.llm.texts import hash_word_grams, hash_words, with_measures
 from tablecast.operators.joins import Lookup, attach
 from tablecast.sources.scratch import materialize
@@ -89,19 +90,21 @@ def _per_word(byte_perplexity: str) -> Column:
     return F.exp(F.least(F.log(byte_perplexity) * bytes_per_word, F.lit(MAX_LOG_PERPLEXITY)))
 
 
-def perplexity_bands(scored: DataFrame, below: float = 3.0, above: float = 3.0) -> DataFrame:
-    """``lang``, ``min_perplexity`` and ``max_perplexity``, from all rows' ``perplexity``.
+def perplexity_bands(
+    scored: DataFrame, below: float = 3.0, above: float = 3.0, *, by: Sequence[str] = ("lang",)
+) -> DataFrame:
+    """The columns ``by``, ``min_perplexity`` and ``max_perplexity``, from all rows' ``perplexity``.
 
     On the log scale, a band reaches ``below`` and ``above`` times the interquartile range beyond
     the quartiles. Unlike fixed percentiles, such fences reject nothing from a clean corpus.
     """
     step = F.round(F.log("perplexity") * GRID).alias("step")
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    histogram = scored.groupBy("lang", step).count().withColumn("reached", reached)
+    group = Window.partitionBy(*by)
+    reached = F.sum("count").over(group.orderBy("step")) / F.sum("count").over(group)
+    histogram = scored.groupBy(*by, step).count().withColumn("reached", reached)
     low, high = (F.min(F.when(F.col("reached") >= q, F.col("step"))) / GRID for q in (0.25, 0.75))
     spread = F.greatest(high - low, F.lit(MIN_SPREAD))
-    return histogram.groupBy("lang").agg(
+    return histogram.groupBy(*by).agg(
         F.exp(low - below * spread).alias("min_perplexity"),
         F.exp(high + above * spread).alias("max_perplexity"),
     )
@@ -121,28 +124,34 @@ def judge_quality(
     The result holds ``doc_id``, :data:`COUNTS`, ``base_failed`` (too short or too repetitive),
     ``kept`` (not that, and inside the band), ``lang``, ``perplexity`` (per lexical word) and the
     band's two ends. By default all of ``docs`` are counted, into models that never score a text
-    they have seen, and the bands come from all distinct texts that pass the base rules. Pass a
-    model of a trusted corpus, or a table like :func:`perplexity_bands`, to use those instead. No
-    text is shuffled, on either side of ``max_broadcast_entries``; see :meth:`KneserNeyModel.score`.
+    they have seen, and the bands come from all distinct texts that pass the base rules. Each half
+    of a language is scored by another model, and so has a band of its own. Pass a model of a
+    trusted corpus, or a table like :func:`perplexity_bands`, to use those instead, with one band
+    per language. No text is shuffled, on either side of ``max_broadcast_entries``; see
+    :meth:`KneserNeyModel.score`.
 
     Null and empty texts fail the base rules. A null language is a language of its own, and one
     without a band is judged by the base rules alone. The ends belong to a band. Repeated rows get
     a verdict each, other columns are ignored, and an empty table gives an empty one.
     """
     # Nothing reads the text after scoring, so that it stays out of the joins of a large model.
-    docs = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("digest"))
+    of_text = F.xxhash64("text").alias("digest"), in_upper_half().alias("half")
+    docs = docs.select("doc_id", "text", "lang", *of_text)
     score = model.score if model else KneserNeyModel.cross_score
     scored = score(with_text_counts(docs), max_broadcast_entries=max_broadcast_entries)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
     derived = {"base_failed": failed, "perplexity": _per_word("perplexity")}
     measured = materialize(scored.withColumns(derived).drop("text", *LENGTHS))
+    # Two models can score far apart, and quartiles over both would span the gap between them.
+    by = ["lang", "half"] if model is None and bands is None else ["lang"]
     if bands is None:
         # Copies count once, or a large group of them would pull a band tight around itself.
-        texts = measured.where("NOT base_failed").groupBy("lang", "digest")
-        bands = materialize(perplexity_bands(texts.agg(F.min("perplexity").alias("perplexity"))))
+        texts = measured.where("NOT base_failed").groupBy(*by, "digest")
+        distinct = texts.agg(F.min("perplexity").alias("perplexity"))
+        bands = materialize(perplexity_bands(distinct, by=by))
 
-    ends, label = ["min_perplexity", "max_perplexity"], F.xxhash64("lang").alias("label")
+    ends, label = ["min_perplexity", "max_perplexity"], F.xxhash64(*by).alias("label")
     banded = attach(measured.select("*", label), Lookup(bands.select(label, *ends), ["label"]))
     in_band = F.coalesce(F.col("perplexity").between(*map(F.col, ends)), F.lit(True))
     kept = (~F.col("base_failed") & in_band).alias("kept")
