@@ -25,8 +25,8 @@ from tablecast.sources.workspace import Workspace
 
 __all__ = ["run", "stage_report", "training_sequences"]
 
-# Below this, nearly all of a text's frequent n-grams are foreign to every known language.
-MIN_LANGUAGE_SCORE = 0.2
+# Sharing only its alphabet with a known language already gives a text about a third.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def _with_original(docs: DataFrame, *needed: str) -> DataFrame:

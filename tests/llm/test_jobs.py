@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
+from base64 import b64encode
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -116,6 +119,25 @@ def test_the_pipeline_packs_clean_and_distinct_documents(spark, folder, document
         assert piece.ids_crc32 == checksum(ids[piece.start : piece.start + piece.length])
 
 
+def test_latin_script_in_no_learned_language_is_dropped(spark, folder, documents):
+    # Random letters, base64 and passages in Finnish, Indonesian and Polish, made up for the test.
+    draw = random.Random(0)
+    words = ["".join(draw.choices(ascii_lowercase, k=draw.randint(2, 9))) for _ in range(2000)]
+    texts = [
+        *(" ".join(words[n::10]) for n in range(10)),
+        *(b64encode(draw.randbytes(600)).decode() for _ in range(10)),
+        "Aamulla kävelimme järven rantaan ja katselimme, kuinka sumu nousi hitaasti veden yltä.",
+        "Pagi itu kami berjalan ke tepi danau dan melihat kabut yang perlahan naik dari air.",
+        "Rano poszliśmy nad jezioro i patrzyliśmy, jak mgła powoli unosi się nad wodą.",
+    ]
+    docs = jobs.read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    rows = [(-n, text, None, "src0") for n, text in enumerate(texts, start=1)]
+    mixed = docs.union(literal_table(spark, rows, DOCUMENTS))
+    kept = frame(corpus_pipeline.keep_known_languages(spark, mixed, folder))
+    assert (kept.doc_id < 0).sum() == 0
+    assert sorted(kept.doc_id) == documents.doc_id.tolist()
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, no_docs, tmp_path):
     # Deliberately corrupted text, and a script that no labelled row has.
     junk = [(n, prose(n).replace(" ", "%%% "), "aa", "src1") for n in range(40, 50)]
