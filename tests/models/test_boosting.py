@@ -129,3 +129,23 @@ def test_split_counts_cover_all_inner_nodes(data):
 def test_an_empty_fold_is_refused(coarse):
     with pytest.raises(InputError, match="Too few"):
         BoostingData(coarse, FEATURES, "y", folds=4)
+
+
+def test_many_pools_share_a_bounded_number_of_tasks(steps):
+    pools = BoostingData(steps, ["x1", "x2"], "y", rows_per_shard=20).pools
+    assert pools.rdd.getNumPartitions() == 24
+    assert pools.count() == steps.count()
+
+
+def test_rows_reach_leaves_of_any_depth_with_one_lookup_per_level():
+    lookups = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, index):
+            lookups.append(index)
+            return np.asarray(self)[index]
+
+    lopsided = [0, 0.0, 1.0, [1, 5.0, [0, 2.0, 2.0, 3.0], [0, 2.0, 4.0, 5.0]]]
+    rows = np.array([[0, 9], [-np.inf, 0], [2, 5], [3, 5], [1, 6], [np.inf, 6]])
+    assert trees.summing([lopsided, 10.0])(rows.view(Watched)).tolist() == [11, 11, 12, 13, 14, 15]
+    assert len(lookups) == 3

@@ -52,3 +52,10 @@ def test_models_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
         return [frame(m.transform(rows.limit(50))["prediction",]).prediction for m in models]
 
     assert np.array(predictions(2)) == pytest.approx(np.array(predictions(5)), rel=1e-12)
+
+
+@pytest.mark.parametrize(
+    ("rows", "tasks"), [(1, 1), (60_000, 6), (600_000, 24), (12_000_000, 24), (36_000_000, 72)]
+)
+def test_tasks_grow_before_they_multiply(rows, tasks):
+    assert shards.task_count(rows, 10_000) == tasks
