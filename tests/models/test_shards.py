@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablecast.models import shards
 from tablecast.models.forest import ForestData, ForestSettings
 from tablecast.models.network import NetworkRegressor
 from tablecast.sources.schemas import InputError
-from tests.support import frame
+from tests.support import configured, frame
 
 
 def test_many_shards_are_summed_in_several_levels(spark, monkeypatch):
@@ -59,3 +60,21 @@ def test_models_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
 )
 def test_tasks_grow_before_they_multiply(rows, tasks):
     assert shards.task_count(rows, 10_000) == tasks
+
+
+def test_small_shards_share_tasks_and_keep_their_own_rows(spark, monkeypatch):
+    def measure(matrix, shard):
+        found = np.zeros((2, 10))
+        found[:, shard] = np.arange(len(matrix)) @ matrix[:, 0], TaskContext.get().partitionId()
+        return found.ravel()
+
+    def visited():
+        with shards.Shards(spark.range(1000), ["id"], rows_per_shard=100) as data:
+            return data.sum(measure).reshape(2, 10).tolist()
+
+    alone, _ = visited()
+    monkeypatch.setattr(shards, "TASK_GROUP", 3)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        together, tasks = visited()
+    assert together == alone
+    assert len(set(tasks)) == 3
