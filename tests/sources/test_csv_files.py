@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from tablecast.sources import csv_files
 from tablecast.sources.csv_files import read_csv, write_csv
 from tablecast.sources.inputs import Inputs
 from tablecast.sources.literals import literal_table
@@ -72,3 +73,14 @@ def test_parquet_columns_and_types_are_checked(spark, tmp_path):
     stored.write.parquet(f"{tmp_path}/air_visit_data.parquet")
     with pytest.raises(InputError, match="visit_date is absent.*visitors is string"):
         Inputs(spark, tmp_path).check_schema("air_visit_data")
+
+
+@pytest.mark.parametrize(("single_file", "files"), [(False, 3), (True, 1)])
+def test_a_large_partition_is_cut_into_files_between_records(
+    spark, tmp_path, monkeypatch, single_file, files
+):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 4)
+    rows = spark.range(10, numPartitions=1).selectExpr("id", "concat('line\\n', id) AS text")
+    write_csv(rows, f"{tmp_path}/out", single_file=single_file)
+    assert len(list(tmp_path.glob("out/*.csv"))) == files
+    assert_rows(read_csv(spark, f"{tmp_path}/out", rows.schema, multiLine=True), rows_of(rows))
