@@ -34,13 +34,13 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def blocks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts in order, in lists of about :data:`BLOCK_BYTES`. No text is cut."""
+def blocks(texts: pa.Array, scale: int = 1) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``scale`` times :data:`BLOCK_BYTES`. None is cut."""
     block, size = [], 0
     for text in texts:
         block.append(text.as_py())
         size += len(block[-1])
-        if size >= BLOCK_BYTES or len(block) == BLOCK_ROWS:
+        if size >= scale * BLOCK_BYTES or len(block) == scale * BLOCK_ROWS:
             yield block
             block, size = [], 0
     if block:

@@ -30,7 +30,7 @@ from tablecast.llm import perfect_hash
 from tablecast.llm.arrays import hash_longs, runs
 from tablecast.llm.storage import attempt_name, create_file, open_file
 from tablecast.llm.texts import blocks, utf8
-from tablecast.llm.tokens import ID_TYPE, Vocabulary, worker_encoder
+from tablecast.llm.tokens import ID_TYPE, Vocabulary, once_per_worker
 from tablecast.sources.files import Folder
 from tablecast.sources.scratch import materialize
 
@@ -41,6 +41,8 @@ SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<u4"), ("length", "<u4"), ("
 
 _LOCATIONS = "doc_id long, shard long, offset long, n_tokens long"
 _IDS_PER_BATCH = 2**21
+# The larger a block of texts, the more of its words are repeats.
+_BLOCK_SCALE = 4
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ class StoreFiles:
 
 
 def _write_shards(texts: DataFrame, folder: str, vocabulary: Vocabulary, id_type: str) -> DataFrame:
-    encode = worker_encoder(texts.sparkSession, vocabulary)
+    encode = once_per_worker(texts.sparkSession, vocabulary.block_encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -107,11 +109,11 @@ def _write_shards(texts: DataFrame, folder: str, vocabulary: Vocabulary, id_type
         name, written = attempt_name("shards/ids", ".bin"), 0
         with create_file(folder, name) as file:
             for batch in chain([first], batches):
-                lengths = np.empty(len(batch), np.int64)
-                for row, text in enumerate(chain.from_iterable(blocks(batch["text"]))):
-                    ids = np.frombuffer(encode(text), ID_TYPE)
+                counts = []
+                for ids, per_text in map(encode, blocks(batch["text"], _BLOCK_SCALE)):
                     file.write(ids.astype(id_type).tobytes())
-                    lengths[row] = len(ids)
+                    counts.append(per_text)
+                lengths = np.concatenate(counts)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],

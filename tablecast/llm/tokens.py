@@ -5,12 +5,17 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -21,6 +26,7 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 650_000
 LONGEST_REMEMBERED = 64
 
+_SPACES = " \t\n\r"
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 # Steps, as a vocabulary file writes them, that never look across a space that follows a word.
 _WORDWISE_NORMALIZERS = [
@@ -81,14 +87,46 @@ def _word_speller(definition: dict) -> Callable[[str], str] | None:
     return spell
 
 
+def _cut_table(definition: dict) -> np.ndarray:
+    """For any two bytes in a row, whether a text keeps its ids when it is cut between them.
+
+    This holds for definitions that :func:`_word_speller` accepts. No token of theirs leads from a
+    visible character into white space, or from a letter into another kind of ASCII character.
+    """
+    cuts = np.zeros((256, 256), bool)
+    letters = list(string.ascii_letters.encode())
+    cuts[np.ix_(letters, np.setdiff1d(range(0x80), letters))] = True
+    cuts[0x21:, list(_SPACES.encode())] = True
+    for token in definition["added_tokens"]:
+        for first, second in pairwise(token["content"].encode()):
+            cuts[first, second] = False
+    return cuts.ravel()
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray, may_cut: np.ndarray) -> np.ndarray:
+    """Where the pieces start and end, in UTF-8 texts that lie end to end between ``bounds``."""
+    is_cut = np.zeros(len(data) + 4, bool)
+    is_cut[1 : len(data)] = may_cut[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+    # A character that starts with one of these bytes may be white space itself.
+    is_cut[2:-2] &= data != 0xC2
+    is_cut[3:-1] &= (data < 0xE1) | (data > 0xE3)
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+def _offsets(strings: Sequence[bytes]) -> np.ndarray:
+    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+    return np.concatenate([[0], np.cumsum(lengths)])
+
+
 class _Memory(dict):
     """The ids of short strings, each encoded when it is first asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes], capacity: int):
+    def __init__(self, encode: Callable[[Any], bytes], capacity: int):
         super().__init__()
         self._encode, self._capacity = encode, capacity
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str | bytes) -> bytes:
         ids = self._encode(word)
         if len(self) >= self._capacity:
             # Frequent words turn up early, so the newest are the ones to forget.
@@ -120,24 +158,29 @@ class Vocabulary:
         """No document holds an id above this."""
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
 
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """A function from a whole text to its ids and the end id, in the form :data:`ID_TYPE`.
-
-        Where the definition shows that it gives the same ids, each distinct word is encoded only
-        once, and its plain letters go straight to the tokenizer's model. That is several times
-        faster than encoding running text.
-        """
+    def _library_calls(self) -> tuple[Callable[[str], bytes], Callable[[str], list]]:
+        """Encoding by the whole tokenizer, and by its model alone."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = self.special_tokens_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         # Spark has given the other cores to other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        end, tokenize = _packed([self.end_id]), tokenizer.model.tokenize
 
         def encode(text: str) -> bytes:
             return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
+        return encode, tokenizer.model.tokenize
+
+    def encoder(self) -> Callable[[bytes], bytes]:
+        """A function from a whole text to its ids and the end id, in the form :data:`ID_TYPE`.
+
+        Where the definition shows that it gives the same ids, each distinct word is encoded only
+        once, and its plain letters go straight to the tokenizer's model. That is several times
+        faster than encoding running text.
+        """
+        encode, tokenize = self._library_calls()
+        end = _packed([self.end_id])
         if (spell := _word_speller(json.loads(self.definition))) is None:
             return lambda text: encode(text.decode(errors="replace")) + end
         unspaced = _Memory(encode, REMEMBERED_WORDS // 10)
@@ -158,15 +201,69 @@ class Vocabulary:
 
         return encode_by_word
 
+    def block_encoder(self) -> Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]:
+        """:meth:`encoder` for many texts: their ids end to end, and how many belong to each.
 
-def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
-    """:meth:`Vocabulary.encoder` for use in tasks. Those that share a worker share its memory."""
+        NumPy cuts the block into pieces and Arrow finds the distinct ones, so Python handles a
+        piece once per block, however often it occurs.
+        """
+        definition = json.loads(self.definition)
+        spell = _word_speller(definition)
+        if spell is None or any(token["normalized"] for token in definition["added_tokens"]):
+            return partial(_one_by_one, self.encoder())
+        (encode, tokenize), may_cut = self._library_calls(), _cut_table(definition)
+        ignores_spaces, endings = not spell(""), _Memory(encode, REMEMBERED_WORDS // 10)
+
+        def encode_piece(piece: bytes) -> bytes:
+            text = piece.decode(errors="replace")
+            word = text.lstrip(_SPACES) if ignores_spaces else text.removeprefix(" ")
+            plain = _PLAIN_WORD.fullmatch(word) if ignores_spaces or word != text else None
+            if not plain:
+                return encode(text)
+            letters, rest = plain.groups()
+            if rest:
+                return recall(f" {letters}".encode()) + endings[rest]
+            return _packed([token.id for token in tokenize(spell(letters))])
+
+        recall = _Memory(encode_piece, REMEMBERED_WORDS).__getitem__
+
+        def encode_block(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            data, bounds = np.frombuffer(b"".join(texts), np.uint8), _offsets(texts)
+            cuts = _cuts(data, bounds, may_cut)
+            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+            numbered = pieces.dictionary_encode()
+            distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+            found = pa.array(list(map(recall, distinct)), pa.large_binary()).take(numbered.indices)
+            _, starts, packed = found.buffers()
+            ends = np.frombuffer(starts, np.int64)[cuts.searchsorted(bounds)] // ID_TYPE.itemsize
+            ids = np.frombuffer(packed, ID_TYPE, ends[-1])
+            return np.insert(ids, ends[1:], self.end_id), np.diff(ends) + 1
+
+        return encode_block
+
+
+def _one_by_one(
+    encode: Callable[[bytes], bytes], texts: Sequence[bytes]
+) -> tuple[np.ndarray, np.ndarray]:
+    encoded = list(map(encode, texts))
+    lengths = np.diff(_offsets(encoded)) // ID_TYPE.itemsize
+    return np.frombuffer(b"".join(encoded), ID_TYPE), lengths
+
+
+def once_per_worker(spark: SparkSession, make_encoder: Callable[[], Callable]) -> Callable:
+    """An encoder for use in tasks. Those that share a worker share its memory."""
     # A worker keeps its copy of a broadcast value for as long as its tasks refer to it.
     kept = spark.sparkContext.broadcast([])
 
-    def encode(text: bytes) -> bytes:
+    def encode(given: Any) -> Any:
         if not (encoders := kept.value):
-            encoders.append(vocabulary.encoder())
-        return encoders[0](text)
+            encoders.append(make_encoder())
+        return encoders[0](given)
 
     return encode
+
+
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
+    """:meth:`Vocabulary.encoder` for use in tasks."""
+    return once_per_worker(spark, vocabulary.encoder)

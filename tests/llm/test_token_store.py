@@ -41,6 +41,41 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     assert Vocabulary(json.dumps(definition), 0).encoder()(b"a b") == as_bytes([*expected, 0])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", TOKENIZER])
+def test_encoding_a_block_gives_the_ids_of_each_whole_text(name, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
+    encode, draw = Vocabulary.load(name, end_id=7).block_encoder(), random.Random(0)
+    fragments = [*FRAGMENTS, *"\r\x00\x0b<\u0338\u2003\u3000\u212a", "<|ENDOFTEXT|>"]
+    for count in [1] * 100 + [5000]:
+        texts = ["".join(draw.choices(fragments, k=draw.randrange(25))) for _ in range(count)]
+        ids, lengths = encode([text.encode() for text in texts])
+        found = [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])]
+        assert found == [[*library_ids(name, text), 7] for text in texts]
+    assert [part.tolist() for part in encode([b"", b""])] == [[7, 7], [1, 1]]
+    endless = "à\x0bà " * 3000
+    assert encode([endless.encode()])[0].tolist() == [*library_ids(name, endless), 7]
+
+
+def test_a_word_is_looked_up_once_per_block(monkeypatch):
+    asked = []
+
+    def look_up(memory, word):
+        asked.append(word)
+        return dict.__getitem__(memory, word)
+
+    monkeypatch.setattr(tokens._Memory, "__getitem__", look_up)
+    Vocabulary.load(TOKENIZER, end_id=1).block_encoder()([b" red, green, red"] * 1000)
+    assert asked == [b" red", b",", b" green"]
+
+
+def test_a_block_is_not_cut_for_a_tokenizer_that_looks_across_spaces():
+    definition = json.loads(Vocabulary.load("byte_bpe_50k.json", 0).definition)
+    definition["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
+    (expected,) = Tokenizer.from_str(json.dumps(definition)).encode("a b").ids
+    ids, lengths = Vocabulary(json.dumps(definition), 0).block_encoder()([b"a b", b""])
+    assert (ids.tolist(), lengths.tolist()) == ([expected, 0, 0], [2, 1])
+
+
 def test_numpy_hashes_keys_as_spark_does(spark):
     table = frame(spark.range(-(2**62), 2**62, 2**57 - 1).withColumn("hash", F.xxhash64("id")))
     assert hash_longs(table.id.to_numpy()).view(np.int64).tolist() == table["hash"].tolist()
