@@ -149,3 +149,29 @@ def test_rows_reach_leaves_of_any_depth_with_one_lookup_per_level():
     rows = np.array([[0, 9], [-np.inf, 0], [2, 5], [3, 5], [1, 6], [np.inf, 6]])
     assert trees.summing([lopsided, 10.0])(rows.view(Watched)).tolist() == [11, 11, 12, 13, 14, 15]
     assert len(lookups) == 3
+
+
+def test_a_learner_finds_its_rows_cached_and_no_outdated_copy(spark, steps, monkeypatch):
+    def cached():
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {table.id(): table.numCachedPartitions() for table in stored}
+
+    def note_cache(*_):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        seen.append([parts for table, parts in cached().items() if table not in others])
+
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CACHE", 1)
+    data = BoostingData(steps, ["x1", "x2"], "y", rows_per_shard=700)
+    seen, others = [], cached()
+    record_calls(monkeypatch, Boosters, "grow_tree", note_cache)
+    data.fit(BoostingSettings(max_depth=1), rounds=5)
+    assert seen[1:] == [[3, 3]] * 4
+
+
+def test_caching_only_every_few_rounds_changes_no_tree(data, monkeypatch):
+    settings, cached = BoostingSettings(max_depth=2), record_calls(monkeypatch, F, "arrow_udf")
+    seldom = data.fit(settings, rounds=13)
+    assert len(cached) == 2
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CACHE", 1)
+    assert seldom.trees == data.fit(settings, rounds=13).trees
