@@ -175,3 +175,13 @@ def test_caching_only_every_few_rounds_changes_no_tree(data, monkeypatch):
     assert len(cached) == 2
     monkeypatch.setattr(boosting, "ROUNDS_PER_CACHE", 1)
     assert seldom.trees == data.fit(settings, rounds=13).trees
+
+
+def test_drawn_rows_are_counted_only_for_a_least_leaf_size(data, monkeypatch):
+    counts = record_calls(monkeypatch, type(data.pools), "first")
+    any_leaf = data.fit(BoostingSettings(max_depth=1, row_share=0.5), rounds=1)
+    assert not counts
+    two_rows = data.fit(BoostingSettings(max_depth=1, row_share=0.5, min_child_weight=2), rounds=1)
+    assert len(counts) == 1
+    assert any_leaf.trees == two_rows.trees
+    assert data.fit(BoostingSettings(row_share=1e-12), rounds=2).trees == [0, 0]
