@@ -17,6 +17,7 @@ from tablecast.models.boosting import BoostingData, BoostingSettings
 from tablecast.models.forest import ForestSettings
 from tablecast.models.network import NetworkModel, NetworkSettings
 from tablecast.models.shards import Shards
+from tablecast.plans.forecast import choice
 from tablecast.plans.forecast.features import FEATURE_INPUTS, FEATURES
 from tablecast.plans.forecast.regressors import score_with_saved_network
 from tablecast.sources.schemas import InputError
@@ -240,6 +241,23 @@ def test_each_regressor_delivers_its_own_file(spark, data_dir, tmp_path, request
     assert [name for name, own in files().items() if own != before[name]] == ["forest"]
 
 
+def test_large_regressors_take_turns_and_keep_no_checkpoints(spark, data_dir, monkeypatch):
+    def checkpoints():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("rdd-*"))
+
+    before, kept = checkpoints(), []
+    monkeypatch.setattr("tablecast.models.boosting.ROUNDS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(choice, "MAX_VISITS_SIDE_BY_SIDE", 100)
+    record_calls(monkeypatch, choice, "export_forecast", lambda *_: kept.append(checkpoints()))
+    regressors = {
+        "boosted": {"rounds": 4, "max_depth": 1},
+        "network": {"epochs": 1},
+        "forest": {"trees": 2, "max_depth": 1},
+    }
+    jobs.chosen_regressor_submission(spark, data_dir, regressors=regressors)
+    assert [found - before for found in kept] == [set()] * 3
+
+
 def test_the_backtest_cannot_see_later_counts_or_bookings(spark, data_dir, tmp_path):
     tables = {name: read_input(data_dir, name) for name in FEATURE_INPUTS}
     cutoff = pc.max(tables["air_visit_data"]["visit_date"]).as_py() - timedelta(days=39)
