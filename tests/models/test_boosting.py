@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -185,3 +187,13 @@ def test_drawn_rows_are_counted_only_for_a_least_leaf_size(data, monkeypatch):
     assert len(counts) == 1
     assert any_leaf.trees == two_rows.trees
     assert data.fit(BoostingSettings(row_share=1e-12), rounds=2).trees == [0, 0]
+
+
+def test_prepared_pools_are_stored_only_once(spark, coarse):
+    def tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))
+
+    before = tables()
+    data = BoostingData(coarse, FEATURES, "y")
+    assert tables() == before
+    assert data.pools.agg(F.sum("_rows_0")).first()[0] == coarse.count()
