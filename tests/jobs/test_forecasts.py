@@ -19,7 +19,7 @@ from tablecast.models.network import NetworkModel, NetworkSettings
 from tablecast.models.shards import Shards
 from tablecast.plans.forecast import choice
 from tablecast.plans.forecast.features import FEATURE_INPUTS, FEATURES
-from tablecast.plans.forecast.regressors import score_with_saved_network
+from tablecast.plans.forecast.regressors import Experiment, score_with_saved_network
 from tablecast.sources.schemas import InputError
 from tablecast.sources.workspace import Workspace
 from tests.support import (
@@ -343,3 +343,15 @@ def test_every_regressor_beats_the_constant(spark, data_dir, labelled):
     ratios = report.validation_rmse.drop("constant") / report.validation_rmse["constant"]
     assert len(ratios) == 4
     assert ratios.between(0.3, 0.9).all()
+
+
+def test_regressors_that_are_compared_on_a_large_history_take_turns(spark, data_dir, monkeypatch):
+    def note_start(*_):
+        finished_before.append(sum(map(len, fits)))
+
+    monkeypatch.setattr("tablecast.plans.forecast.regressors.MAX_VISITS_SIDE_BY_SIDE", 100)
+    finished_before, names = [], choice.EVERY_REGRESSOR
+    fits = [record_calls(monkeypatch, Experiment, f"fit_{name}", note_start) for name in names]
+    report = frame(jobs.regressor_comparison(spark, data_dir, epochs=1, trees=2, rounds=1))
+    assert finished_before == [0, 1, 2, 3]
+    assert set(report.model_name) == {*names, "constant"}
