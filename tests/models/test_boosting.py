@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablecast.models import boosting, trees
 from tablecast.models.boosting import Boosters, BoostingData, BoostingSettings, RoundErrors
 from tablecast.preprocessing.assembly import FeatureAssembler
+from tablecast.session import map_concurrently
 from tablecast.sources.literals import literal_table
 from tablecast.sources.schemas import InputError
 from tablecast.sources.workspace import Workspace
@@ -197,3 +198,18 @@ def test_prepared_pools_are_stored_only_once(spark, coarse):
     data = BoostingData(coarse, FEATURES, "y")
     assert tables() == before
     assert data.pools.agg(F.sum("_rows_0")).first()[0] == coarse.count()
+
+
+def assert_shared_fits(corners, monkeypatch, candidates, expected_fits):
+    data = BoostingData(corners, ["a", "b"], "y")
+    alone = [data.fit(settings, rounds=2).trees for settings in candidates]
+    fits = record_calls(monkeypatch, DecisionTreeRegressor, "fit")
+    with data:
+        together = map_concurrently(corners.sparkSession, lambda s: data.fit(s, 2), candidates)
+    assert [model.trees for model in together] == alone
+    assert len(fits) == expected_fits
+
+
+def test_candidates_share_their_trees_until_one_is_pruned(corners, monkeypatch):
+    candidates = [BoostingSettings(min_split_gain=gain) for gain in (0, 0.1, 2.1)]
+    assert_shared_fits(corners, monkeypatch, candidates, expected_fits=3)
