@@ -213,3 +213,8 @@ def assert_shared_fits(corners, monkeypatch, candidates, expected_fits):
 def test_candidates_share_their_trees_until_one_is_pruned(corners, monkeypatch):
     candidates = [BoostingSettings(min_split_gain=gain) for gain in (0, 0.1, 2.1)]
     assert_shared_fits(corners, monkeypatch, candidates, expected_fits=3)
+
+
+def test_candidates_share_their_trees_until_a_leaf_is_too_small(corners, monkeypatch):
+    candidates = [BoostingSettings(min_child_weight=rows) for rows in (1, 2, 3)]
+    assert_shared_fits(corners.union(corners), monkeypatch, candidates, expected_fits=4)
