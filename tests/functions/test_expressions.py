@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecast.functions import dates, numbers, parsing, text
 from tablecast.sources.literals import literal_table
+from tests.support import physical_plan
 
 
 @pytest.fixture
@@ -130,3 +131,14 @@ def test_broken_quoting_gives_no_fields(evaluate):
 def test_paired_quotes_inside_an_unquoted_field_are_text(evaluate):
     lines = ['5,Al "Ace" Doe,"x, ""y""",a""b,c"d"']
     assert evaluate(_values, lines) == [["5", 'Al "Ace" Doe', 'x, "y"', 'a""b', 'c"d"']]
+
+
+@pytest.mark.parametrize("separator", ["_", ".", "é"])
+def test_a_piece_is_found_without_splitting_the_text(spark, separator):
+    shapes = ["", "_", "___", "a", "a_", "_a", "a__b", "ä_b_c", "a_b_c_d_e", "a\n_ b_"]
+    texts = [shape.replace("_", separator) for shape in shapes]
+    table = spark.createDataFrame(zip([*texts, None]), "value string")
+    found = table.select(*[text.piece(F.col("value"), separator, index) for index in range(4)])
+    expected = [[*value.split(separator), "", "", ""][:4] for value in texts]
+    assert list(map(list, found.collect())) == [*expected, [None] * 4]
+    assert "split" not in physical_plan(found).lower()
