@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tablecast import jobs
 from tablecast.models.boosting import BoostingData, BoostingSettings
 from tablecast.operators import metrics
+from tablecast.plans.forecast.export import read_export
 from tablecast.plans.forecast.features import FeatureTables
 from tablecast.plans.visits.history import counted
 from tablecast.sources.inputs import Inputs
 from tablecast.sources.workspace import Workspace
-from tests.support import record_calls
+from tests.support import assert_rows, record_calls, rows_of
 
 SMALL = {"settings": BoostingSettings(max_depth=2), "rounds": 2}
 
 
-@pytest.mark.parametrize("name", ["visitor_forecast_submission"])
+@pytest.mark.parametrize("name", ["visitor_forecast_submission", "holiday_forecast_submission"])
 def test_the_training_score_needs_no_second_history(
     spark, awkward_dir, tmp_path, monkeypatch, name
 ):
@@ -37,3 +38,11 @@ def test_the_training_score_needs_no_second_history(
 def test_pools_give_no_score_for_a_constant_label(spark):
     data = BoostingData(spark.range(30).selectExpr("id % 4 AS a", "ln(7) AS y"), ["a"], "y")
     assert data.score(data.fit(**SMALL)) is None
+
+
+def test_a_holiday_forecast_serves_both_file_and_result(spark, awkward_dir, tmp_path, monkeypatch):
+    built = record_calls(monkeypatch, FeatureTables, "requests")
+    result = jobs.holiday_forecast_submission(spark, awkward_dir, tmp_path, **SMALL)
+    assert len(built) == 1
+    exported = read_export(Workspace(spark, tmp_path), "boosted")
+    assert_rows(exported, rows_of(result.select("id", "visitors")))
