@@ -13,7 +13,7 @@ from tablecast.plans.forecast.features import FeatureTables
 from tablecast.plans.visits.history import counted
 from tablecast.sources.inputs import Inputs
 from tablecast.sources.workspace import Workspace
-from tests.support import assert_rows, record_calls, rows_of
+from tests.support import assert_rows, physical_plan, record_calls, rows_of
 
 SMALL = {"settings": BoostingSettings(max_depth=2), "rounds": 2}
 
@@ -46,3 +46,11 @@ def test_a_holiday_forecast_serves_both_file_and_result(spark, awkward_dir, tmp_
     assert len(built) == 1
     exported = read_export(Workspace(spark, tmp_path), "boosted")
     assert_rows(exported, rows_of(result.select("id", "visitors")))
+
+
+def test_the_starting_forecast_is_not_scored_for_each_output(spark, awkward_dir, monkeypatch):
+    tables = record_calls(monkeypatch, Workspace, "write")
+    exports = record_calls(monkeypatch, Workspace, "write_csv")
+    jobs.forecast_refresh(spark, awkward_dir, **SMALL)
+    plans = [(name, physical_plan(rows)) for (name, rows, *_), _ in tables + exports]
+    assert [name for name, plan in plans if "ArrowEvalPython" in plan] == ["refreshed_forecast"]
